@@ -83,7 +83,7 @@ def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
     _ord, booking_date, start_sec, end_sec and _key (lower-cased room, or
     token set)."""
     checkpoint_dir(cands.sparkSession)
-    undecided = cands.select("id").checkpoint()
+    undecided = cands.select("id")
     edges = _candidate_edges(cands, policy).checkpoint()
     accepted = None
     while True:
@@ -111,14 +111,16 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
            order=arrival_order) -> DataFrame:
     """Decisions for distinct requests: id, accepted, reason, plus the
     order and request columns needed to store accepted ones."""
+    checkpoint_dir(requests.sparkSession)
     v = validated(requests, catalog, policy)
-    v = v.withColumn("_ord", order(v))
+    # Reused by every later step: computed once.
+    v = v.withColumn("_ord", order(v)).checkpoint()
     valid = v.where(F.col("reason").isNull())
     pairs = room_pairs(valid, bookings) if policy.scope == "rooms" else resource_pairs(valid, bookings)
     stored_clash = pairs.select(F.col("request_id").alias("id")).distinct()
     cands = (valid.join(stored_clash, "id", "left_anti")
              .withColumn("_key", _key(policy))
-             .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key"))
+             .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()
     accepted = first_come_first_served(cands, policy).withColumn("_acc", F.lit(True))
     out = v.join(accepted, "id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
