@@ -40,3 +40,10 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name inside the shared checkpoint folder, for jobs
+    whose output is files (exports, created tables)."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/slotwise-{name}-{uuid.uuid4().hex}"
