@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from slotwise.functions.text import strip_ws
 from slotwise.functions.tokens import text_pieces, text_tokens
 from slotwise.policy import DEFAULT_COLOR
-from slotwise.session import small
 
 
 def canonical_catalog(catalog: DataFrame) -> DataFrame:
@@ -32,7 +31,7 @@ def explode_resources(bookings: DataFrame) -> DataFrame:
 def canonical_resources(pieces: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep pieces whose lower-cased text is a catalog key, with the catalog's
     spelling: id, pos, resource, ordinal, hourly_price, color (raw)."""
-    cat = small(canonical_catalog(catalog))
+    cat = canonical_catalog(catalog)
     return (pieces.join(cat, F.lower(pieces["token"]) == cat["key"])
             .select("id", "pos", "resource", "ordinal", "hourly_price", "color"))
 
@@ -45,7 +44,7 @@ def resource_catalog_attributes(bookings: DataFrame, catalog: DataFrame) -> Data
 
 def room_colors(room_bookings: DataFrame, room_catalog: DataFrame) -> DataFrame:
     """Colour of each booking's room by exact name, default red otherwise."""
-    cat = small(room_catalog.select(F.col("room").alias("_room"), F.col("color").alias("_color")))
+    cat = room_catalog.select(F.col("room").alias("_room"), F.col("color").alias("_color"))
     j = room_bookings.join(cat, room_bookings["conference_type"] == cat["_room"], "left")
     return j.select("id", F.coalesce(F.col("_color"), F.lit(DEFAULT_COLOR)).alias("color"))
 
@@ -53,7 +52,7 @@ def room_colors(room_bookings: DataFrame, room_catalog: DataFrame) -> DataFrame:
 def unknown_resource_tokens(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tokens held by stored bookings that match no catalog key, with the
     number of bookings holding each and their first and last dates."""
-    keys = small(canonical_catalog(catalog).select("key"))
+    keys = canonical_catalog(catalog).select("key")
     toks = bookings.select("booking_date", F.explode(text_tokens(F.col("resource_type"))).alias("token"))
     unknown = toks.join(keys, toks["token"] == keys["key"], "left_anti")
     return unknown.groupBy("token").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from slotwise.functions.text import text_or_empty
 from slotwise.operators.cleaning import local_time, with_parsed_times
 
-_LISTING_ORDER = [F.col("booking_date").asc_nulls_last(), F.col("start_time").asc_nulls_last()]
+def _listing_order():
+    return [F.col("booking_date").asc_nulls_last(), F.col("start_time").asc_nulls_last()]
 
 
 def room_listing(bookings: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def room_listing(bookings: DataFrame) -> DataFrame:
         "booking_date", F.col("start_text").alias("start_time"), F.col("end_text").alias("end_time"),
         "conference_type", "person_name", "company_name", "affiliation", "email",
         "booking_description", local_time(F.col("created_at")).alias("created_at_local"),
-    ).orderBy(*_LISTING_ORDER)
+    ).orderBy(*_listing_order())
 
 
 def resource_listing(kept: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def resource_listing(kept: DataFrame) -> DataFrame:
         "resource_type", "person_name", "company_name", "affiliation", "email",
         local_time(F.col("created_at")).alias("created_at_local"),
         "payment_status", "payment_id", "payment_date",
-    ).orderBy(*_LISTING_ORDER)
+    ).orderBy(*_listing_order())
 
 
 def bar_labels(bookings: DataFrame, description=None) -> DataFrame:

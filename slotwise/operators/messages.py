@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, text_or_empty
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.session import small
 
 RULE = "-" * 60
 
 
 def _settings(notify: DataFrame, scope: str) -> DataFrame:
-    return small(notify.where(F.col("scope") == scope).select(
+    return notify.where(F.col("scope") == scope).select(
         F.col("scope").alias("_scope"), F.col("primary_contact").alias("_p"),
         F.col("secondary_contact").alias("_s"), F.col("cc_emails").alias("_cc"),
-        F.col("payment_link").alias("_l")))
+        F.col("payment_link").alias("_l"))
 
 
 def _with_settings(bookings: DataFrame, notify: DataFrame, scope: str) -> DataFrame:

@@ -11,16 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, strip_ws
 from slotwise.functions.tokens import text_tokens
 from slotwise.operators.catalog import canonical_resources, explode_resources
 from slotwise.operators.cleaning import duration_hours, in_window, parsable, with_parsed_times
-from slotwise.operators.ordering import with_positions
 from slotwise.policy import DEFAULT_COLOR, RESOURCES, ROOMS
-from slotwise.session import small
 
 DAY_MS = 86_400_000
 MIN_WIDTH_MS = 216_000
@@ -74,34 +72,34 @@ def width_ms(peak: Column) -> Column:
 def position_bars(bars: DataFrame) -> DataFrame:
     """Add slot_idx, n_day, width_ms, offset_days and x_pos.
 
-    slot_idx numbers a day's bars from 0 by (start_h, id, pos).  A day's bars
-    are contiguous in the global (booking_date, start_h, id, pos) order, so a
-    bar's slot is its global position minus the day's first position; no
-    task has to hold a whole day.
+    slot_idx numbers a day's bars from 0 by (start_h, id, pos).  It is the
+    number of the day's bars that start earlier, taken from a small table of
+    counts per (date, start), plus the bar's place among the bars with the
+    very same start.  So a busy day is spread over its distinct start times
+    instead of being sorted in one task.
     """
-    order = [F.col("booking_date"), F.col("start_h"), F.col("id"), F.col("pos")]
-    ranked = with_positions(bars, order, "_gpos")
-    # One row per date in the window: at most window-length rows.
-    days = ranked.groupBy("booking_date").agg(F.min("_gpos").alias("_first"),
-                                              F.count(F.lit(1)).alias("n_day"))
-    days = days.withColumn("_peak", F.greatest(F.max("n_day").over(_whole()), F.lit(1)))
-    out = ranked.join(F.broadcast(days), "booking_date")
+    starts = bars.groupBy("booking_date", "start_h").agg(F.count(F.lit(1)).alias("_n"))
+    by_day = Window.partitionBy("booking_date")
+    earlier = by_day.orderBy("start_h").rowsBetween(Window.unboundedPreceding, -1)
+    # At most (window days) x (distinct start times in a day) rows.
+    starts = (starts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .withColumn("n_day", F.sum("_n").over(by_day))
+              .withColumn("_peak", F.greatest(F.max("n_day").over(Window.partitionBy()), F.lit(1)))
+              .drop("_n"))
+    same_start = Window.partitionBy("booking_date", "start_h").orderBy("id", "pos")
+    ranked = (bars.withColumn("_within", F.row_number().over(same_start) - 1)
+              .join(F.broadcast(starts), ["booking_date", "start_h"]))
     wid = width_ms(F.col("_peak"))
-    slot = (F.col("_gpos") - F.col("_first")).cast("int")
+    slot = (F.col("_before") + F.col("_within")).cast("int")
     offset = ((slot - (F.col("n_day") - F.lit(1)) / F.lit(2.0))
               * ((wid / F.lit(float(DAY_MS))) * F.lit(GAP)))
     micros = F.round(offset * F.lit(86_400_000_000.0)).cast("long")
-    return (out.withColumn("slot_idx", slot)
+    return (ranked.withColumn("slot_idx", slot)
             .withColumn("width_ms", wid)
             .withColumn("offset_days", offset)
             .withColumn("x_pos", F.timestamp_add("MICROSECOND", micros,
                                                  F.col("booking_date").cast("timestamp_ntz")))
-            .drop("_gpos", "_first", "_peak"))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(1))
+            .drop("_before", "_within", "_peak"))
 
 
 def resource_timeline(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None,
@@ -191,7 +189,7 @@ def room_timeline(bookings: DataFrame, room_catalog: DataFrame, as_of: dt.date |
     first = (w.groupBy("conference_type")
              .agg(F.min(F.struct("booking_date", "start_h", "id")).alias("_first"))
              .select(F.col("_first.id").alias("_first_id")))
-    cat = small(room_catalog.select(F.col("room").alias("_room"), F.col("color").alias("_color")))
+    cat = room_catalog.select(F.col("room").alias("_room"), F.col("color").alias("_color"))
     j = (w.join(cat, w["conference_type"] == cat["_room"], "left")
          .join(first, w["id"] == first["_first_id"], "left"))
     desc = collapse_ws(F.col("booking_description"))

@@ -14,7 +14,6 @@ from slotwise.functions.text import email_ok, is_blank
 from slotwise.functions.times import at_seconds
 from slotwise.operators.conflicts import distinct_requests, request_times
 from slotwise.policy import FIELD_LIMIT, Policy
-from slotwise.session import small
 
 
 def with_checks(requests: DataFrame, policy: Policy) -> DataFrame:
@@ -56,13 +55,13 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy) -> D
     r = distinct_requests(requests)
     aff_ok = F.coalesce(F.col("affiliation").isin(list(policy.affiliations)), F.lit(False))
     if policy.scope == "rooms":
-        rooms = small(catalog.select(F.col("room").alias("_room")).distinct())
+        rooms = catalog.select(F.col("room").alias("_room")).distinct()
         j = r.join(rooms, r["conference_type"] == rooms["_room"], "left")
         desc_ok = (F.col("booking_description").isNull()
                    | (F.length("booking_description") <= policy.description_limit))
         return j.select("id", (F.col("_room").isNotNull() & aff_ok & desc_ok).alias("allowed"))
-    names = small(catalog.where(F.col("resource").isNotNull())
-                  .select(F.col("resource").alias("_name")).distinct())
+    names = (catalog.where(F.col("resource").isNotNull())
+             .select(F.col("resource").alias("_name")).distinct())
     items = r.select("id", F.explode_outer("resources").alias("_item"))
     matched = (items.join(names, items["_item"] == names["_name"], "left")
                .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull()).alias("_items_ok")))

@@ -1,16 +1,16 @@
-"""Session-level helpers: checkpoint folder and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and scratch paths.
+
+Joins with catalogs and settings are left to Spark's own size check
+(``spark.sql.autoBroadcastJoinThreshold``, refined at run time by adaptive
+execution): a catalog is broadcast while it is small and joined by shuffle
+once it is not.  Explicit broadcasts are used only for tables whose size is
+bounded by construction (one row per partition, per date in a window)."""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (catalog) we broadcast, in rows.  Beyond it the join
-# falls back to a shuffle join chosen by Spark.
-BROADCAST_ROW_LIMIT = 200_000
-
+from pyspark.sql import SparkSession
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
@@ -31,17 +31,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows; larger sides are left to a
-    shuffle join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name inside the shared checkpoint folder, for jobs
     whose output is files (exports, created tables)."""
