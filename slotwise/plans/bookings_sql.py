@@ -105,13 +105,7 @@ SCAN_RESOURCE_BOOKINGS_SQL = ("SELECT id, booking_date, start_time, end_time, re
                               "company_name, affiliation, email, created_at, payment_status, payment_id, "
                               "payment_date FROM resource_bookings")
 
-CONFORM_SCHEMA_SQL = ("SELECT id, booking_date, start_time, end_time, conference_type, person_name, "
-                      "company_name, affiliation, email, CAST(NULL AS VARCHAR) AS booking_description, "
-                      "CAST(NULL AS TIMESTAMP) AS created_at FROM room_bookings")
-
 JSON_SNAPSHOT_SQL = SCAN_RESOURCE_BOOKINGS_SQL
-JDBC_IMPORT_BOOKINGS_SQL = SCAN_ROOM_BOOKINGS_SQL
-JDBC_EXPORT_BOOKINGS_SQL = SCAN_RESOURCE_BOOKINGS_SQL
 
 TYPED_ROOM_BOOKINGS_SQL = (
     "WITH " + S.parsed("room_bookings") + " SELECT id, booking_date, start_sec, end_sec, conference_type AS room, "

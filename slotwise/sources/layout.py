@@ -34,7 +34,7 @@ def create_booking_tables(spark: SparkSession, location: str, database: str = "d
 
 def described_columns(spark: SparkSession, database: str, name: str) -> DataFrame:
     """The catalog's view of a table's columns, for checking a created table."""
-    cols = spark.catalog.listColumns(name, database)
+    cols = spark.catalog.listColumns(f"{database}.{name}")
     return spark.createDataFrame(
         [(name, c.name, c.dataType.lower(), bool(c.isPartition)) for c in cols],
         "table_name string, column_name string, data_type string, is_partition boolean")
