@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slotwise.session import checkpoint_dir
+
 CORRUPT = "_corrupt_record"
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -26,14 +28,20 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All lines of the export: declared columns plus the corrupt-record
-    column, which holds the raw text of lines that are not valid JSON."""
+    column, which holds the raw text of lines that are not valid JSON.
+
+    The parsed lines are checkpointed once, so the good rows and the corrupt
+    lines are split from one parse (Spark does not let a raw JSON scan be
+    queried for the corrupt-record column alone)."""
+    checkpoint_dir(spark)
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     return (spark.read.schema(with_corrupt)
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
             .option("dateFormat", "yyyy-MM-dd")
             .option("timestampNTZFormat", _TS)
-            .json(path))
+            .json(path)
+            .checkpoint())
 
 
 def good_rows(read: DataFrame, schema: T.StructType) -> DataFrame:
@@ -41,4 +49,5 @@ def good_rows(read: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def corrupt_lines(read: DataFrame) -> DataFrame:
+    """Lines that are not valid JSON, kept whole."""
     return read.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
