@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
 from slotwise.operators.conflicts import request_times, resource_pairs, room_pairs
-from slotwise.operators.intervals import interval_join
+from slotwise.operators.intervals import interval_join, token_set_join
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
 from slotwise.policy import Policy, VENUE_ZONE
@@ -60,22 +60,10 @@ def _candidate_edges(cands: DataFrame, policy: Policy) -> DataFrame:
         p = interval_join(a, b, [("abooking_date", "bbooking_date"), ("a_key", "b_key")],
                           ("astart_sec", "aend_sec"), ("bstart_sec", "bend_sec"))
     else:
-        at = a.where(F.size("a_key") > 0).withColumn("a_tok", F.explode("a_key"))
-        bt = b.where(F.size("b_key") > 0).withColumn("b_tok", F.explode("b_key"))
-        tok = (interval_join(at, bt, [("abooking_date", "bbooking_date"), ("a_tok", "b_tok")],
-                             ("astart_sec", "aend_sec"), ("bstart_sec", "bend_sec"))
-               .where(F.col("a_tok") == F.array_min(F.array_intersect("a_key", "b_key")))
-               .drop("a_tok", "b_tok"))
-        wild = interval_join(a.where(F.size("a_key") == 0), b, [("abooking_date", "bbooking_date")],
-                             ("astart_sec", "aend_sec"), ("bstart_sec", "bend_sec"))
-        # A pair of two empty sets appears twice in ``wild``; the order test keeps one.
-        wild2 = interval_join(a.where(F.size("a_key") > 0), b.where(F.size("b_key") == 0),
-                              [("abooking_date", "bbooking_date")],
-                              ("astart_sec", "aend_sec"), ("bstart_sec", "bend_sec"))
-        p = tok.unionByName(wild).unionByName(wild2)
+        p = token_set_join(a, b, [("abooking_date", "bbooking_date")], "a_key", "b_key",
+                           ("astart_sec", "aend_sec"), ("bstart_sec", "bend_sec"))
     return (p.where(F.col("a_ord") < F.col("b_ord"))
-            .select(F.col("aid").alias("src"), F.col("bid").alias("dst"))
-            .dropDuplicates())
+            .select(F.col("aid").alias("src"), F.col("bid").alias("dst")))
 
 
 def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
@@ -90,7 +78,6 @@ def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
         roots = undecided.join(edges.select(F.col("dst").alias("id")), "id", "left_anti")
         blocked = (edges.join(roots.select(F.col("id").alias("src")), "src", "left_semi")
                    .select(F.col("dst").alias("id")))
-        roots = roots.checkpoint()
         accepted = roots if accepted is None else accepted.unionByName(roots)
         undecided = (undecided.join(roots, "id", "left_anti")
                      .join(blocked, "id", "left_anti")).checkpoint()

@@ -28,12 +28,13 @@ def explode_resources(bookings: DataFrame) -> DataFrame:
     return bookings.select("id", F.posexplode(text_pieces(F.col("resource_type"))).alias("pos", "token"))
 
 
-def canonical_resources(pieces: DataFrame, catalog: DataFrame) -> DataFrame:
+def canonical_resources(pieces: DataFrame, catalog: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep pieces whose lower-cased text is a catalog key, with the catalog's
-    spelling: id, pos, resource, ordinal, hourly_price, color (raw)."""
+    spelling: id, pos, resource, ordinal, hourly_price, color (raw), plus the
+    piece columns named in ``keep``."""
     cat = canonical_catalog(catalog)
     return (pieces.join(cat, F.lower(pieces["token"]) == cat["key"])
-            .select("id", "pos", "resource", "ordinal", "hourly_price", "color"))
+            .select("id", "pos", *(keep or []), "resource", "ordinal", "hourly_price", "color"))
 
 
 def resource_catalog_attributes(bookings: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,14 +16,17 @@ from slotwise.functions.text import text_or_empty
 from slotwise.functions.times import strict_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.operators.intervals import interval_join
+from slotwise.operators.intervals import interval_join, token_set_join
 
 END_BEFORE_START = "End time must be after start time."
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id; repeated deliveries are identical copies."""
-    return requests.dropDuplicates(["id"])
+    """One row per request id.  Repeated deliveries are identical in every
+    column, so a plain distinct is exact; it is hash-based and removes copies
+    map-side before the shuffle, so a request delivered many times never
+    lands whole in one task."""
+    return requests.distinct()
 
 
 def request_times(requests: DataFrame) -> DataFrame:
@@ -117,26 +120,11 @@ def _resource_sides(requests: DataFrame, bookings: DataFrame) -> tuple[DataFrame
 
 def resource_pairs(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Clashing (request, booking) pairs with a wildcard flag and the
-    booking fields messages need.
-
-    Shared-token clashes join on (date, token, bin) and keep the row of the
-    smallest shared token, so a pair sharing several tokens appears once.
-    Wildcard clashes (an empty set on either side) are two separate joins
-    on (date, bin), never an OR inside the token join."""
+    booking fields messages need.  One equi-join on (date, token key, bin):
+    shared tokens, and the marker keys through which an empty set meets
+    every resource that day (see ``intervals.token_set_join``)."""
     r, b = _resource_sides(requests, bookings)
-    rt = r.where(F.size("r_tokens") > 0).withColumn("r_token", F.explode("r_tokens"))
-    bt = b.where(F.size("b_tokens") > 0).withColumn("b_token", F.explode("b_tokens"))
-    by_token = (interval_join(rt, bt, [("r_date", "b_date"), ("r_token", "b_token")],
-                              ("r_s", "r_e"), ("b_s", "b_e"))
-                .where(F.col("r_token") == F.array_min(F.array_intersect("r_tokens", "b_tokens")))
-                .drop("r_token", "b_token")
-                .withColumn("wildcard", F.lit(False)))
-    empty_request = interval_join(r.where(F.size("r_tokens") == 0), b, [("r_date", "b_date")],
-                                  ("r_s", "r_e"), ("b_s", "b_e"))
-    empty_booking = interval_join(r.where(F.size("r_tokens") > 0), b.where(F.size("b_tokens") == 0),
-                                  [("r_date", "b_date")], ("r_s", "r_e"), ("b_s", "b_e"))
-    wild = empty_request.unionByName(empty_booking).withColumn("wildcard", F.lit(True))
-    return by_token.unionByName(wild)
+    return token_set_join(r, b, [("r_date", "b_date")], "r_tokens", "b_tokens", ("r_s", "r_e"), ("b_s", "b_e"))
 
 
 def resource_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -217,21 +205,8 @@ def resource_double_bookings(bookings: DataFrame) -> DataFrame:
     toks = text_tokens(F.col("resource_type"))
     a = _stored_side(bookings, "a", toks).withColumnRenamed("a_key", "a_tokens")
     b = _stored_side(bookings, "b", toks).withColumnRenamed("b_key", "b_tokens")
-    at = a.where(F.size("a_tokens") > 0).withColumn("a_token", F.explode("a_tokens"))
-    bt = b.where(F.size("b_tokens") > 0).withColumn("b_token", F.explode("b_tokens"))
-    by_token = (interval_join(at, bt, [("a_date", "b_date"), ("a_token", "b_token")],
-                              ("a_s", "a_e"), ("b_s", "b_e"))
-                .where((F.col("a_id") < F.col("b_id"))
-                       & (F.col("a_token") == F.array_min(F.array_intersect("a_tokens", "b_tokens"))))
-                .select(F.col("a_id").alias("first_id"), F.col("b_id").alias("second_id"),
-                        F.array_join(F.array_sort(F.array_intersect("a_tokens", "b_tokens")), ", ")
-                        .alias("shared")))
-    # An empty set (left) against every booking of the date (right); a pair of
-    # two empty sets is kept once, from its smaller id.
-    wild = (interval_join(a.where(F.size("a_tokens") == 0), b, [("a_date", "b_date")],
-                          ("a_s", "a_e"), ("b_s", "b_e"))
-            .where((F.col("a_id") != F.col("b_id"))
-                   & ((F.size("b_tokens") > 0) | (F.col("a_id") < F.col("b_id"))))
-            .select(F.least("a_id", "b_id").alias("first_id"), F.greatest("a_id", "b_id").alias("second_id"),
-                    F.lit("").alias("shared")))
-    return by_token.unionByName(wild)
+    p = token_set_join(a, b, [("a_date", "b_date")], "a_tokens", "b_tokens", ("a_s", "a_e"), ("b_s", "b_e"))
+    shared = F.when(F.col("wildcard"), F.lit("")).otherwise(
+        F.array_join(F.array_sort(F.array_intersect("a_tokens", "b_tokens")), ", "))
+    return p.where(F.col("a_id") < F.col("b_id")).select(
+        F.col("a_id").alias("first_id"), F.col("b_id").alias("second_id"), shared.alias("shared"))

@@ -54,3 +54,44 @@ def interval_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
             .where(overlaps(F.col(ls), F.col(le), F.col(rs), F.col(re_)))
             .where(F.col("_lbin") == _bin(meet, width))
             .drop("_lbin", "_rbin"))
+
+
+# Keys of a resource clash join.  A set's own tokens meet the other side's
+# tokens; an empty request meets every booking through ALL; a non-empty
+# request meets empty bookings through EMPTY.  Real tokens are never empty
+# text, so the marker keys use kind codes with an empty token.
+TOKEN, ALL, EMPTY = 0, 1, 2
+
+
+def probe_keys(tokens: str) -> Column:
+    """Keys of the probing side (requests, or the first of two bookings)."""
+    own = F.transform(F.col(tokens), lambda t: F.struct(F.lit(TOKEN).alias("kind"), t.alias("token")))
+    marker = F.when(F.size(tokens) == 0, F.lit(ALL)).otherwise(F.lit(EMPTY))
+    return F.concat(own, F.array(F.struct(marker.alias("kind"), F.lit("").alias("token"))))
+
+
+def build_keys(tokens: str) -> Column:
+    """Keys of the probed side: its tokens, ALL for every row, and EMPTY
+    for an empty set."""
+    own = F.transform(F.col(tokens), lambda t: F.struct(F.lit(TOKEN).alias("kind"), t.alias("token")))
+    every = F.array(F.struct(F.lit(ALL).alias("kind"), F.lit("").alias("token")))
+    empty = F.when(F.size(tokens) == 0,
+                   F.array(F.struct(F.lit(EMPTY).alias("kind"), F.lit("").alias("token"))))
+    return F.concat(own, every, F.coalesce(empty, F.array().cast("array<struct<kind:int,token:string>>")))
+
+
+def token_set_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
+                   left_tokens: str, right_tokens: str, left_span: tuple[str, str],
+                   right_span: tuple[str, str], width: int = BIN_SECONDS) -> DataFrame:
+    """Overlapping pairs whose token sets share a token or of which one is
+    empty, in one equi-join; adds ``wildcard`` (a set was empty).  A pair
+    sharing several tokens is kept at its smallest shared token only."""
+    lk = left.withColumn("_lkey", F.explode(probe_keys(left_tokens)))
+    rk = right.withColumn("_rkey", F.explode(build_keys(right_tokens)))
+    lk = lk.withColumn("_lkind", F.col("_lkey.kind")).withColumn("_ltok", F.col("_lkey.token")).drop("_lkey")
+    rk = rk.withColumn("_rkind", F.col("_rkey.kind")).withColumn("_rtok", F.col("_rkey.token")).drop("_rkey")
+    pairs = interval_join(lk, rk, on + [("_lkind", "_rkind"), ("_ltok", "_rtok")], left_span, right_span, width)
+    first_shared = F.array_min(F.array_intersect(F.col(left_tokens), F.col(right_tokens)))
+    return (pairs.where((F.col("_lkind") != TOKEN) | (F.col("_ltok") == first_shared))
+            .withColumn("wildcard", F.col("_lkind") != TOKEN)
+            .drop("_lkind", "_ltok", "_rkind", "_rtok"))

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, strip_ws
-from slotwise.functions.tokens import text_tokens
-from slotwise.operators.catalog import canonical_resources, explode_resources
+from slotwise.functions.tokens import text_pieces, text_tokens
+from slotwise.operators.catalog import canonical_resources
 from slotwise.operators.cleaning import duration_hours, in_window, parsable, with_parsed_times
 from slotwise.policy import DEFAULT_COLOR, RESOURCES, ROOMS
 
@@ -56,12 +56,12 @@ def resource_bars(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None
     s = filter_any_resource(bookings, selection)
     w = parsable(with_parsed_times(s)).where(
         in_window(F.col("booking_date"), as_of, pol.window_back_days, pol.window_ahead_days))
-    pieces = explode_resources(w.select("id", "resource_type"))
-    known = canonical_resources(pieces, catalog)
-    return (known.join(w.select("id", "booking_date", "start_h", "end_h"), "id")
-            .select("id", "pos", "booking_date", "resource", "ordinal", "start_h", "end_h",
-                    duration_hours(F.col("start_h"), F.col("end_h")).alias("dur_h"),
-                    F.coalesce(F.col("color"), F.lit(DEFAULT_COLOR)).alias("color")))
+    pieces = w.select("id", "booking_date", "start_h", "end_h",
+                      F.posexplode(text_pieces(F.col("resource_type"))).alias("pos", "token"))
+    known = canonical_resources(pieces, catalog, keep=["booking_date", "start_h", "end_h"])
+    return known.select("id", "pos", "booking_date", "resource", "ordinal", "start_h", "end_h",
+                        duration_hours(F.col("start_h"), F.col("end_h")).alias("dur_h"),
+                        F.coalesce(F.col("color"), F.lit(DEFAULT_COLOR)).alias("color"))
 
 
 def width_ms(peak: Column) -> Column:

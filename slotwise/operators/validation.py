@@ -16,9 +16,10 @@ from slotwise.operators.conflicts import distinct_requests, request_times
 from slotwise.policy import FIELD_LIMIT, Policy
 
 
-def with_checks(requests: DataFrame, policy: Policy) -> DataFrame:
-    """Distinct requests with start_sec/end_sec and every rule column."""
-    r = request_times(distinct_requests(requests))
+def with_checks(requests: DataFrame, policy: Policy, distinct: bool = False) -> DataFrame:
+    """Distinct requests with start_sec/end_sec and every rule column
+    (``distinct`` says the input already holds one row per id)."""
+    r = request_times(requests if distinct else distinct_requests(requests))
     if policy.scope == "rooms":
         item_missing = F.col("conference_type").isNull() | (F.col("conference_type") == "")
     else:
@@ -49,10 +50,11 @@ def with_checks(requests: DataFrame, policy: Policy) -> DataFrame:
     return r
 
 
-def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
+def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
+                   distinct: bool = False) -> DataFrame:
     """id, allowed: room or every resource is in the catalog (exact text),
     affiliation is in the policy's list, a room description fits."""
-    r = distinct_requests(requests)
+    r = requests if distinct else distinct_requests(requests)
     aff_ok = F.coalesce(F.col("affiliation").isin(list(policy.affiliations)), F.lit(False))
     if policy.scope == "rooms":
         rooms = catalog.select(F.col("room").alias("_room")).distinct()
@@ -62,11 +64,10 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy) -> D
         return j.select("id", (F.col("_room").isNotNull() & aff_ok & desc_ok).alias("allowed"))
     names = (catalog.where(F.col("resource").isNotNull())
              .select(F.col("resource").alias("_name")).distinct())
-    items = r.select("id", F.explode_outer("resources").alias("_item"))
+    items = r.select("id", aff_ok.alias("_aff_ok"), F.explode_outer("resources").alias("_item"))
     matched = (items.join(names, items["_item"] == names["_name"], "left")
-               .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull()).alias("_items_ok")))
-    j = r.join(matched, "id")
-    return j.select("id", (F.col("_items_ok") & aff_ok).alias("allowed"))
+               .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull() & F.col("_aff_ok")).alias("allowed")))
+    return matched
 
 
 def _reason(policy: Policy) -> Column:
@@ -87,8 +88,9 @@ def _reason(policy: Policy) -> Column:
 
 def validated(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
     """Distinct requests with every rule column, ``allowed`` and ``reason``."""
-    checks = with_checks(requests, policy)
-    allowed = allowed_values(requests, catalog, policy)
+    r = distinct_requests(requests)
+    checks = with_checks(r, policy, distinct=True)
+    allowed = allowed_values(r, catalog, policy, distinct=True)
     return checks.join(allowed, "id").withColumn("reason", _reason(policy))
 
 
