@@ -26,6 +26,8 @@ successive clashes, not the data size.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,3 +165,19 @@ def accepted_bookings(admitted: DataFrame, policy: Policy) -> DataFrame:
                     F.lit(None).cast("string").alias("payment_status"),
                     F.lit(None).cast("string").alias("payment_id"),
                     F.lit(None).cast("date").alias("payment_date"))
+
+
+def store_admitted(admitted: DataFrame, policy: Policy, bookings_path: str, outbox_path: str,
+                   notify: DataFrame) -> None:
+    """Append the accepted bookings to the booking table at
+    ``bookings_path`` (partitioned by booking_date) and queue one
+    confirmation per accepted booking; rejected requests store nothing.
+    ``admitted`` should be materialized (checkpointed) first, since it is
+    read twice."""
+    from slotwise import schemas
+    from slotwise.operators.messages import append_outbox, outbox
+    from slotwise.sources.layout import append_partitioned
+    name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
+    rows = accepted_bookings(admitted, policy)
+    append_partitioned(rows, bookings_path, schemas.TABLES[name])
+    append_outbox(outbox(rows, notify, policy.scope, dt.datetime(1970, 1, 1)), outbox_path)

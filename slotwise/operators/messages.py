@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, text_or_empty
@@ -87,3 +88,16 @@ def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetim
     return j.select(F.lit(scope).alias("scope"), F.col("id").alias("booking_id"),
                     F.col("email").alias("to_email"), F.concat(to, cc).alias("recipients"),
                     F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"))
+
+
+def append_outbox(rows: DataFrame, path: str) -> None:
+    """Append outbox rows to the table at ``path``, keyed by (scope,
+    booking_id): keys already queued are skipped, so a rerun queues no
+    booking twice.  Queuing never touches the bookings themselves."""
+    spark = rows.sparkSession
+    try:
+        queued = spark.read.schema(rows.schema).parquet(path).select("scope", "booking_id")
+        fresh = rows.join(queued, ["scope", "booking_id"], "left_anti")
+    except AnalysisException:
+        fresh = rows
+    fresh.write.mode("append").parquet(path)

@@ -100,3 +100,27 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     a = ad.decisions_view(ad.admit(req, book, cat, ROOMS)).collect()
     b = ad.decisions_view(ad.admit(req.repartition(7), book.repartition(3), cat, ROOMS)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_store_admitted_appends_once(spark, data_root, scratch):
+    import os
+    from slotwise.operators.messages import append_outbox, outbox
+    folder = f"{data_root}/sf0.001"
+    req, book, cat = (table(spark, folder, "room_requests"), table(spark, folder, "room_bookings"),
+                      table(spark, folder, "room_catalog"))
+    notify = table(spark, folder, "notify_settings")
+    admitted = ad.admit(req, book, cat, ROOMS).checkpoint()
+    bpath, opath = os.path.join(scratch, "rooms"), os.path.join(scratch, "outbox")
+    book.write.partitionBy("booking_date").parquet(bpath)
+    ad.store_admitted(admitted, ROOMS, bpath, opath, notify)
+    n_acc = admitted.where("accepted").count()
+    stored = spark.read.schema(schemas.ROOM_BOOKINGS).parquet(bpath)
+    assert stored.count() == book.count() + n_acc
+    assert stored.select("id").distinct().count() == stored.count()
+    # A rerun of the queueing step adds nothing.
+    again = outbox(ad.accepted_bookings(admitted, ROOMS), notify, "rooms", SUB.replace(year=1970))
+    append_outbox(again, opath)
+    queued = spark.read.parquet(opath)
+    assert queued.count() == n_acc == queued.select("booking_id").distinct().count()
+    new = stored.join(admitted.where("accepted").select(F.col("booking_id").alias("id")), "id", "left_semi")
+    assert new.where(F.col("booking_description").isNull()).count() == 0

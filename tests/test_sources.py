@@ -90,3 +90,15 @@ def test_missing_connection_setting_is_named():
         jdbc.JdbcSettings.from_mapping({"host": "h", "user": "u", "database": "d"})
     assert jdbc.JdbcSettings.from_mapping(
         {"host": "h", "user": "u", "password": "p", "database": "d"}).jdbc_url().startswith("jdbc:mysql://h:3306/d")
+
+
+def test_typed_tables_and_quarantine_hold_every_id_once(spark, data_root, scratch):
+    from slotwise.operators import cleaning as cl
+    rows = table(spark, f"{data_root}/odd", "resource_bookings")
+    good, bad = cl.typed_resource_bookings(rows)
+    cl.write_typed(good, bad, os.path.join(scratch, "typed"), os.path.join(scratch, "quarantine"))
+    typed = spark.read.parquet(os.path.join(scratch, "typed"))
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    ids = [r[0] for r in typed.select("id").collect()] + [r[0] for r in quarantined.select("id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in rows.select("id").collect())
+    assert quarantined.where(F.col("failing_field").isNull()).count() == 0
