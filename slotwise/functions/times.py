@@ -94,16 +94,6 @@ def strict_hours(text: Column) -> Column:
     return parts_hours(strict_parts(text))
 
 
-def stored_seconds(raw: Column) -> Column:
-    """Seconds since midnight of a stored time, null when it does not parse."""
-    return strict_seconds(normalize_time(raw))
-
-
-def stored_hours(raw: Column) -> Column:
-    """Fractional hours of a stored time, null when it does not parse."""
-    return strict_hours(normalize_time(raw))
-
-
 def at_seconds(day: Column, seconds: Column) -> Column:
     """Midnight of ``day`` plus ``seconds``, as a timestamp without zone."""
     return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))

@@ -13,7 +13,8 @@ DataFrame joins rather than by gathering requests into one task:
 1. requests failing validation, or clashing with a stored booking, are out;
 2. the remaining candidates are joined with each other on the clash rules
    (interval join), giving edges from the earlier to the later request;
-3. each round accepts every undecided request with no undecided earlier
+3. of requests for the identical slot only the earliest stays a candidate;
+4. each round accepts every undecided request with no undecided earlier
    neighbour, and rejects every later neighbour of those; both leave the
    graph, and the graph's lineage is cut with a checkpoint.
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
-from slotwise.operators.conflicts import request_times, resource_pairs, room_pairs
+from slotwise.operators.conflicts import resource_pairs, room_pairs
 from slotwise.operators.intervals import interval_join, token_set_join
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
@@ -93,7 +94,8 @@ def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
 def _key(policy: Policy) -> Column:
     if policy.scope == "rooms":
         return F.lower(F.col("conference_type"))
-    return list_tokens(F.col("resources"))
+    # Sorted, so that equal sets compare equal; clash tests ignore order.
+    return F.array_sort(list_tokens(F.col("resources")))
 
 
 def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
@@ -110,7 +112,14 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     cands = (valid.join(stored_clash, "id", "left_anti")
              .withColumn("_key", _key(policy))
              .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()
-    accepted = first_come_first_served(cands, policy).withColumn("_acc", F.lit(True))
+    # Of several candidates asking for the very same slot (date, room or
+    # resource set, start, end) only the earliest can ever be accepted: a
+    # later one clashes with it, or with whatever blocked it.  Keeping only
+    # the earliest (a partial aggregate) stops a popular slot from producing
+    # a clash edge for every pair of its requests.
+    slot = ["booking_date", "_key", "start_sec", "end_sec"]
+    leaders = cands.join(cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")), slot + ["_ord"], "left_semi")
+    accepted = first_come_first_served(leaders, policy).withColumn("_acc", F.lit(True))
     out = v.join(accepted, "id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         F.col("_acc").isNull(), F.lit(CONFLICT))
