@@ -80,7 +80,9 @@ def resource_confirmations(bookings: DataFrame, notify: DataFrame) -> DataFrame:
 
 def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetime) -> DataFrame:
     """Outbox rows for bookings created at or after ``since``."""
-    fresh = bookings.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz"))
+    # Parsed from text: a datetime literal would pass through the session zone.
+    since_at = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    fresh = bookings.where(F.col("created_at") >= since_at)
     j = _with_settings(fresh, notify, scope)
     to = F.when(F.col("email").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.col("email")))
     cc = F.coalesce(F.col("_cc"), F.array().cast("array<string>"))

@@ -62,3 +62,19 @@ def test_tokens(spark):
 def test_request_dates_do_not_shift(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 1),)], "d date")
     assert df.select(F.date_format("d", "yyyy-MM-dd")).first()[0] == "2026-01-01"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from slotwise.plans import bookings, timeline
+    folder = f"{data_root}/sf0.001"
+    jobs = [bookings.local_created_at, bookings.normalize_dates, bookings.booking_intervals,
+            bookings.confirmation_outbox, timeline.resource_timeline]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append([sorted(repr(tuple(r)) for r in job(spark, folder).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1] == seen[2]
