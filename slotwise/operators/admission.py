@@ -77,18 +77,17 @@ def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
     undecided = cands.select("id")
     edges = _candidate_edges(cands, policy).checkpoint()
     accepted = None
-    while True:
+    while not edges.isEmpty():
         roots = undecided.join(edges.select(F.col("dst").alias("id")), "id", "left_anti")
         blocked = (edges.join(roots.select(F.col("id").alias("src")), "src", "left_semi")
                    .select(F.col("dst").alias("id")))
         accepted = roots if accepted is None else accepted.unionByName(roots)
         undecided = (undecided.join(roots, "id", "left_anti")
                      .join(blocked, "id", "left_anti")).checkpoint()
-        if undecided.isEmpty():
-            break
         edges = (edges.join(undecided.select(F.col("id").alias("src")), "src", "left_semi")
                  .join(undecided.select(F.col("id").alias("dst")), "dst", "left_semi")).checkpoint()
-    return accepted
+    # No clash is left among the undecided: every one of them is accepted.
+    return undecided if accepted is None else accepted.unionByName(undecided)
 
 
 def _key(policy: Policy) -> Column:
