@@ -1,7 +1,7 @@
 """The two booking policies: rooms and shared resources.
 
-Both pages of the booking service share one set of operators; what
-differs is captured here.
+Rooms and resources share one set of operators; what differs between them
+is captured here.
 """
 
 from __future__ import annotations
