@@ -45,6 +45,7 @@ def test_whitespace_and_descriptions(spark):
 
 
 def test_email_shapes(spark):
+    # Made-up addresses for the test.
     ok = ["a@b.c", "a@b..c", "a@b.c\n", "A@B.CO"]
     bad = ["a@b", "a@@b.c", " a@b.c", "a @b.c", "a@b.c\r", "a@.c", "a@b.", "@b.c", "a@b.c\n\n", None]
     assert _one(spark, ok + bad, email_ok) == [True] * len(ok) + [False] * len(bad)

@@ -63,6 +63,7 @@ def test_append_assigns_new_ids_in_arrival_order(spark, data_root, scratch):
 
 
 def _derby(name):
+    # An embedded in-memory database; user and password are made up for the test.
     return {"host": "localhost", "user": "app", "password": "app", "database": name,
             "url": f"jdbc:derby:memory:{name};create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
