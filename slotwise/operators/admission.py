@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
-from slotwise.operators.conflicts import resource_pairs, room_pairs
+from slotwise.operators.conflicts import clashing_request_ids
 from slotwise.operators.intervals import interval_join, token_set_join
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
@@ -106,8 +106,7 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     # Reused by every later step: computed once.
     v = v.withColumn("_ord", order(v)).checkpoint()
     valid = v.where(F.col("reason").isNull())
-    pairs = room_pairs(valid, bookings) if policy.scope == "rooms" else resource_pairs(valid, bookings)
-    stored_clash = pairs.select(F.col("request_id").alias("id")).distinct()
+    stored_clash = clashing_request_ids(valid, bookings, policy.scope)
     cands = (valid.join(stored_clash, "id", "left_anti")
              .withColumn("_key", _key(policy))
              .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()

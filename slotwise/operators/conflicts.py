@@ -75,6 +75,19 @@ def room_message(room: Column, person: Column, company: Column, start: Column, e
                     text_or_empty(start), F.lit(" to "), text_or_empty(end), F.lit("."))
 
 
+def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
+    """Distinct ids of requests that clash with a stored booking.  Only
+    keys, times and token sets travel through the join, no message text."""
+    if scope == "rooms":
+        pairs = room_pairs(requests, bookings)
+    else:
+        r, b = _resource_sides(requests, bookings)
+        b = b.select("booking_id", "b_date", "b_tokens", "b_s", "b_e")
+        pairs = token_set_join(r, b, [("r_date", "b_date")], "r_tokens", "b_tokens",
+                               ("r_s", "r_e"), ("b_s", "b_e"))
+    return pairs.select(F.col("request_id").alias("id")).distinct()
+
+
 def room_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     return room_pairs(requests, bookings).select("request_id", "booking_id")
 
