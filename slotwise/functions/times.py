@@ -47,6 +47,9 @@ def _second_stage(s: Column) -> Column:
     ap_h24 = F.pmod(ap_h, F.lit(12)) + F.when(F.lower(s).endswith("pm"), 12).otherwise(0)
     return (
         F.when(s.isNull(), F.lit(None).cast("string"))
+        # Most stored times are already strict HH:MM:SS, which every rule
+        # below maps to itself: one test settles them.
+        .when(s.rlike(STRICT_HMS), s)
         .when(s.rlike(_TWO_PARTS),
               F.format_string("%02d:%02d:00", part(0).try_cast("int"), part(1).try_cast("int")))
         .when(s.rlike(_HMS) & (part(0).try_cast("int") <= 23),
