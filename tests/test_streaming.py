@@ -12,10 +12,10 @@ from slotwise.plans.streams import stream_admission
 from slotwise.policy import ROOMS
 
 
-def _split_requests(spark, folder, out, parts):
+def _split_requests(spark, folder, out, parts, name="room_requests"):
     """Write the request table as ``parts`` files in id order, plus a late
     second copy of a few requests, as a stream of arrivals."""
-    req = table(spark, folder, "room_requests")
+    req = table(spark, folder, name)
     ids = [r[0] for r in req.select("id").distinct().orderBy("id").collect()]
     step = max(1, len(ids) // parts)
     for i in range(parts):
@@ -73,3 +73,25 @@ def test_replaying_a_batch_changes_nothing(spark, data_root, scratch):
     adm.decide_batch(batch, 0)
     assert sorted(adm.decisions(spark).collect()) == before
     assert adm.accepted_bookings(spark).count() == sum(1 for r in before if r["accepted"])
+
+
+def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
+    from slotwise.policy import RESOURCES
+    folder = f"{data_root}/sf0.001"
+    arrivals = os.path.join(scratch, "arrivals")
+    _split_requests(spark, folder, arrivals, 3, "resource_requests")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for i, f in enumerate(_files(arrivals)):
+        os.symlink(f, os.path.join(inbox, f"arrival{i:03d}.parquet"))
+    adm = stream_admission(spark, folder, RESOURCES, state=os.path.join(scratch, "state"), requests_dir=inbox,
+                           file_glob="*.parquet", max_files_per_trigger=1)
+    streamed = {r["id"]: (r["accepted"], r["reason"]) for r in adm.decisions(spark).collect()}
+    batch = ad.decisions_view(ad.admit(table(spark, folder, "resource_requests"),
+                                       table(spark, folder, "resource_bookings"),
+                                       table(spark, folder, "resource_catalog"), RESOURCES,
+                                       order=ad.id_order)).collect()
+    assert streamed == {r["id"]: (r["accepted"], r["reason"]) for r in batch}
+    booked = adm.accepted_bookings(spark)
+    assert booked.where(F.col("payment_status").isNotNull()).count() == 0
+    assert booked.count() == sum(1 for v in streamed.values() if v[0])
