@@ -1,0 +1 @@
+"""Structured Streaming jobs: admission of booking requests as they arrive."""
