@@ -15,7 +15,7 @@ from slotwise.functions.text import WS, strip_ws
 STRICT_HMS = r"\A([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 _TWO_PARTS = r"\A([0-9]{1,2}):([0-9]{1,2})\z"
 _HMS = r"\A([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
-_AMPM = r"\A([0-9]{1,2}):([0-5][0-9]) ?([AaPp][Mm])\z"
+_AMPM = r"\A([0-9]{1,2}):([0-5][0-9]) ([AaPp][Mm])\z"
 _DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 _LAST_WORD = r"([^" + WS[1:-1] + r"]*)\z"
 

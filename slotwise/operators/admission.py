@@ -32,14 +32,18 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
 from slotwise.operators.conflicts import clashing_request_ids
 from slotwise.operators.intervals import interval_join, token_set_join
+from slotwise.operators.messages import append_outbox, outbox
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
 from slotwise.policy import Policy, VENUE_ZONE
 from slotwise.session import checkpoint_dir
+from slotwise.sources.appends import fixed_batch, stored_rows
+from slotwise.sources.layout import append_partitioned
 
 CONFLICT = "conflict"
 
@@ -179,12 +183,25 @@ def store_admitted(admitted: DataFrame, policy: Policy, bookings_path: str, outb
     """Append the accepted bookings to the booking table at
     ``bookings_path`` (partitioned by booking_date) and queue one
     confirmation per accepted booking; rejected requests store nothing.
-    ``admitted`` should be materialized (checkpointed) first, since it is
-    read twice."""
-    from slotwise import schemas
-    from slotwise.operators.messages import append_outbox, outbox
-    from slotwise.sources.layout import append_partitioned
+    ``admitted`` must be fixed (written or checkpointed).  What the tables hold
+    already is left out, so a second call completes one that broke off."""
     name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
     rows = accepted_bookings(admitted, policy)
     append_partitioned(rows, bookings_path, schemas.TABLES[name])
     append_outbox(outbox(rows, notify, policy.scope, dt.datetime(1970, 1, 1)), outbox_path)
+
+
+def admit_batch(requests: DataFrame, catalog: DataFrame, notify: DataFrame, policy: Policy,
+                bookings_path: str, outbox_path: str, batch: str, order=arrival_order) -> DataFrame:
+    """Decide a batch of requests against the booking table at ``bookings_path``,
+    store the accepted ones there and queue their confirmations.
+
+    The decisions are fixed under the batch's name before anything is stored: running
+    a batch again returns the same decisions and stores what is missing."""
+    spark = requests.sparkSession
+    name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
+    stored = stored_rows(spark, bookings_path, schemas.TABLES[name])
+    admitted = fixed_batch(spark, f"{bookings_path}.batches/{batch}",
+                           lambda: admit(requests, stored, catalog, policy, order))
+    store_admitted(admitted, policy, bookings_path, outbox_path, notify)
+    return admitted

@@ -108,38 +108,39 @@ def date_range(bookings: DataFrame) -> DataFrame:
 _TYPED_COMMON = ["person_name", "company_name", "affiliation", "email"]
 
 
-def _failing_field() -> Column:
-    return (F.when(F.col("booking_date").isNull(), F.lit("booking_date"))
-            .when(F.col("start_sec").isNull(), F.lit("start_time"))
-            .when(F.col("end_sec").isNull(), F.lit("end_time")))
+def _failing_fields() -> Column:
+    """The fields that are null or do not parse, in this order."""
+    fields = {"booking_date": "booking_date", "start_time": "start_sec", "end_time": "end_sec"}
+    return F.array_compact(F.array(*[F.when(F.col(parsed).isNull(), F.lit(name)) for name, parsed in fields.items()]))
 
 
 def typed_room_bookings(room_bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed room bookings and the quarantine of rows that do not parse."""
-    p = with_parsed_times(room_bookings).withColumn("_fail", _failing_field())
-    good = p.where(F.col("_fail").isNull()).select(
+    p = with_parsed_times(room_bookings).withColumn("_fail", _failing_fields())
+    good = p.where(F.size("_fail") == 0).select(
         "id", "booking_date", "start_sec", "end_sec", F.col("conference_type").alias("room"),
         *_TYPED_COMMON, collapse_ws(F.col("booking_description")).alias("description"),
         "created_at", local_time(F.col("created_at")).alias("created_at_local"))
-    bad = p.where(F.col("_fail").isNotNull()).select(
-        F.col("_fail").alias("failing_field"), *room_bookings.columns)
+    bad = p.where(F.size("_fail") > 0).select(
+        F.col("_fail").alias("failed"), *room_bookings.columns)
     return good, bad
 
 
 def typed_resource_bookings(resource_bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed resource bookings and the quarantine of rows that do not parse."""
-    p = with_parsed_times(resource_bookings).withColumn("_fail", _failing_field())
-    good = p.where(F.col("_fail").isNull()).select(
+    p = with_parsed_times(resource_bookings).withColumn("_fail", _failing_fields())
+    good = p.where(F.size("_fail") == 0).select(
         "id", "booking_date", "start_sec", "end_sec", text_tokens(F.col("resource_type")).alias("tokens"),
         "resource_type", *_TYPED_COMMON, "created_at",
         local_time(F.col("created_at")).alias("created_at_local"),
         "payment_status", "payment_id", "payment_date")
-    bad = p.where(F.col("_fail").isNotNull()).select(
-        F.col("_fail").alias("failing_field"), *resource_bookings.columns)
+    bad = p.where(F.size("_fail") > 0).select(
+        F.col("_fail").alias("failed"), *resource_bookings.columns)
     return good, bad
 
 
 def write_typed(good: DataFrame, bad: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Write the typed table partitioned by booking_date and the quarantine."""
-    good.write.mode("overwrite").partitionBy("booking_date").parquet(typed_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    """Write the typed table partitioned by booking_date and the quarantine
+    to new folders.  Rows are arranged by date first, so that a date gets few files."""
+    good.repartitionByRange("booking_date", "id").write.partitionBy("booking_date").parquet(typed_path)
+    bad.write.parquet(quarantine_path)

@@ -16,7 +16,7 @@ from slotwise.functions.text import text_or_empty
 from slotwise.functions.times import strict_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.operators.intervals import interval_join, token_set_join
+from slotwise.operators.intervals import build_keys, interval_join, overlapping, probe_keys, token_set_join
 
 END_BEFORE_START = "End time must be after start time."
 
@@ -76,16 +76,27 @@ def room_message(room: Column, person: Column, company: Column, start: Column, e
 
 
 def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
-    """Distinct ids of requests that clash with a stored booking.  Only
-    keys, times and token sets travel through the join, no message text."""
+    """Distinct ids of requests that clash with a stored booking.
+
+    Stored bookings are reduced to different (date, room or token, start, end) and tested by
+    a semi-join, so no pair is built however busy a room is.  Only stored dates
+    between the first and the last requested one are looked at."""
+    days = requests.agg(F.min("booking_date"), F.max("booking_date")).first()
+    near = bookings.where(F.col("booking_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
+    span = [("r_s", "r_e"), ("b_s", "b_e")]
     if scope == "rooms":
-        pairs = room_pairs(requests, bookings)
+        r = (_timed_requests(requests).where(F.col("conference_type").isNotNull())
+             .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"),
+                     F.lower("conference_type").alias("r_key"), F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
+        b = (stored_intervals(near).where(F.col("conference_type").isNotNull())
+             .select(F.col("booking_date").alias("b_date"), F.lower("conference_type").alias("b_key"),
+                     F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e")))
     else:
-        r, b = _resource_sides(requests, bookings)
-        b = b.select("booking_id", "b_date", "b_tokens", "b_s", "b_e")
-        pairs = token_set_join(r, b, [("r_date", "b_date")], "r_tokens", "b_tokens",
-                               ("r_s", "r_e"), ("b_s", "b_e"))
-    return pairs.select(F.col("request_id").alias("id")).distinct()
+        r, b = _resource_sides(requests, near)
+        r = r.select("request_id", "r_date", F.explode(probe_keys("r_tokens")).alias("r_key"), "r_s", "r_e")
+        b = b.select("b_date", F.explode(build_keys("b_tokens")).alias("b_key"), "b_s", "b_e")
+    met = overlapping(r, b.distinct(), [("r_date", "b_date"), ("r_key", "b_key")], *span)
+    return met.select(F.col("request_id").alias("id")).distinct()
 
 
 def room_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -164,31 +175,57 @@ def resource_conflict_messages(requests: DataFrame, bookings: DataFrame) -> Data
 
 # -------------------------------------------------------------- verdicts
 
-def verdicts(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """One verdict per distinct request from its clash messages: the lowest
-    clashing booking id and its message."""
+def _first_clashes(pairs: DataFrame) -> DataFrame:
+    """The lowest clashing booking id of each request."""
+    return pairs.groupBy("request_id").agg(F.min("booking_id").alias("booking_id"))
+
+
+def _verdicts(requests: DataFrame, first: DataFrame) -> DataFrame:
+    """One verdict per distinct request; ``first`` holds its lowest clashing
+    booking and that booking's message."""
     r = request_times(distinct_requests(requests)).select("id", "booking_date", "start_sec", "end_sec")
-    first = (messages.groupBy("request_id")
-             .agg(F.min(F.struct("booking_id", "message")).alias("_first")))
     j = r.join(first, r["id"] == first["request_id"], "left")
     timed = (F.col("booking_date").isNotNull() & F.col("start_sec").isNotNull()
              & F.col("end_sec").isNotNull())
     inverted = timed & (F.col("end_sec") <= F.col("start_sec"))
     return j.select(
         F.col("id").alias("request_id"),
-        F.when(inverted, F.lit(True)).when(timed, F.col("_first").isNotNull())
+        F.when(inverted, F.lit(True)).when(timed, F.col("booking_id").isNotNull())
          .otherwise(F.lit(False)).alias("has_conflict"),
-        F.when(inverted | ~timed, F.lit(None)).otherwise(F.col("_first.booking_id")).cast("long").alias("conflict_id"),
-        F.when(inverted, F.lit(END_BEFORE_START)).when(timed, F.col("_first.message"))
+        F.when(inverted | ~timed, F.lit(None)).otherwise(F.col("booking_id")).cast("long").alias("conflict_id"),
+        F.when(inverted, F.lit(END_BEFORE_START)).when(timed, F.col("message"))
          .cast("string").alias("details"))
 
 
-def conflict_free(requests: DataFrame, verdict: DataFrame) -> DataFrame:
-    """Distinct requests with no clash against stored bookings, all request
-    columns unchanged."""
-    clear = verdict.where(~F.col("has_conflict")).select(F.col("request_id").alias("_rid"))
+def room_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Whether each distinct request clashes with a stored booking, the first
+    one by id and its message.  Only ids leave the clash join; the message is built
+    for the one booking that is kept."""
+    first = _first_clashes(room_conflicts(requests, bookings))
+    b = stored_intervals(bookings).withColumnRenamed("id", "booking_id")
+    text = room_message(*[F.col(c) for c in ("conference_type", "person_name", "company_name", "start_text", "end_text")])
+    return _verdicts(requests, first.join(b, "booking_id").select("request_id", "booking_id", text.alias("message")))
+
+
+def resource_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """As ``room_verdicts``, for requests that share a resource with a booking."""
+    r, b = _resource_sides(requests, bookings)
+    keys = b.select("booking_id", "b_date", "b_tokens", "b_s", "b_e")
+    first = _first_clashes(token_set_join(r, keys, [("r_date", "b_date")], "r_tokens", "b_tokens",
+                                          ("r_s", "r_e"), ("b_s", "b_e")))
+    text = resource_message(shared_text(F.col("r_tokens"), F.col("b_tokens"), F.col("b_raw")),
+                            *[F.col(c) for c in ("b_person", "b_company", "b_from", "b_to")])
+    whole = first.join(b, "booking_id").join(r.select("request_id", "r_tokens"), "request_id")
+    return _verdicts(requests, whole.select("request_id", "booking_id", text.alias("message")))
+
+
+def conflict_free(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
+    """Distinct requests that clash with no stored booking and don't end before
+    they start, all request columns unchanged."""
     r = distinct_requests(requests)
-    return r.join(clear, r["id"] == clear["_rid"], "left_semi")
+    inverted = F.col("booking_date").isNotNull() & (strict_seconds(F.col("end_time")) <= strict_seconds(F.col("start_time")))
+    clear = r.where(~F.coalesce(inverted, F.lit(False)))
+    return clear.join(clashing_request_ids(r, bookings, scope), "id", "left_anti").select(*r.columns)
 
 
 # ------------------------------------------------------- double bookings

@@ -56,6 +56,18 @@ def interval_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
             .drop("_lbin", "_rbin"))
 
 
+def overlapping(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
+                left_span: tuple[str, str], right_span: tuple[str, str],
+                width: int = BIN_SECONDS) -> DataFrame:
+    """Rows of ``left`` that overlap some row of ``right`` equal on ``on``.  No
+    pair is built; a row may come out once for each bin in which it meets one."""
+    lb = with_bins(left, *left_span, "_lbin", width)
+    rb = with_bins(right, *right_span, "_rbin", width)
+    cond = [lb[a] == rb[b] for a, b in on] + [lb["_lbin"] == rb["_rbin"]]
+    cond.append(overlaps(*[F.col(c) for c in (*left_span, *right_span)]))
+    return lb.join(rb, cond, "left_semi").drop("_lbin")
+
+
 # Keys of a resource clash join.  A set's own tokens meet the other side's
 # tokens; an empty request meets every booking through ALL; a non-empty
 # request meets empty bookings through EMPTY.  Real tokens are never empty

@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, text_or_empty
 from slotwise.operators.cleaning import with_parsed_times
+from slotwise.sources.appends import append_missing
 
 RULE = "-" * 60
 
@@ -78,8 +78,10 @@ def resource_confirmations(bookings: DataFrame, notify: DataFrame) -> DataFrame:
     return j.select("id", resource_subject().alias("subject"), resource_body().alias("body"))
 
 
-def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetime) -> DataFrame:
-    """Outbox rows for bookings created at or after ``since``."""
+def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetime,
+           body: bool = False) -> DataFrame:
+    """Outbox rows for bookings created at or after ``since``, with the
+    message text if ``body`` is set."""
     # Parsed from text: a datetime literal would pass through the session zone.
     since_at = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
     fresh = bookings.where(F.col("created_at") >= since_at)
@@ -87,19 +89,14 @@ def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetim
     to = F.when(F.col("email").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.col("email")))
     cc = F.coalesce(F.col("_cc"), F.array().cast("array<string>"))
     subject = room_subject() if scope == "rooms" else resource_subject()
+    text = [(room_body() if scope == "rooms" else resource_body()).alias("body")] if body else []
     return j.select(F.lit(scope).alias("scope"), F.col("id").alias("booking_id"),
                     F.col("email").alias("to_email"), F.concat(to, cc).alias("recipients"),
-                    F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"))
+                    F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"), *text)
 
 
 def append_outbox(rows: DataFrame, path: str) -> None:
     """Append outbox rows to the table at ``path``, keyed by (scope,
     booking_id): keys already queued are skipped, so a rerun queues no
     booking twice.  Queuing never touches the bookings themselves."""
-    spark = rows.sparkSession
-    try:
-        queued = spark.read.schema(rows.schema).parquet(path).select("scope", "booking_id")
-        fresh = rows.join(queued, ["scope", "booking_id"], "left_anti")
-    except AnalysisException:
-        fresh = rows
-    fresh.write.mode("append").parquet(path)
+    append_missing(rows, path, ["scope", "booking_id"])

@@ -18,6 +18,7 @@ from slotwise.functions.text import collapse_ws, display_description, strip_ws
 from slotwise.functions.tokens import text_pieces, text_tokens
 from slotwise.operators.catalog import canonical_resources
 from slotwise.operators.cleaning import duration_hours, in_window, parsable, with_parsed_times
+from slotwise.operators.ordering import with_positions
 from slotwise.policy import DEFAULT_COLOR, RESOURCES, ROOMS
 
 DAY_MS = 86_400_000
@@ -72,25 +73,18 @@ def width_ms(peak: Column) -> Column:
 def position_bars(bars: DataFrame) -> DataFrame:
     """Add slot_idx, n_day, width_ms, offset_days and x_pos.
 
-    slot_idx numbers a day's bars from 0 by (start_h, id, pos).  It is the
-    number of the day's bars that start earlier, taken from a small table of
-    counts per (date, start), plus the bar's place among the bars with the
-    very same start.  So a busy day is spread over its distinct start times
-    instead of being sorted in one task.
+    slot_idx numbers a day's bars from 0 by (start_h, id, pos): a bar's
+    position among all bars minus that of its day's first.  Positions come
+    from ranges of that order, so no task sorts a busy day or start time alone.
     """
-    starts = bars.groupBy("booking_date", "start_h").agg(F.count(F.lit(1)).alias("_n"))
-    by_day = Window.partitionBy("booking_date")
-    earlier = by_day.orderBy("start_h").rowsBetween(Window.unboundedPreceding, -1)
-    # At most (window days) x (distinct start times in a day) rows.
-    starts = (starts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-              .withColumn("n_day", F.sum("_n").over(by_day))
-              .withColumn("_peak", F.greatest(F.max("n_day").over(Window.partitionBy()), F.lit(1)))
-              .drop("_n"))
-    same_start = Window.partitionBy("booking_date", "start_h").orderBy("id", "pos")
-    ranked = (bars.withColumn("_within", F.row_number().over(same_start) - 1)
-              .join(F.broadcast(starts), ["booking_date", "start_h"]))
+    order = [F.col(c).asc_nulls_first() for c in ("booking_date", "start_h", "id", "pos")]
+    placed = with_positions(bars, order, "_at")
+    # One row for each day of the window.
+    days = (placed.groupBy("booking_date").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("n_day"))
+            .withColumn("_peak", F.greatest(F.max("n_day").over(Window.partitionBy()), F.lit(1))))
+    ranked = placed.join(F.broadcast(days), "booking_date")
     wid = width_ms(F.col("_peak"))
-    slot = (F.col("_before") + F.col("_within")).cast("int")
+    slot = (F.col("_at") - F.col("_first")).cast("int")
     offset = ((slot - (F.col("n_day") - F.lit(1)) / F.lit(2.0))
               * ((wid / F.lit(float(DAY_MS))) * F.lit(GAP)))
     micros = F.round(offset * F.lit(86_400_000_000.0)).cast("long")
@@ -99,7 +93,7 @@ def position_bars(bars: DataFrame) -> DataFrame:
             .withColumn("offset_days", offset)
             .withColumn("x_pos", F.timestamp_add("MICROSECOND", micros,
                                                  F.col("booking_date").cast("timestamp_ntz")))
-            .drop("_before", "_within", "_peak"))
+            .drop("_at", "_first", "_peak"))
 
 
 def resource_timeline(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None,

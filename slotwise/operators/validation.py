@@ -46,14 +46,16 @@ def with_checks(requests: DataFrame, policy: Policy, distinct: bool = False) ->
          .withColumn("email_ok", email_ok(F.col("email"))))
     if policy.opening is not None:
         lo, hi = policy.opening
-        r = r.withColumn("outside_hours", (F.col("start_sec") < lo) | (F.col("end_sec") > hi))
+        r = r.withColumn("outside_hours", F.when(F.col("start_sec").isNotNull() & F.col("end_sec").isNotNull(),
+                                              (F.col("start_sec") < lo) | (F.col("end_sec") > hi)))
     return r
 
 
 def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
-                   distinct: bool = False) -> DataFrame:
+                   distinct: bool = False, whole: bool = False) -> DataFrame:
     """id, allowed: room or every resource is in the catalog (exact text),
-    affiliation is in the policy's list, a room description fits."""
+    affiliation is in the policy's list, a room description fits.  With ``whole``
+    the request's other columns stay."""
     r = requests if distinct else distinct_requests(requests)
     aff_ok = F.coalesce(F.col("affiliation").isin(list(policy.affiliations)), F.lit(False))
     if policy.scope == "rooms":
@@ -61,13 +63,14 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
         j = r.join(rooms, r["conference_type"] == rooms["_room"], "left")
         desc_ok = (F.col("booking_description").isNull()
                    | (F.length("booking_description") <= policy.description_limit))
-        return j.select("id", (F.col("_room").isNotNull() & aff_ok & desc_ok).alias("allowed"))
+        allowed = (F.col("_room").isNotNull() & aff_ok & desc_ok).alias("allowed")
+        return j.select(*(r.columns if whole else ["id"]), allowed)
     names = (catalog.where(F.col("resource").isNotNull())
              .select(F.col("resource").alias("_name")).distinct())
     items = r.select("id", aff_ok.alias("_aff_ok"), F.explode_outer("resources").alias("_item"))
     matched = (items.join(names, items["_item"] == names["_name"], "left")
                .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull() & F.col("_aff_ok")).alias("allowed")))
-    return matched
+    return r.join(matched, "id") if whole else matched
 
 
 def _reason(policy: Policy) -> Column:
@@ -88,10 +91,8 @@ def _reason(policy: Policy) -> Column:
 
 def validated(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
     """Distinct requests with every rule column, ``allowed`` and ``reason``."""
-    r = distinct_requests(requests)
-    checks = with_checks(r, policy, distinct=True)
-    allowed = allowed_values(r, catalog, policy, distinct=True)
-    return checks.join(allowed, "id").withColumn("reason", _reason(policy))
+    r = allowed_values(distinct_requests(requests), catalog, policy, distinct=True, whole=True)
+    return with_checks(r, policy, distinct=True).withColumn("reason", _reason(policy))
 
 
 def validate(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.functions.text import collapse_ws, display_description
+from slotwise.functions.text import collapse_ws, display_description, is_blank
 from slotwise.functions.tokens import text_tokens
 from slotwise.operators import catalog as cat
 from slotwise.operators import cleaning as cl
 from slotwise.operators import listing as ls
 from slotwise.operators import messages as ms
 from slotwise.operators import timeline as tl
+from slotwise.operators import usage as us
 from slotwise.operators.ordering import with_positions
 from slotwise.plans.common import AS_OF, LOOKUP_DAY, LOOKUP_ROOM, OUTBOX_SINCE, default_selection, table, with_scope
 from slotwise.policy import RESOURCES, ROOMS
@@ -142,14 +143,49 @@ def unknown_resource_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return cat.unknown_resource_tokens(_res(spark, folder), table(spark, folder, "resource_catalog"))
 
 
+def _typed_tables(spark: SparkSession, good: DataFrame, bad: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write a typed table and its quarantine to a fresh folder in the shared
+    checkpoint folder and read both back."""
+    path = scratch_path(spark, "typed")
+    cl.write_typed(good, bad, f"{path}/typed", f"{path}/quarantine")
+    return tuple(spark.read.schema(df.schema).parquet(f"{path}/{name}").select(*df.columns)
+                 for name, df in (("typed", good), ("quarantine", bad)))
+
+
 def typed_room_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = cl.typed_room_bookings(_rooms(spark, folder))
-    return good
+    return _typed_tables(spark, *cl.typed_room_bookings(_rooms(spark, folder)))[0]
 
 
 def typed_resource_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = cl.typed_resource_bookings(_res(spark, folder))
-    return good
+    return _typed_tables(spark, *cl.typed_resource_bookings(_res(spark, folder)))[0]
+
+
+def typed_bookings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bookings that the typed tables leave out, with the fields that fail."""
+    rows = [with_scope(scope, bad.select("id", "failed", "booking_date", "start_time", "end_time"))
+            for scope, (_, bad) in (("rooms", cl.typed_room_bookings(_rooms(spark, folder))),
+                                    ("resources", cl.typed_resource_bookings(_res(spark, folder))))]
+    path = scratch_path(spark, "quarantine")
+    rows[0].unionByName(rows[1]).write.parquet(path)
+    return spark.read.schema(rows[0].schema).parquet(path)
+
+
+def company_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return us.company_charges(_res(spark, folder), table(spark, folder, "resource_catalog"))
+
+
+def monthly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return (with_scope("rooms", us.monthly_occupancy(_rooms(spark, folder), "rooms"))
+            .unionByName(with_scope("resources", us.monthly_occupancy(_res(spark, folder), "resources"))))
+
+
+def free_slots(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    rooms = (table(spark, folder, "room_catalog").where(~is_blank(F.col("room")))
+             .groupBy(F.lower("room").alias("key")).agg(F.max("room").alias("name")))
+    resources = (cat.canonical_catalog(table(spark, folder, "resource_catalog"))
+                 .where(F.col("key") != "").select("key", F.col("resource").alias("name")))
+    return (with_scope("rooms", us.free_slots(_rooms(spark, folder), rooms, "rooms", as_of))
+            .unionByName(with_scope("resources", us.free_slots(_res(spark, folder), resources, "resources", as_of))))
 
 
 def room_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,8 +224,11 @@ def resource_confirmation_messages(spark: SparkSession, folder: str) -> DataFram
 
 def confirmation_outbox(spark: SparkSession, folder: str, since: dt.datetime = OUTBOX_SINCE) -> DataFrame:
     notify = table(spark, folder, "notify_settings")
-    return (ms.outbox(_rooms(spark, folder), notify, "rooms", since)
+    rows = (ms.outbox(_rooms(spark, folder), notify, "rooms", since)
             .unionByName(ms.outbox(_res(spark, folder), notify, "resources", since)))
+    path = scratch_path(spark, "outbox")
+    ms.append_outbox(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def json_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from slotwise.operators import admission as ad
 from slotwise.operators import validation as va
 from slotwise.operators.conflicts import distinct_requests
 from slotwise.plans.common import table, with_scope
-from slotwise.policy import RESOURCES, ROOMS
+from slotwise.policy import RESOURCES, ROOMS, Policy
 
 
 def _inputs(spark, folder, policy):
@@ -21,14 +23,16 @@ def _inputs(spark, folder, policy):
             table(spark, folder, "resource_catalog"))
 
 
-def validate_room_requests(spark: SparkSession, folder: str) -> DataFrame:
+def validate_room_requests(spark: SparkSession, folder: str,
+                           affiliations: tuple[str, ...] = ROOMS.affiliations) -> DataFrame:
     req, _, cat = _inputs(spark, folder, ROOMS)
-    return va.validate(req, cat, ROOMS)
+    return va.validate(req, cat, replace(ROOMS, affiliations=affiliations))
 
 
-def validate_resource_requests(spark: SparkSession, folder: str) -> DataFrame:
+def validate_resource_requests(spark: SparkSession, folder: str,
+                               affiliations: tuple[str, ...] = RESOURCES.affiliations) -> DataFrame:
     req, _, cat = _inputs(spark, folder, RESOURCES)
-    return va.validate(req, cat, RESOURCES)
+    return va.validate(req, cat, replace(RESOURCES, affiliations=affiliations))
 
 
 def _both(spark, folder, build):
@@ -80,6 +84,15 @@ def pack_resources(spark: SparkSession, folder: str) -> DataFrame:
     return req.select("id", pack_list(F.col("resources")).alias("resource_type"))
 
 
+def admit_and_store(spark: SparkSession, folder: str, policy: Policy, bookings_path: str, outbox_path: str,
+                    batch: str) -> DataFrame:
+    """Decide the folder's requests against the booking table at ``bookings_path``,
+    store the accepted ones there, queue their confirmations and return the decisions."""
+    req, _, cat = _inputs(spark, folder, policy)
+    return ad.decisions_view(ad.admit_batch(
+        req, cat, table(spark, folder, "notify_settings"), policy, bookings_path, outbox_path, batch))
+
+
 def admit_room_requests(spark: SparkSession, folder: str) -> DataFrame:
     req, book, cat = _inputs(spark, folder, ROOMS)
     return ad.decisions_view(ad.admit(req, book, cat, ROOMS))

@@ -26,7 +26,7 @@ def _checks(scope: str) -> str:
         table, item_missing, label = "resource_requests", "(resources IS NULL OR len(resources) = 0)", "Resource Type"
         allowed = (f"(resources IS NOT NULL AND len(resources) > 0 AND id NOT IN (SELECT id FROM bad) "
                    f"AND coalesce(affiliation IN ({_affs(RESOURCES)}), false))")
-        extra = ", ss < 32400 OR es > 64800 AS outside_hours"
+        extra = ", CASE WHEN ss IS NOT NULL AND es IS NOT NULL THEN ss < 32400 OR es > 64800 END AS outside_hours"
         notice, early = 18, "notice"
         bad_items = (", items AS (SELECT id, unnest(resources) AS item FROM r), bad AS (SELECT DISTINCT id FROM items "
                      "WHERE item IS NULL OR item NOT IN (SELECT resource FROM resource_catalog "

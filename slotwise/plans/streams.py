@@ -26,6 +26,12 @@ def stream_admission(spark: SparkSession, folder: str, policy: Policy, state: st
     return adm
 
 
+def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The confirmations that both request streams queue, one for each accepted booking."""
+    rooms, resources = (stream_admission(spark, folder, p).outbox(spark) for p in (ROOMS, RESOURCES))
+    return rooms.unionByName(resources)
+
+
 def stream_room_admission(spark: SparkSession, folder: str) -> DataFrame:
     return stream_admission(spark, folder, ROOMS).decisions(spark)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +9,7 @@ from pyspark.sql import types as T
 from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.operators.ordering import with_positions
+from slotwise.sources.appends import append_missing, fixed_batch, stored_rows
 
 
 def create_booking_tables(spark: SparkSession, location: str, database: str = "default") -> DataFrame:
@@ -71,17 +70,19 @@ def new_room_bookings(new: DataFrame, stored: DataFrame, created_at) -> DataFram
 
 
 def append_partitioned(rows: DataFrame, path: str, schema: T.StructType) -> None:
-    """Append rows to a table folder partitioned by booking_date.
-
-    The rows are first written whole to a staging folder beside the table
-    and then appended from there, so a failed first write leaves nothing in
-    the table and a rerun starts clean."""
-    spark = rows.sparkSession
-    staging = f"{path}.staging-{uuid.uuid4().hex}"
-    cols = [f.name for f in schema.fields]
-    rows.select(*cols).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    staged.write.mode("append").partitionBy("booking_date").parquet(path)
+    """Append rows to a table folder partitioned by booking_date; ids that the
+    table holds already are left out, so running it again completes it."""
+    append_missing(rows.select(*[f.name for f in schema.fields]), path, ["id"], by_date=True)
+
+
+def append_room_bookings(new: DataFrame, path: str, created_at, batch: str) -> DataFrame:
+    """Store new room bookings in the table at ``path``; returns request_id
+    and id.  A batch that is run again keeps its ids and adds only what is missing."""
+    spark = new.sparkSession
+    stored = stored_rows(spark, path, schemas.ROOM_BOOKINGS)
+    rows = fixed_batch(spark, f"{path}.batches/{batch}", lambda: new_room_bookings(new, stored, created_at))
+    append_partitioned(rows, path, schemas.ROOM_BOOKINGS)
+    return rows.select("request_id", "id")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -18,21 +18,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.operators import messages as ms
 from slotwise.policy import Policy
+from slotwise.sources.appends import stored_rows
 
 DECISIONS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("reason", T.StringType()), T.StructField("booking_id", T.LongType()),
 ])
 OUTBOX = T.StructType([
-    T.StructField("scope", T.StringType()), T.StructField("booking_id", T.LongType()),
-    T.StructField("to_email", T.StringType()), T.StructField("recipients", T.ArrayType(T.StringType())),
+    T.StructField("scope", T.StringType()), T.StructField("request_id", T.LongType()),
+    T.StructField("booking_id", T.LongType()), T.StructField("to_email", T.StringType()), T.StructField("recipients", T.ArrayType(T.StringType())),
     T.StructField("cc", T.StringType()), T.StructField("subject", T.StringType()),
+    T.StructField("body", T.StringType()),
 ])
 
 
@@ -42,10 +43,7 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (none before the first)."""
-    try:
-        rows = spark.read.schema(_with_batch(schema)).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = stored_rows(spark, path, _with_batch(schema))
     return rows.where(F.col("batch_id") < batch_id).select(*[f.name for f in schema.fields])
 
 
@@ -81,7 +79,10 @@ class StreamAdmission:
         accepted = ad.accepted_bookings(admitted, self.policy)
         _write(accepted, self.bookings_path, batch_id)
         # Every accepted booking has a creation time, so all are queued.
-        out = ms.outbox(accepted, self.notify, self.policy.scope, dt.datetime(1970, 1, 1))
+        out = ms.outbox(accepted, self.notify, self.policy.scope, dt.datetime(1970, 1, 1), body=True)
+        requests = admitted.where("accepted").select(F.col("id").alias("request_id"), "booking_id")
+        out = (out.join(requests, "booking_id").withColumn("recipients", F.array_compact("recipients"))
+               .withColumn("cc", F.coalesce("cc", F.lit(""))).select(*[f.name for f in OUTBOX.fields]))
         _write(out, self.outbox_path, batch_id)
 
     def decisions(self, spark: SparkSession) -> DataFrame:

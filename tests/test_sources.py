@@ -102,4 +102,4 @@ def test_typed_tables_and_quarantine_hold_every_id_once(spark, data_root, scratc
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
     ids = [r[0] for r in typed.select("id").collect()] + [r[0] for r in quarantined.select("id").collect()]
     assert sorted(ids) == sorted(r[0] for r in rows.select("id").collect())
-    assert quarantined.where(F.col("failing_field").isNull()).count() == 0
+    assert quarantined.where(F.size("failed") == 0).count() == 0
