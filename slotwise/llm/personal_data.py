@@ -206,13 +206,14 @@ def personal_spans(text: Column, model: Model) -> Column:
     stop) in characters from 0, stop exclusive, sorted by generator and start.
 
     Every certain span is there; the model adds candidates that overlap none of
-    them.  Null and empty texts have none.
+    them, with ``likely_`` before their kind.  Null and empty texts have none.
     """
     none = F.array().cast(_CANDIDATES)
     pick = F.transform(F.array(candidates(text)), lambda found: F.filter(
         found, lambda c: c["certain"] | (model.picks(c) & ~_meets_certain(c, found))))[0]
     found = F.when(text.rlike(r"[0-9@]|[(\[]at[)\]]"), pick).otherwise(none)
-    return F.transform(found, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop")))
+    named = lambda c: F.when(c["certain"], c["kind"]).otherwise(F.concat(F.lit("likely_"), c["kind"]))
+    return F.transform(found, lambda c: F.struct(named(c).alias("kind"), c["start"].alias("start"), c["stop"].alias("stop")))
 
 
 def redact(text: Column, spans: Column) -> Column:
