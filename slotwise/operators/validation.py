@@ -91,8 +91,11 @@ def _reason(policy: Policy) -> Column:
 
 def validated(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
     """Distinct requests with every rule column, ``allowed`` and ``reason``."""
-    r = allowed_values(distinct_requests(requests), catalog, policy, distinct=True, whole=True)
-    return with_checks(r, policy, distinct=True).withColumn("reason", _reason(policy))
+    # The catalog join stands between the checks and the reason, so that each
+    # check is computed once and not for every rule that mentions it.
+    checks = with_checks(requests, policy)
+    return (allowed_values(checks, catalog, policy, distinct=True, whole=True)
+            .withColumn("reason", _reason(policy)))
 
 
 def validate(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
