@@ -75,7 +75,7 @@ EXPLODE_RESOURCES_SQL = (
 
 _CATALOG = (
     f"cat AS (SELECT key, arg_max(name, ordinal) AS resource, max(ordinal) AS ordinal, "
-    f"arg_max(hourly_price, ordinal) AS hourly_price, arg_max(color, ordinal) AS color FROM "
+    f"arg_max_null(hourly_price, ordinal) AS hourly_price, arg_max_null(color, ordinal) AS color FROM "
     f"(SELECT lower({S.strip('resource')}) AS key, {S.strip('resource')} AS name, ordinal, hourly_price, color "
     f"FROM resource_catalog WHERE resource IS NOT NULL) GROUP BY key)")
 

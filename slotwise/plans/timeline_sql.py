@@ -16,7 +16,7 @@ _KEPT = (f"sel AS (SELECT lower({S.strip('(SELECT arg_min(resource, ordinal) FRO
 
 _CATALOG = (
     f"cat AS (SELECT key, arg_max(name, ordinal) AS resource, max(ordinal) AS ordinal, "
-    f"arg_max(color, ordinal) AS color FROM (SELECT lower({S.strip('resource')}) AS key, "
+    f"arg_max_null(color, ordinal) AS color FROM (SELECT lower({S.strip('resource')}) AS key, "
     f"{S.strip('resource')} AS name, ordinal, color FROM resource_catalog WHERE resource IS NOT NULL) GROUP BY key)")
 
 _BARS = (
