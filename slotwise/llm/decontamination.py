@@ -1,39 +1,46 @@
 """Benchmark passages in training documents, by a positional inverted index.
 
-Every benchmark item is cut into windows of consecutive words.  Each task
-indexes its documents as it reads them: for each term of the benchmark, the
-places where it stands (postings).  A window is looked up from its rarest
-term: the postings, moved back by the term's place in the window, are the
-places where the window could start, and the lists of its other terms, moved
-likewise, are intersected with them in order of rarity.  What is left are exact
-occurrences.  Words that no benchmark item holds can't be asked for and get no
-postings.
-
-The benchmark goes to the tasks in blocks of a fixed size, one after another,
-so a task's memory follows neither table.
+The index is a stored table.  Each row is a segment of some documents: its different
+words, and for each word the places where it stands (postings).  It can be kept and
+asked again when a new benchmark comes out; the documents' texts are read once.
+
+Every benchmark item is cut into windows of consecutive words.  A window is looked
+up from its rarest term: the postings, moved back by the term's place in the
+window, are the places where the window could start, and the lists of its other
+terms, moved likewise, are intersected with them in order of rarity.  What is left
+are exact occurrences.
+
+Segments are searched apart, so tasks share no lists, however common a word is.  The
+benchmark goes to the tasks in blocks of a fixed size, one after another, so a
+task's memory follows neither table.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from slotwise.llm.texts import column, words
+from slotwise.session import scratch_path
 
 WINDOW = 10              # consecutive words that count as benchmark text
 BLOCK_WORDS = 1_000_000  # benchmark words sent to the tasks at once
-SHARD_WORDS = 500_000    # document words indexed at once
+SEGMENT_WORDS = 500_000  # document words after which a segment ends
+ROW_GROUP = 16 << 20     # bytes of the stored index that a reader holds at once
 STARTS_AT_ONCE = 2_000_000
 NEAR_WORDS = 8           # words of a window that make a proximity match ...
 NEAR_SLACK = 2           # ... if each stands within so many words of its place
 
-_FOUND = "n_words long, hit_spans array<long>, items array<string>, near_items array<string>"
+_FOUND = StructType([StructField("hit_spans", ArrayType(LongType())), StructField("items", ArrayType(StringType())),
+                     StructField("near_items", ArrayType(StringType()))])
 
 
 @dataclass
@@ -63,35 +70,65 @@ def windows(items: list[tuple[str | None, bytes | None]], width: int) -> Windows
     return Windows(terms, grid, np.array(size, np.int64), np.array(item, np.int64), [i for i, _ in items])
 
 
-def _starts(terms: np.ndarray, index: Windows, chosen: np.ndarray, anchor: np.ndarray
+@dataclass
+class Postings:
+    """A segment's postings of a block's terms.  The list of term t is
+    ``places[first[t]:first[t] + count[t]]``."""
+    places: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    term: np.ndarray      # by place: the term there, 0 for any other word or a text's end
+
+
+def _segment(texts: list[list[bytes]]) -> tuple[bytes, bytes, bytes]:
+    """Different words, how often each stands and where, word after word.  One
+    place stays empty after each text, so that no match crosses it."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    sizes = np.array([len(t) for t in texts])
+    found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
+    places = np.arange(len(found)) + np.repeat(np.arange(len(texts)), sizes)
+    order = np.argsort(found.astype(np.min_scalar_type(len(numbers))), kind="stable")
+    return (b" ".join(numbers), np.bincount(found).astype("<u4").tobytes(), places[order].astype("<u4").tobytes())
+
+
+def postings(segment: tuple[bytes, bytes, bytes], length: int, index: Windows) -> Postings:
+    """What a stored segment of ``length`` places holds of the block's terms."""
+    terms, counts, places = segment
+    number = np.fromiter((index.terms.get(w, 0) for w in terms.split()), np.int64)
+    counts, places = np.frombuffer(counts, "<u4").astype(np.int64), np.frombuffer(places, "<u4").astype(np.int64)
+    first, count = np.zeros((2, len(index.terms) + 2), np.int64)
+    known = number > 0
+    first[number[known]] = (np.cumsum(counts) - counts)[known]
+    count[number[known]] = counts[known]
+    term = np.zeros(length, np.int64)
+    term[places] = np.repeat(number, counts)
+    return Postings(places, first, count, term)
+
+
+def _starts(lists: Postings, index: Windows, chosen: np.ndarray, anchor: np.ndarray
             ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows and their possible starts, from the postings of the term at
     place ``anchor`` of each chosen window."""
     wanted = index.grid[chosen, anchor]
-    asked = np.zeros(len(index.terms) + 2, bool)
-    asked[wanted] = True
-    places = np.flatnonzero(asked[terms])
-    places = places[np.argsort(terms[places], kind="stable")]
-    first = np.searchsorted(terms[places], wanted)
-    count = np.searchsorted(terms[places], wanted, side="right") - first
+    first, count = lists.first[wanted], lists.count[wanted]
     part = np.cumsum(count) // STARTS_AT_ONCE
     for p in np.unique(part):
         own = np.flatnonzero((part == p) & (count > 0))
         if len(own):
             k = np.repeat(own, count[own])
             nth = np.arange(len(k)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
-            start = places[first[k] + nth] - anchor[k]
-            fits = (start >= 0) & (start + index.size[chosen[k]] <= len(terms))
+            start = lists.places[first[k] + nth] - anchor[k]
+            fits = (start >= 0) & (start + index.size[chosen[k]] <= len(lists.term))
             yield chosen[k[fits]], start[fits]
 
 
-def occurrences(terms: np.ndarray, index: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Exact matches (window, start), then proximity matches likewise, in a
-    sequence of term numbers in which 0 is any other word or a text's end."""
-    none = np.empty(0, np.int64)
+def occurrences(lists: Postings, index: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Exact matches (window, start), then proximity matches likewise."""
+    none, terms = np.empty(0, np.int64), lists.term
     if not len(index.grid) or not len(terms):
         return none, none, none, none
-    count = np.bincount(terms, minlength=len(index.terms) + 2).astype(np.int64)
+    count = lists.count.copy()
     count[-1] = len(terms) + 1                      # filling: not a term, and last in order
     there = count[index.grid]
     exact, near = [], []
@@ -99,7 +136,7 @@ def occurrences(terms: np.ndarray, index: Windows) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(there[chosen], axis=1, kind="stable")
     rank = np.zeros(len(index.grid), np.int64)
     rank[chosen] = np.arange(len(chosen))
-    for w, start in _starts(terms, index, chosen, order[:, 0] if len(chosen) else none):
+    for w, start in _starts(lists, index, chosen, order[:, 0] if len(chosen) else none):
         for step in range(1, index.grid.shape[1]):
             place = order[rank[w], step]
             inside = place < index.size[w]
@@ -109,7 +146,7 @@ def occurrences(terms: np.ndarray, index: Windows) -> tuple[np.ndarray, np.ndarr
     width = index.grid.shape[1]
     chosen = np.flatnonzero((index.size == width) & ((there > 0).sum(axis=1) >= min(NEAR_WORDS, width)))
     rarest = np.where(there[chosen] > 0, there[chosen], len(terms) + 1).argmin(axis=1) if len(chosen) else none
-    for w, start in _starts(terms, index, chosen, rarest):
+    for w, start in _starts(lists, index, chosen, rarest):
         met = np.zeros(len(w), np.int64)
         for place in range(width):
             here = np.zeros(len(w), bool)
@@ -126,17 +163,18 @@ def _names(index: Windows, found: np.ndarray) -> list[str]:
     return [index.ids[k] for k in np.unique(index.item[found]) if index.ids[k] is not None]
 
 
-def _scan_shard(texts: list[list[bytes]], before: list[tuple], index: Windows) -> Iterator[tuple]:
-    """One result for each document, joined with what earlier blocks found."""
-    number = index.terms.get
-    sizes = np.array([len(t) + 1 for t in texts])
+def _search(segment: tuple[bytes, bytes, bytes], words_of: np.ndarray, before: list[tuple], index: Windows
+            ) -> Iterator[tuple]:
+    """What each document of a segment shares with a block, joined with what
+    earlier blocks found.  ``words_of``: the documents' numbers of words."""
+    sizes = words_of + 1
     ends = np.cumsum(sizes)
-    terms = np.fromiter((number(w, 0) for t in texts for w in (*t, b"")), np.int64, int(ends[-1]))
-    w, start, near, near_start = occurrences(terms, index)
+    w, start, near, near_start = occurrences(postings(segment, int(ends[-1]), index), index)
     doc, near_doc = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, near_start, side="right")
     order, near_order = np.argsort(doc, kind="stable"), np.argsort(near_doc, kind="stable")
     w, start, doc, near, near_doc = w[order], start[order], doc[order], near[near_order], near_doc[near_order]
-    cuts, near_cuts = np.searchsorted(doc, np.arange(len(texts) + 1)), np.searchsorted(near_doc, np.arange(len(texts) + 1))
+    docs = np.arange(len(sizes) + 1)
+    cuts, near_cuts = np.searchsorted(doc, docs), np.searchsorted(near_doc, docs)
     for d, (spans, items, close) in enumerate(before):
         own, own_near = w[cuts[d]:cuts[d + 1]], near[near_cuts[d]:near_cuts[d + 1]]
         if len(own):
@@ -151,40 +189,89 @@ def _scan_shard(texts: list[list[bytes]], before: list[tuple], index: Windows) -
             items = sorted({*items, *_names(index, own)})
         if len(own_near):
             close = sorted({*close, *_names(index, own_near)})
-        yield len(texts[d]), spans, items, close
+        yield spans, items, close
+
+
+def write_index(docs: DataFrame, path: str, keep: list[str], text: str = "text") -> None:
+    """Store the positional index of ``docs`` as a Parquet table at ``path``.
 
+    A row is a segment: ``docs``, an array of structs with each document's ``n_words`` and
+    its columns ``keep`` (as ``keep0``, ``keep1`` ...), and the postings: ``terms`` (different words,
+    joined by spaces), ``counts`` and ``places`` (unsigned 32-bit numbers).  A
+    document lies in one segment; a long one may fill it alone."""
+    read = docs.select(*[column(c).alias(f"keep{i}") for i, c in enumerate(keep)],
+                       column(text).cast("string").alias("_source_text"))
+    fields = [StructField("n_words", LongType()), *read.schema.fields[:-1]]
+    schema = StructType([StructField("docs", ArrayType(StructType(fields))),
+                         *[StructField(c, BinaryType()) for c in ("terms", "counts", "places")]])
 
-def _scan(index, names: list[str], keep_text: bool):
-    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string())]
+    def segment(texts: list[list[bytes]], kept: list[pa.Array]) -> pa.RecordBatch:
+        sizes = pa.array([len(t) for t in texts], pa.int64())
+        rows = pa.StructArray.from_arrays([sizes, *kept], names=[f.name for f in fields])
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), rows),
+             *[pa.array([part], pa.binary()) for part in _segment(texts)]], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *kept, text, _, spans, items, near = batch.columns
-            before = list(zip(spans.to_pylist(), items.to_pylist(), near.to_pylist()))
-            found, shard, held = [], [], 0
-            for t in text.cast(pa.binary()).to_pylist():
-                shard.append(words(t))
-                held += len(shard[-1])
-                if held >= SHARD_WORDS:
-                    found += _scan_shard(shard, before[len(found):len(found) + len(shard)], index.value)
-                    shard, held = [], 0
-            if shard:
-                found += _scan_shard(shard, before[len(found):], index.value)
-            made = [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([*kept, *[text] * keep_text, *made], names=names)
+            *kept, source = batch.columns
+            texts, first, held = [], 0, 0
+            for row, t in enumerate(source.cast(pa.binary())):
+                texts.append(words(t.as_py()))
+                held += len(texts[-1])
+                if held >= SEGMENT_WORDS or row + 1 == len(source):
+                    yield segment(texts, [c.slice(first, len(texts)) for c in kept])
+                    texts, first, held = [], row + 1, 0
+
+    read.mapInArrow(run, schema).write.option("parquet.block.size", ROW_GROUP).parquet(path)
+
+
+def _ask(block, names: list[str], last: bool):
+    """Task code: segments with what their documents share with a block."""
+    kind = pa.list_(pa.struct([("hit_spans", pa.list_(pa.int64())), ("items", pa.list_(pa.string())),
+                               ("near_items", pa.list_(pa.string()))]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                own = batch.slice(row, 1)
+                docs, *segment, found = own.columns
+                sizes = docs.flatten().field("n_words").to_numpy()
+                before = ([tuple(f.values()) for f in found[0].as_py()] if found[0].is_valid
+                          else [([], [], [])] * len(sizes))
+                now = [dict(zip(_FOUND.names, f)) for f in
+                       _search(tuple(part[0].as_py() for part in segment), sizes, before, block.value)]
+                yield pa.RecordBatch.from_arrays(
+                    [docs, *([] if last else segment), pa.array([now], kind)], names=names)
 
     return run
 
 
-def benchmark_blocks(items: DataFrame, id: str, text: str, width: int) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of about ``BLOCK_WORDS`` words; the
-    number of blocks follows the benchmark's size."""
+def benchmark_blocks(items: DataFrame, id: str, text: str, width: int, send) -> Iterator:
+    """The benchmark's windows in blocks of about ``BLOCK_WORDS`` words, each handed
+    to ``send``; the number of blocks follows the benchmark's size."""
     rows = items.select(column(id).cast("string").alias("id"), column(text).cast("string").alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // (6 * BLOCK_WORDS)
     for k in range(blocks):
         own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k)
-        yield windows([(r[0], r[1].encode() if r[1] is not None else None) for r in own.toLocalIterator()], width)
+        yield send(windows([(r[0], r[1].encode() if r[1] is not None else None) for r in own.toLocalIterator()], width))
+
+
+def search_index(index: DataFrame, benchmark: DataFrame, keep: list[str], item_id: str = "item_id",
+                 item_text: str = "text", width: int = WINDOW) -> DataFrame:
+    """What ``find_benchmark_text`` returns, from an index that ``write_index`` stored
+    with the columns ``keep``."""
+    asked = index.select("docs", "terms", "counts", "places", F.lit(None).cast(ArrayType(_FOUND)).alias("found"))
+    whole = StructType([StructField(f.name, f.dataType) for f in asked.schema.fields])
+    ends = StructType([whole["docs"], whole["found"]])
+    blocks = list(benchmark_blocks(benchmark, item_id, item_text, width, index.sparkSession.sparkContext.broadcast))
+    for k, block in enumerate(blocks):
+        schema = ends if k + 1 == len(blocks) else whole
+        asked = asked.mapInArrow(_ask(block, schema.names, schema is ends), schema)
+    rows = asked.select(F.explode(F.arrays_zip("docs", "found")).alias("row"))
+    return rows.select(*[F.col(f"row.docs.keep{i}").alias(c) for i, c in enumerate(keep)], "row.docs.n_words",
+                       *[f"row.found.{c}" for c in _FOUND.names])
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text",
@@ -201,21 +288,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, keep: list[str],
 
     Null and empty texts have no words.  Items without an id mark words but are
     not listed; repeated items count once.  Kept columns named like a result
-    give way to it.
+    give way to it.  The index goes to the shared checkpoint folder.
     """
-    spark = docs.sparkSession
-    found = StructType.fromDDL(_FOUND)
-    keep = [c for c in keep if c not in found.names]
-    empty = [F.lit(0).cast("long"), F.array().cast("array<long>"), F.array().cast("array<string>"),
-             F.array().cast("array<string>")]
-    out = docs.select(*[column(c) for c in keep], column(text).cast("string").alias("_source_text"),
-                      *[e.alias(n) for e, n in zip(empty, found.names)])
-    whole = StructType([f for f in out.schema.fields])
-    for f in whole.fields[-len(found.names):]:
-        f.nullable = True
-    for block in benchmark_blocks(benchmark, item_id, item_text, width):
-        out = out.mapInArrow(_scan(spark.sparkContext.broadcast(block), whole.names, True), whole)
-    return out.drop("_source_text")
+    keep = [c for c in keep if c not in ("n_words", *_FOUND.names)]
+    path = scratch_path(docs.sparkSession, "postings")
+    write_index(docs, path, keep, text)
+    return search_index(docs.sparkSession.read.parquet(path), benchmark, keep, item_id, item_text, width)
 
 
 def drop_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = WINDOW) -> DataFrame:

@@ -120,9 +120,10 @@ def model_overlap(rows, items, width):
     return out
 
 
-@pytest.mark.parametrize("block_words", [1_000_000, 10])
-def test_benchmark_overlap_matches_model(spark, monkeypatch, block_words):
+@pytest.mark.parametrize("block_words, segment_words", [(1_000_000, 500_000), (10, 50)])
+def test_benchmark_overlap_matches_model(spark, monkeypatch, block_words, segment_words):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", segment_words)
     rows = texts(5) + ["left right left right left right", "The SEA, of tree!"]
     items = [(10, "the sea of tree"), (2, "left right left right"), (2, "x"), (None, "one two"), (5, None), (6, ""),
              (7, rows[3]), (7, rows[3])]
@@ -132,6 +133,17 @@ def test_benchmark_overlap_matches_model(spark, monkeypatch, block_words):
     assert [(r["n_words"], r["hit"], r["items"]) for r in got] == model_overlap(rows, items, 4)
 
 
+def test_stored_index_answers_later_benchmarks(spark, tmp_path):
+    path = str(tmp_path / "index")
+    decontamination.write_index(table(spark, ["a b c d", "c d e", None]), path, ["doc_id", "score"])
+    index = spark.read.parquet(path)
+    for asked, wanted in [("b c", [["1"], [], []]), ("c d", [["1"], ["1"], []]), ("d c", [[], [], []])]:
+        found = decontamination.search_index(
+            index, spark.createDataFrame([(1, asked)], "item_id long, text string"), ["doc_id", "score"])
+        assert found.columns[:3] == ["doc_id", "score", "n_words"]
+        assert [r["items"] for r in found.orderBy("doc_id").collect()] == wanted
+
+
 def test_proximity_matches_and_dropping(spark):
     passage = "one two three four five six seven eight nine ten"
     docs = table(spark, ["so " + passage + " so", passage.replace("three", "other"), "nothing here", None])
