@@ -11,10 +11,14 @@ of the clash graph in request order, and it is computed in rounds of
 DataFrame joins rather than by gathering requests into one task:
 
 1. requests failing validation, or clashing with a stored booking, are out;
-2. the remaining candidates are joined with each other on the clash rules
+2. of requests for the identical slot only the earliest stays a candidate;
+3. a date with very many candidates is decided in turns, the first some hundred
+   requests of every date, then ever more: what clashes with a request accepted in
+   an earlier turn is out, by a semi-join that builds no pairs.  By then a busy
+   room or resource is taken for most of the day, so few of its requests are left;
+4. the candidates of a turn are joined with each other on the clash rules
    (interval join), giving edges from the earlier to the later request;
-3. of requests for the identical slot only the earliest stays a candidate;
-4. each round accepts every undecided request with no undecided earlier
+5. each round accepts every undecided request with no undecided earlier
    neighbour, and rejects every later neighbour of those; both leave the
    graph, and the graph's lineage is cut with a checkpoint.
 
@@ -36,7 +40,7 @@ from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
 from slotwise.operators.conflicts import clashing_request_ids
-from slotwise.operators.intervals import interval_join, token_set_join
+from slotwise.operators.intervals import build_keys, interval_join, overlapping, probe_keys, token_set_join
 from slotwise.operators.messages import append_outbox, outbox
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
@@ -46,6 +50,8 @@ from slotwise.sources.appends import fixed_batch, stored_rows
 from slotwise.sources.layout import append_partitioned
 
 CONFLICT = "conflict"
+FIRST_TURN = 500         # requests of a date that are decided first
+GROWTH = 4               # a later turn decides so many times as many as all before it
 
 
 def arrival_order(df: DataFrame) -> Column:
@@ -73,11 +79,8 @@ def _candidate_edges(cands: DataFrame, policy: Policy) -> DataFrame:
             .select(F.col("aid").alias("src"), F.col("bid").alias("dst")))
 
 
-def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
-    """Ids of candidates accepted in ``_ord`` order.  ``cands`` holds id,
-    _ord, booking_date, start_sec, end_sec and _key (lower-cased room, or
-    token set)."""
-    checkpoint_dir(cands.sparkSession)
+def _settle(cands: DataFrame, policy: Policy) -> DataFrame:
+    """Ids of candidates accepted in ``_ord`` order, from the clashes between all of them."""
     undecided = cands.select("id")
     edges = _candidate_edges(cands, policy).checkpoint()
     accepted = None
@@ -94,6 +97,41 @@ def first_come_first_served(cands: DataFrame, policy: Policy) -> DataFrame:
     return undecided if accepted is None else accepted.unionByName(undecided)
 
 
+def _without_clashes(cands: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
+    """Candidates that clash with no accepted request."""
+    asked, taken = F.col("_key"), F.col("_key")
+    if policy.scope == "resources":
+        asked, taken = F.explode(probe_keys("_key")), F.explode(build_keys("_key"))
+    a = cands.select("id", F.col("booking_date").alias("a_date"), asked.alias("a_key"),
+                     F.col("start_sec").alias("a_s"), F.col("end_sec").alias("a_e"))
+    b = accepted.select(F.col("booking_date").alias("b_date"), taken.alias("b_key"),
+                        F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e"))
+    met = overlapping(a, b, [("a_date", "b_date"), ("a_key", "b_key")], ("a_s", "a_e"), ("b_s", "b_e"))
+    return cands.join(met.select("id").distinct(), "id", "left_anti")
+
+
+def first_come_first_served(cands: DataFrame, policy: Policy, first_turn: int = FIRST_TURN) -> DataFrame:
+    """Ids of candidates accepted in ``_ord`` order.  ``cands`` holds id,
+    _ord, booking_date (never null), start_sec, end_sec and _key (lower-cased room, or
+    token set)."""
+    checkpoint_dir(cands.sparkSession)
+    most = cands.groupBy("booking_date").count().agg(F.max("count")).first()[0] or 0
+    if most <= first_turn:
+        return _settle(cands, policy)
+    placed = with_positions(cands, [F.col("booking_date"), F.col("_ord")], "_place")
+    begin = placed.groupBy("booking_date").agg(F.min("_place").alias("_begin"))
+    placed = placed.join(begin, "booking_date").withColumn("_place", F.col("_place") - F.col("_begin")).checkpoint()
+    accepted, done, until = None, 0, first_turn
+    while done < most:
+        turn = placed.where((F.col("_place") >= done) & (F.col("_place") < until))
+        if accepted is not None:
+            turn = _without_clashes(turn, accepted, policy).checkpoint()
+        won = turn.join(_settle(turn, policy), "id", "left_semi")
+        accepted = (won if accepted is None else accepted.unionByName(won)).checkpoint()
+        done, until = until, until * (1 + GROWTH)
+    return accepted.select("id")
+
+
 def _key(policy: Policy) -> Column:
     if policy.scope == "rooms":
         return F.lower(F.col("conference_type"))
@@ -120,7 +158,7 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     # the earliest (a partial aggregate) stops a popular slot from producing
     # a clash edge for every pair of its requests.
     slot = ["booking_date", "_key", "start_sec", "end_sec"]
-    leaders = cands.join(cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")), slot + ["_ord"], "left_semi")
+    leaders = cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")).withColumn("id", F.col("_ord.id")).checkpoint()
     accepted = first_come_first_served(leaders, policy).withColumn("_acc", F.lit(True))
     out = v.join(accepted, "id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(

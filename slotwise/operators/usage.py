@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, strip_ws
-from slotwise.functions.tokens import text_tokens
+from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.catalog import canonical_catalog
 from slotwise.operators.cleaning import with_parsed_times
+from slotwise.operators.conflicts import stored_intervals
+from slotwise.operators.intervals import build_keys, probe_keys
 
 ROOM_DAY = (0, 24 * 3600 - 1)
 RESOURCE_DAY = (9 * 3600, 18 * 3600)
@@ -93,3 +95,46 @@ def free_slots(bookings: DataFrame, names: DataFrame, scope: str, as_of: dt.date
              .withColumn("_from", F.greatest(F.coalesce(_covered_before(["key", "booking_date"]), F.lit(opens)), F.lit(opens))))
     return (spans.where("start_sec > _from").join(names, "key")
             .select("name", "booking_date", _clock(F.col("_from")).alias("free_from"), _clock(F.col("start_sec")).alias("free_to")))
+
+
+def _blocks(taken: DataFrame) -> DataFrame:
+    """Spans of each key and date (booking_date, key, start_sec, end_sec), those that
+    overlap or touch as one."""
+    day = Window.partitionBy("booking_date", "key").orderBy("start_sec")
+    spans = (taken.groupBy("booking_date", "key", "start_sec").agg(F.max("end_sec").alias("end_sec"))
+             .withColumn("_before", _covered_before(["booking_date", "key"])))
+    apart = F.coalesce((F.col("start_sec") > F.col("_before")).cast("int"), F.lit(1))
+    return (spans.withColumn("_block", F.sum(apart).over(day)).groupBy("booking_date", "key", "_block")
+            .agg(F.min("start_sec").alias("_from"), F.max("end_sec").alias("_to")).drop("_block"))
+
+
+def alternative_times(decisions: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
+    """The next free time on the same date for each request refused for a clash:
+    ``id``, ``new_start`` and ``new_end``, both null if there is none before closing time.
+
+    ``decisions`` are those of ``admission.decide``, fixed (written or checkpointed).  Stored bookings
+    and accepted requests take time, refused ones don't, so two of them may be offered the same."""
+    refused, accepted = decisions.where("reason = 'conflict'"), decisions.where("accepted")
+    days = refused.agg(F.min("booking_date"), F.max("booking_date")).first()
+    stored = stored_intervals(bookings.where(F.col("booking_date").between(*[F.lit(d).cast("date") for d in days])))
+    span = ["booking_date", "start_sec", "end_sec"]
+    if scope == "rooms":
+        closes, room = ROOM_DAY[1], F.lower("conference_type").alias("key")
+        taken, asked = accepted.select(*span, room).unionByName(stored.select(*span, room)), refused.select("id", *span, room)
+    else:
+        closes = RESOURCE_DAY[1]
+        wanted, held = list_tokens(F.col("resources")).alias("tokens"), text_tokens(F.col("resource_type")).alias("tokens")
+        taken = (accepted.select(*span, wanted).unionByName(stored.select(*span, held))
+                 .select(*span, F.explode(build_keys("tokens")).alias("key")))
+        asked = refused.select("id", *span, wanted).select("id", *span, F.explode(probe_keys("tokens")).alias("key"))
+    # What a request meets on its date: disjoint blocks of each of its resources.
+    met = (asked.join(_blocks(taken), ["booking_date", "key"]).where("_to > start_sec").groupBy("id", "start_sec", "end_sec")
+           .agg(F.array_sort(F.collect_set(F.struct("_from", "_to"))).alias("blocks")))
+    length = F.col("end_sec") - F.col("start_sec")
+    # Blocks come by their start, so one that is passed can't stand in the way again.
+    start = F.aggregate("blocks", F.col("start_sec").cast("long"), lambda at, b: F.when(
+        (b["_from"] < at + length) & (b["_to"] > at), b["_to"].cast("long")).otherwise(at))
+    moved = met.select("id", length.alias("_length"), start.alias("_start")).withColumn("_end", F.col("_start") + F.col("_length"))
+    fits = F.col("_end") <= closes
+    return moved.select("id", F.when(fits, _clock(F.col("_start"))).alias("new_start"),
+                        F.when(fits, _clock(F.col("_end"))).alias("new_end"))

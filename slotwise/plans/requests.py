@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.tokens import pack_list
 from slotwise.operators import admission as ad
+from slotwise.operators import usage
 from slotwise.operators import validation as va
 from slotwise.operators.conflicts import distinct_requests
 from slotwise.plans.common import table, with_scope
@@ -101,3 +102,13 @@ def admit_room_requests(spark: SparkSession, folder: str) -> DataFrame:
 def admit_resource_requests(spark: SparkSession, folder: str) -> DataFrame:
     req, book, cat = _inputs(spark, folder, RESOURCES)
     return ad.decisions_view(ad.admit(req, book, cat, RESOURCES))
+
+
+def alternative_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The next free time for every request that admission refuses for a clash."""
+    parts = []
+    for policy in (ROOMS, RESOURCES):
+        req, book, cat = _inputs(spark, folder, policy)
+        decided = ad.decide(req, book, cat, policy).checkpoint()
+        parts.append(with_scope(policy.scope, usage.alternative_times(decided, book, policy.scope)))
+    return parts[0].unionByName(parts[1])

@@ -2,15 +2,18 @@
 hand-built requests and on the odd tables."""
 
 import datetime as dt
+import random
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.operators import validation as va
-from slotwise.operators.conflicts import resource_pairs, room_pairs
-from slotwise.functions.tokens import list_tokens
+from slotwise.operators.conflicts import resource_pairs, room_pairs, stored_intervals
+from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.plans.common import table
+from slotwise.plans.requests import alternative_times
 from slotwise.policy import RESOURCES, ROOMS
 
 SUB = dt.datetime(2026, 1, 5, 8, 0, 0)
@@ -66,6 +69,59 @@ def _sequential(v, pairs_clash, policy):
     return out
 
 
+def test_busy_resource_is_decided_in_turns(spark):
+    """Thousands of requests on one day that share a resource and differ in the others."""
+    rng = random.Random(4)
+    names = ["busy", *(f"r{i}" for i in range(40))]
+    rows = []
+    for i in range(3000):
+        start = 32400 + 900 * rng.randrange(30)
+        own = ["busy"] * (i % 10 > 0) + rng.sample(names[1:], rng.randint(1, 4))
+        rows.append((i, (i,), DAY, start, start + 900 * rng.randint(1, 6), sorted(own)))
+    cands = spark.createDataFrame(rows, "id long, _ord struct<id: long>, booking_date date, start_sec int, end_sec int, "
+                                        "_key array<string>")
+    accepted = []
+    for i, _, _, start, end, own in rows:
+        if all(end <= s or e <= start or not set(own) & set(k) for s, e, k in accepted):
+            accepted.append((start, end, own))
+            rows[i] = None
+    wanted = [i for i, r in enumerate(rows) if r is None]
+    got = ad.first_come_first_served(cands, RESOURCES, first_turn=100)
+    assert sorted(r["id"] for r in got.collect()) == wanted
+
+
+def _seconds(text):
+    h, m, s = map(int, text.split(":"))
+    return 3600 * h + 60 * m + s
+
+
+def test_alternative_times_match_a_search_by_the_second(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    found = {(r["scope"], r["id"]): r for r in alternative_times(spark, folder).collect()}
+    for policy, closes in ((ROOMS, 86399), (RESOURCES, 64800)):
+        pre = policy.scope[:-1]
+        book = table(spark, folder, f"{pre}_bookings")
+        decided = ad.decide(table(spark, folder, f"{pre}_requests"), book, table(spark, folder, f"{pre}_catalog"), policy)
+        rooms = policy is ROOMS
+        own = F.array(F.lower("conference_type")) if rooms else list_tokens(F.col("resources"))
+        held = F.array(F.lower("conference_type")) if rooms else text_tokens(F.col("resource_type"))
+        rows = decided.select("id", "booking_date", "start_sec", "end_sec", own.alias("k"), "reason").collect()
+        taken = defaultdict(list)
+        for r in [*stored_intervals(book).select("booking_date", "start_sec", "end_sec", held.alias("k")).collect(),
+                  *(r for r in rows if r["reason"] is None)]:
+            taken[r["booking_date"]].append((r["start_sec"], r["end_sec"], set(r["k"])))
+        refused = [r for r in rows if r["reason"] == "conflict"]
+        assert refused and {r["id"] for r in refused} == {i for scope, i in found if scope == policy.scope}
+        for r in refused:
+            mine, length = set(r["k"]), r["end_sec"] - r["start_sec"]
+            met = [(s, e) for s, e, k in taken[r["booking_date"]] if k & mine or (not rooms and not (k and mine))]
+            free = next((t for t in range(r["start_sec"] + 1, closes - length + 1)
+                         if not any(s < t + length and e > t for s, e in met)), None)
+            got = found[policy.scope, r["id"]]
+            assert (got["new_start"] and _seconds(got["new_start"])) == free
+            assert (got["new_end"] and _seconds(got["new_end"])) == (None if free is None else free + length)
+
+
 def _check_against_model(spark, folder, policy):
     pre = "room" if policy is ROOMS else "resource"
     req, book, cat = (table(spark, folder, f"{pre}_requests"), table(spark, folder, f"{pre}_bookings"),
