@@ -85,8 +85,9 @@ def free_slots(bookings: DataFrame, names: DataFrame, scope: str, as_of: dt.date
     days = names.select("key", F.explode(F.sequence(first, F.date_add(first, FREE_DAYS - 1))).alias("booking_date"))
     taken = _by_name(soon, scope).select(F.col("name").alias("key"), "booking_date", "start_sec", "end_sec")
     if scope == "resources":
-        every = (held_time(soon).where(F.size(text_tokens(F.col("resource_type"))) == 0)
-                 .select("booking_date", "start_sec", "end_sec").distinct())
+        every = _blocks(held_time(soon).where(F.size(text_tokens(F.col("resource_type"))) == 0)
+                        .select("booking_date", F.lit("").alias("key"), "start_sec", "end_sec"))
+        every = every.select("booking_date", F.col("_from").alias("start_sec"), F.col("_to").alias("end_sec"))
         taken = taken.unionByName(days.join(every, "booking_date").select(*taken.columns))
     # Closing time ends the last stretch, also on a day without bookings.
     ends = days.select("key", "booking_date", F.lit(closes).alias("start_sec"), F.lit(closes).alias("end_sec"))

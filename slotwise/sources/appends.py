@@ -43,9 +43,14 @@ def fixed_batch(spark: SparkSession, folder: str, make: Callable[[], DataFrame])
 
 def append_missing(rows: DataFrame, path: str, key: list[str], by_date: bool = False) -> None:
     """Append those of ``rows`` whose ``key`` the table at ``path`` lacks; with
-    ``by_date`` the table has a folder for each booking_date, and rows are arranged by date first so
-    that a date gets few files."""
-    have = stored_rows(rows.sparkSession, path, rows.schema).select(*key)
+    ``by_date`` the table has a folder for each booking_date: only the folders from the first to the last
+    date of ``rows`` are read, and rows are arranged by date so that a date gets few files."""
+    have = stored_rows(rows.sparkSession, path, rows.schema)
+    if by_date:
+        first, last = rows.agg(F.min("booking_date"), F.max("booking_date")).first()
+        date = F.col("booking_date")
+        have = have.where(date.isNull() | date.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    have = have.select(*key)
     fresh = rows.join(have, key, "left_anti").select(*rows.columns)
     if by_date:
         fresh.repartitionByRange("booking_date", *key).write.mode("append").partitionBy("booking_date").parquet(path)
