@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.llm.texts import column
+from slotwise.llm.texts import column, in_parts
 
 LONGEST = 2048
 END_ID = 1
@@ -104,7 +104,7 @@ def pack(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, starts, lengths, totals, ids = [], [], [], [], []
             for row, doc in enumerate(batch.column(1).to_pylist()):
                 tokens = b"".join(encode(doc or "")) + end

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PART_ROWS = 500          # texts that a task turns into Python objects at once
+
 # Bytes of a word (digits, letters, everything beyond ASCII) stay, A-Z turn
 # into lower case, all others into a space.
 _WORD_BYTES = bytes(
@@ -22,6 +24,13 @@ def words(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds Python copies of few texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def column(name: str):
     """The top-level column of that very name, whatever characters it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -32,7 +41,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
     """The columns ``keep`` of every row, then the columns ``added`` (DDL) that
     ``compute`` makes from a batch of texts, one Arrow array for each.
 
-    Batches stream through the task, so memory follows the batch, not the
+    ``compute`` gets some hundred texts at a time, so memory doesn't follow the
     partition.  A kept column with the name of an added one gives way to it.
     """
     new = StructType.fromDDL(added)
@@ -41,7 +50,7 @@ def map_texts(df: DataFrame, text: str, keep: list[str], added: str,
     schema = StructType(sent.schema.fields[:-1] + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             *kept, texts = batch.columns
             made = compute(texts.cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays([*kept, *made], names=schema.names)
