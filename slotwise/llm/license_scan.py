@@ -1,16 +1,18 @@
 """Licence notices in texts, by a positional index of rare words.
 
-Notices are kept as word sequences.  How rare a notice's words are is counted over
-all documents.  A text is searched for the rarest words of the notices; each place
-where one stands says where its notice would start, and the rare words of a notice
-must agree on that start.  There the notice's words are compared one by one, and
-phrases that a notice can't do without must be in place.
+Notices are kept as word sequences, each with a phrase that it can't do without.  How
+rare the phrases' words are is counted over all documents.  A text is searched for the
+rarest word of each phrase; where one stands, the phrase is compared word by word.  Around
+a phrase in place, the notice's words are looked for in their order, so that a word more or less
+doesn't lose the notice.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.texts import column, map_texts, words
 
-ANCHORS = 4              # rarest words of a notice that name its start
-AGREE = 2                # of which so many must agree
 COVERAGE = 0.8           # share of a notice's words that must be in place
 
 
@@ -33,7 +33,38 @@ class Notice(NamedTuple):
 # Phrases that name a licence; each place counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Opening sentences of common licences and of the notices that their texts recommend.
+# Short names of licences, other than the phrases.
+NAMES = {
+    "mit": ("mit licence",),
+    "apache": ("apache licence", "apache 2 0"),
+    "gpl": ("gnu general public licence", "gpl", "gplv2", "gplv3"),
+    "lgpl": ("lesser general public license", "lesser general public licence", "lgpl", "lgplv2", "lgplv3"),
+    "agpl": ("affero general public license", "affero general public licence", "agpl", "agplv3"),
+    "bsd": ("bsd license", "bsd licence", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"),
+    "mpl": ("mozilla public license", "mozilla public licence", "mpl 1 1", "mpl 2 0"),
+    "isc": ("isc license", "isc licence"),
+    "cc0": ("cc0", "creative commons zero"),
+    "unlicense": ("unlicense",),
+}
+
+# Creative Commons terms, as they are written out.
+TERMS = {"nc": ("noncommercial", "non commercial"), "sa": ("sharealike", "share alike"),
+         "nd": ("noderivatives", "noderivs", "no derivatives", "no derivs")}
+
+
+def _creative_commons() -> Iterator[Notice]:
+    """The licences' names, short and written out."""
+    for terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(("cc-by", *terms))
+        names = [" ".join(("creative commons attribution", *t)) for t in product(*(TERMS[t] for t in terms))]
+        yield from (Notice(label, n, n) for n in (*names, *([" ".join(("cc by", *terms))] if terms else [])))
+    # "cc by" alone may also stand in the head of a letter.
+    for text in ("under cc by", "under a cc by", "under the cc by", "license cc by", "licence cc by", "cc by license",
+                 "cc by licence", *(f"cc by {v}" for v in ("1 0", "2 0", "2 5", "3 0", "4 0"))):
+        yield Notice("cc-by", text, "cc by")
+
+
+# Short names, opening sentences of common licences and the notices that their texts recommend.
 NOTICES = (
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                   "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
@@ -57,6 +88,8 @@ NOTICES = (
            "creative commons attribution"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain",
            "unencumbered software"),
+    *(Notice(label, name, name) for label, names in NAMES.items() for name in names),
+    *_creative_commons(),
 )
 
 
@@ -81,59 +114,86 @@ def word_rarity(docs: DataFrame, text: str, vocabulary: set[bytes]) -> Counter:
     return Counter({bytes(r["word"]): r["docs"] for r in counted.collect()})
 
 
+def _places(words: tuple[bytes, ...], phrase: tuple[bytes, ...]) -> list[int]:
+    return [i for i in range(len(words) - len(phrase) + 1) if words[i:i + len(phrase)] == phrase]
+
+
+class Entry(NamedTuple):
+    label: str
+    own: tuple[bytes, ...]
+    phrase: tuple[bytes, ...]
+    at: int              # where the phrase stands in the notice
+    base: bool           # one of the phrases that are listed as such
+    slack: int           # words that may be missing, or stand in between
+    longer: tuple[tuple[int, tuple[bytes, ...]], ...]  # other licences' phrases that hold this one, and where
+
+
 class Index:
-    """For each rare word: the notices it stands in, and where."""
+    """For each phrase's rarest word: the notices it stands for, and its place in the phrase."""
 
     def __init__(self, phrases: Mapping[str, str], notices: tuple[Notice, ...], rarity: Counter):
         whole = [(label, _split(text), _split(text), True) for text, label in phrases.items()]
         whole += [(n.label, _split(n.text), _split(n.phrase), False) for n in notices]
-        self.notices = whole
-        self.postings = defaultdict(list)
-        for k, (_, own, _, base) in enumerate(whole):
-            rarest = sorted(range(len(own)), key=lambda i: (rarity[own[i]], i))
-            for place in rarest[:1 if base else ANCHORS]:
-                self.postings[own[place]].append((k, place))
+        named = sorted({(label, phrase) for label, _, phrase, base in whole if not base})
+        self.notices, self.postings = [], defaultdict(list)
+        for k, (label, own, phrase, base) in enumerate(whole):
+            longer = () if base else tuple(
+                (i, p) for other, p in named if other != label and len(p) > len(phrase) for i in _places(p, phrase))
+            slack = sum(i / len(own) >= COVERAGE for i in range(len(own)))
+            self.notices.append(Entry(label, own, phrase, _places(own, phrase)[0], base, slack, longer))
+            rarest = min(range(len(phrase)), key=lambda i: (rarity[phrase[i]], i))
+            self.postings[phrase[rarest]].append((k, rarest))
         self.postings = dict(self.postings)
         self.rare = frozenset(self.postings)
 
 
+def _stands(text: list[bytes], at: int, phrase: tuple[bytes, ...]) -> bool:
+    return at >= 0 and tuple(text[at:at + len(phrase)]) == phrase
+
+
+def in_order(text: list[bytes], own: tuple[bytes, ...], start: int, slack: int) -> tuple[int, int]:
+    """How many words of a notice stand in their order, each within ``slack`` words of its
+    place if the notice starts at ``start``; and the start that the first of them names."""
+    if _stands(text, start, own):
+        return len(own), start
+    ends, starts = [], []  # of the longest runs of 1, 2 ... words: the nearest end, and the start
+    for i, word in enumerate(own):
+        for at in range(min(len(text) - 1, start + i + slack), max(0, start + i - slack) - 1, -1):
+            if text[at] == word:
+                n = bisect_left(ends, at)
+                ends[n:n + 1], starts[n:n + 1] = [at], [starts[n - 1] if n else at - i]
+    return len(ends), starts[-1] if starts else start
+
+
 def find_notices(text: list[bytes], index: Index) -> list[dict]:
     """All notices in a text's words: label, start, share of words in place,
     and whether it is one of the phrases."""
     if index.rare.isdisjoint(text):
         return []
-    starts: Counter = Counter()
+    found: dict[tuple[int, int], float] = {}
     for at, word in enumerate(text):
-        if word in index.rare:
-            starts.update((k, at - place) for k, place in index.postings[word])
-    found = []
-    for (k, start), votes in sorted(starts.items()):
-        label, own, phrase, base = index.notices[k]
-        if not base and votes < AGREE:
-            continue
-        there = text[max(0, start):start + len(own)]
-        if base:
-            coverage = float(start >= 0 and tuple(there) == own)
-        else:
-            same = sum(0 <= start + i < len(text) and text[start + i] == w for i, w in enumerate(own))
-            held = any(tuple(there[i:i + len(phrase)]) == phrase for i in range(len(there)))
-            coverage = held * same / len(own)
-        if coverage >= COVERAGE:
-            found.append({"label": label, "start": start, "coverage": coverage, "phrase": base})
-    return found
+        for k, place in index.postings.get(word, ()):
+            n, first = index.notices[k], at - place
+            if not _stands(text, first, n.phrase) or any(_stands(text, first - i, p) for i, p in n.longer):
+                continue
+            same, start = in_order(text, n.own, first - n.at, n.slack)
+            if same / len(n.own) >= COVERAGE:
+                found[k, start] = max(same / len(n.own), found.get((k, start), 0.0))
+    return [{"label": index.notices[k].label, "start": start, "coverage": coverage, "phrase": index.notices[k].base}
+            for (k, start), coverage in sorted(found.items())]
 
 
 def scan_licenses(docs: DataFrame, keep: list[str], text: str = "text", phrases: Mapping[str, str] = PHRASES,
                   notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """The columns ``keep`` of every document, ``n_words`` and ``notices``: an
     array of structs with ``label``, ``start`` (in words from 0; below 0 where a notice's
-    beginning is cut off), ``coverage`` (share of the notice's words in place) and ``phrase`` (one of ``phrases``, of
+    beginning is cut off), ``coverage`` (share of the notice's words in their order) and ``phrase`` (one of ``phrases``, of
     which every place is listed).
 
     Null and empty texts have no words and no notices.  Kept columns named like a
     result give way to it.
     """
-    vocabulary = {w for t in [*phrases, *(n.text for n in notices)] for w in _split(t)}
+    vocabulary = {w for t in [*phrases, *(n.phrase for n in notices)] for w in _split(t)}
     index = docs.sparkSession.sparkContext.broadcast(Index(phrases, notices, word_rarity(docs, text, vocabulary)))
     kind = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("coverage", pa.float64()),
                                ("phrase", pa.bool_())]))

@@ -213,6 +213,25 @@ def test_licenses(spark):
     assert [r["n_words"] for r in found][:1] == [4]
 
 
+def test_license_short_forms_and_variants(spark):
+    notice = {n.label: n.text for n in reversed(license_scan.NOTICES[:10])}
+    rows = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by-nc"},
+        "CC-BY-4.0": {"cc-by"},
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": {"cc-by-sa"},
+        "cc: by mail": set(),
+        "so " + notice["isc"].replace("and/or distribute", "and distribute"): {"isc"},
+        notice["lgpl"].replace("as published", "version 2.1 as published"): {"lgpl", "gpl"},
+        notice["agpl"].replace("as published", "version 3, as published"): {"agpl", "gpl"},
+        notice["bsd"].replace("with or without modification, ", ""): {"bsd"},
+    }
+    found = license_scan.scan_licenses(table(spark, list(rows)), ["doc_id"]).orderBy("doc_id").collect()
+    assert [{n["label"] for n in r["notices"]} for r in found] == list(rows.values())
+    assert [(n["start"], n["coverage"]) for n in found[4]["notices"]] == [(1, 0.95)]
+    long = [max(r["notices"], key=lambda n: (not n["phrase"], -n["start"])) for r in found[5:7]]
+    assert [(n["start"], n["coverage"]) for n in long] == [(0, 1.0)] * 2
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "DATA_BLOCK", 40)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
