@@ -77,7 +77,7 @@ def _route(pivots: np.ndarray, cells: dict[int, tuple[float, float, list[float]]
             slack = 1e-9 * (1 + np.abs(middle).max(axis=1, initial=0)[:, None] + size * (radius.max() + longest.max()))
             most = np.minimum(middle + size * radius, size * longest) + slack
             sure = middle[:, near_cell] - size * near_far - slack
-            # One of the vectors that are sure may be the query itself.
+            # The vectors that are sure have different ids; one may be the query's own.
             floor = np.sort(sure, axis=1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(q), -np.inf)
             row, cell = np.nonzero(~(most < floor[:, None]))
             yield pa.RecordBatch.from_arrays(
@@ -148,11 +148,13 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id: str = "vec
     dealt = (whole.select("id", "v").mapInArrow(_deal(pivots), "id long, cell int, far double, long double, vector binary")
              .checkpoint())
     sizes = dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("far"), F.max("long").alias("long"))
-    closest = (dealt.select("cell", "far", F.row_number().over(Window.partitionBy("cell").orderBy("far")).alias("nth"))
+    # All rows with a query's own id are left out of its results, so each id counts once, in one cell.
+    ids = dealt.groupBy("id").agg(F.min(F.struct("far", "cell")).alias("row")).select("row.cell", "row.far")
+    closest = (ids.select("cell", "far", F.row_number().over(Window.partitionBy("cell").orderBy("far")).alias("nth"))
                .where(F.col("nth") <= k + 1).groupBy("cell").agg(F.collect_list("far").alias("near")))
     # One row for each pivot.
-    cells = {r["cell"]: r for r in sizes.join(closest, "cell").collect()}
-    bounds = {c: (r["far"], r["long"], r["near"]) for c, r in cells.items()}
+    cells = {r["cell"]: r for r in sizes.join(closest, "cell", "left").collect()}
+    bounds = {c: (r["far"], r["long"], r["near"] or []) for c, r in cells.items()}
     blocks = F.create_map(*[F.lit(x) for c, r in cells.items() for x in (c, -(-r["n"] // DATA_BLOCK))])
 
     queries = (whole.where("asked").select(F.col("id").alias("_q")).distinct()

@@ -254,6 +254,15 @@ def test_top_inner_products(spark, monkeypatch):
     assert vector_search.top_inner_products(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("own", [[[10.0, 0.0]] * 2, [[10.0, 0.0]] * 11, [[10.0, float(i)] for i in range(11)]])
+def test_repeated_queries_leave_their_results(spark, own):
+    """Copies of a query, also with other vectors, take no other row's place."""
+    rows = [(0, v) for v in own] + [(i, [5.0, 0.0]) for i in range(1, 10)] + [(i, [4.0, 0.0]) for i in range(10, 60)]
+    found = vector_search.top_inner_products(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=10, scale=1.0)
+    assert [(r["id"], r["score"]) for r in found.orderBy("rank").collect()] == [(i, 50) for i in range(1, 10)] + [(10, 40)]
+
+
 def test_url_rules_and_templates(spark):
     urls = ["HTTP://A.Example.NET/en/1", "x://example.net/en/", "http://net/", "http://net", "http://notnet.com/a", None, "none",
             "a://b://c/d", "http://x.org/fr/?q", "http://example.com/de/1#f"]
