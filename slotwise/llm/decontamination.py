@@ -8,7 +8,8 @@ Every benchmark item is cut into windows of consecutive words.  A window is look
 up from its rarest term: the postings, moved back by the term's place in the
 window, are the places where the window could start, and the lists of its other
 terms, moved likewise, are intersected with them in order of rarity.  What is left
-are exact occurrences.
+are exact occurrences.  Proximity matches may lack some of a window's words, so they are
+looked up from one more of its rarest terms than may be missing.
 
 Segments are searched apart, so tasks share no lists, however common a word is.  The
 benchmark goes to the tasks in blocks of a fixed size, one after another, so a
@@ -36,7 +37,7 @@ BLOCK_WORDS = 1_000_000  # benchmark words sent to the tasks at once
 SEGMENT_WORDS = 500_000  # document words after which a segment ends
 ROW_GROUP = 16 << 20     # bytes of the stored index that a reader holds at once
 STARTS_AT_ONCE = 2_000_000
-NEAR_WORDS = 8           # words of a window that make a proximity match ...
+NEAR_WORDS = 8           # of WINDOW words, so many make a proximity match ...
 NEAR_SLACK = 2           # ... if each stands within so many words of its place
 
 _FOUND = StructType([StructField("hit_spans", ArrayType(LongType())), StructField("items", ArrayType(StringType())),
@@ -78,6 +79,7 @@ class Postings:
     first: np.ndarray
     count: np.ndarray
     term: np.ndarray      # by place: the term there, 0 for any other word or a text's end
+    ends: np.ndarray      # by text: the place after its end
 
 
 def _segment(texts: list[list[bytes]]) -> tuple[bytes, bytes, bytes]:
@@ -92,8 +94,8 @@ def _segment(texts: list[list[bytes]]) -> tuple[bytes, bytes, bytes]:
     return (b" ".join(numbers), np.bincount(found).astype("<u4").tobytes(), places[order].astype("<u4").tobytes())
 
 
-def postings(segment: tuple[bytes, bytes, bytes], length: int, index: Windows) -> Postings:
-    """What a stored segment of ``length`` places holds of the block's terms."""
+def postings(segment: tuple[bytes, bytes, bytes], ends: np.ndarray, index: Windows) -> Postings:
+    """What a stored segment, whose texts end before the places ``ends``, holds of the block's terms."""
     terms, counts, places = segment
     number = np.fromiter((index.terms.get(w, 0) for w in terms.split()), np.int64)
     counts, places = np.frombuffer(counts, "<u4").astype(np.int64), np.frombuffer(places, "<u4").astype(np.int64)
@@ -101,15 +103,15 @@ def postings(segment: tuple[bytes, bytes, bytes], length: int, index: Windows) -
     known = number > 0
     first[number[known]] = (np.cumsum(counts) - counts)[known]
     count[number[known]] = counts[known]
-    term = np.zeros(length, np.int64)
+    term = np.zeros(int(ends[-1]), np.int64)
     term[places] = np.repeat(number, counts)
-    return Postings(places, first, count, term)
+    return Postings(places, first, count, term, ends)
 
 
-def _starts(lists: Postings, index: Windows, chosen: np.ndarray, anchor: np.ndarray
+def _places(lists: Postings, index: Windows, chosen: np.ndarray, anchor: np.ndarray
             ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows and their possible starts, from the postings of the term at
-    place ``anchor`` of each chosen window."""
+    """Positions in ``chosen`` and the postings of the term at place ``anchor`` of
+    each chosen window."""
     wanted = index.grid[chosen, anchor]
     first, count = lists.first[wanted], lists.count[wanted]
     part = np.cumsum(count) // STARTS_AT_ONCE
@@ -118,13 +120,43 @@ def _starts(lists: Postings, index: Windows, chosen: np.ndarray, anchor: np.ndar
         if len(own):
             k = np.repeat(own, count[own])
             nth = np.arange(len(k)) - np.repeat(np.cumsum(count[own]) - count[own], count[own])
-            start = lists.places[first[k] + nth] - anchor[k]
-            fits = (start >= 0) & (start + index.size[chosen[k]] <= len(lists.term))
-            yield chosen[k[fits]], start[fits]
+            yield k, lists.places[first[k] + nth]
+
+
+def _around(terms: np.ndarray) -> np.ndarray:
+    """For each place, a set of bits for the terms up to twice the slack away.  Terms may
+    share a bit, so a bit says that a term may be there."""
+    bits = np.where(terms > 0, np.uint64(1) << (terms & 63).astype(np.uint64), np.uint64(0))
+    out = bits.copy()
+    for off in range(1, 2 * NEAR_SLACK + 1):
+        out[off:] |= bits[:-off]
+        out[:-off] |= bits[off:]
+    return out
+
+
+def _close(lists: Postings, index: Windows, w: np.ndarray, start: np.ndarray, at: np.ndarray, spare: np.ndarray
+           ) -> np.ndarray:
+    """Whether all words of a window but ``spare`` stand close to their places, for a start
+    within the slack of ``start``.  Only words of the document that holds place ``at`` count."""
+    doc = np.searchsorted(lists.ends, at, side="right")
+    end = lists.ends[doc]
+    begin = np.where(doc > 0, lists.ends[doc - 1], 0)
+    offs = range(-2 * NEAR_SLACK, 2 * NEAR_SLACK + 1)
+    met = np.zeros((2 * NEAR_SLACK + 1, len(w)), np.int64)
+    for place in range(index.grid.shape[1]):
+        inside, here = place < index.size[w], []
+        for off in offs:
+            p = start + place + off
+            own = inside & (p >= begin) & (p < end)
+            here.append(own & (lists.term[np.where(own, p, 0)] == index.grid[w, place]))
+        for k in range(len(met)):
+            met[k] += np.logical_or.reduce(here[k:k + 2 * NEAR_SLACK + 1])
+    return (met >= index.size[w] - spare).any(axis=0)
 
 
 def occurrences(lists: Postings, index: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Exact matches (window, start), then proximity matches likewise."""
+    """Exact matches (window, start), then proximity matches (window, place of one of
+    their words)."""
     none, terms = np.empty(0, np.int64), lists.term
     if not len(index.grid) or not len(terms):
         return none, none, none, none
@@ -132,29 +164,38 @@ def occurrences(lists: Postings, index: Windows) -> tuple[np.ndarray, np.ndarray
     count[-1] = len(terms) + 1                      # filling: not a term, and last in order
     there = count[index.grid]
     exact, near = [], []
-    chosen = np.flatnonzero((there > 0).all(axis=1))
-    order = np.argsort(there[chosen], axis=1, kind="stable")
-    rank = np.zeros(len(index.grid), np.int64)
-    rank[chosen] = np.arange(len(chosen))
-    for w, start in _starts(lists, index, chosen, order[:, 0] if len(chosen) else none):
+    absent = (there == 0).sum(axis=1)
+    spare = index.size * (WINDOW - NEAR_WORDS) // WINDOW
+    chosen = np.flatnonzero(absent <= spare)
+    order = np.argsort(there[chosen], axis=1, kind="stable").astype(np.int16)
+    whole = np.flatnonzero(absent[chosen] == 0)
+    for k, at in _places(lists, index, chosen[whole], order[whole, 0]):
+        k = whole[k]
+        w, start = chosen[k], at - order[k, 0]
+        fits = (start >= 0) & (start + index.size[w] <= len(terms))
+        k, w, start = k[fits], w[fits], start[fits]
         for step in range(1, index.grid.shape[1]):
-            place = order[rank[w], step]
+            place = order[k, step]
             inside = place < index.size[w]
             same = ~inside | (terms[np.where(inside, start + place, 0)] == index.grid[w, place])
-            w, start = w[same], start[same]
+            k, w, start = k[same], w[same], start[same]
         exact.append((w, start))
-    width = index.grid.shape[1]
-    chosen = np.flatnonzero((index.size == width) & ((there > 0).sum(axis=1) >= min(NEAR_WORDS, width)))
-    rarest = np.where(there[chosen] > 0, there[chosen], len(terms) + 1).argmin(axis=1) if len(chosen) else none
-    for w, start in _starts(lists, index, chosen, rarest):
-        met = np.zeros(len(w), np.int64)
-        for place in range(width):
-            here = np.zeros(len(w), bool)
-            for off in range(-NEAR_SLACK, NEAR_SLACK + 1):
-                at = np.clip(start + place + off, 0, len(terms) - 1)
-                here |= terms[at] == index.grid[w, place]
-            met += here
-        near.append((w[met >= NEAR_WORDS], start[met >= NEAR_WORDS]))
+    # Of one word more than may be missing, one is there.
+    around = _around(terms)
+    for nth in range(int(spare.max()) + 1):
+        asked = np.flatnonzero((spare[chosen] >= nth) & (absent[chosen] <= nth))
+        for k, at in _places(lists, index, chosen[asked], order[asked, nth]):
+            k = asked[k]
+            w, start = chosen[k], at - order[k, nth]
+            left = spare[w]
+            for step in range(index.grid.shape[1]):
+                place = order[k, step]
+                bit = around[np.clip(start + place, 0, len(terms) - 1)] >> (index.grid[w, place] & 63).astype(np.uint64)
+                left = left - ((place < index.size[w]) & (bit & np.uint64(1) == 0))
+                fits = left >= 0
+                k, w, start, at, left = k[fits], w[fits], start[fits], at[fits], left[fits]
+            fits = _close(lists, index, w, start, at, spare[w])
+            near.append((w[fits], at[fits]))
     joined = [np.concatenate([m[k] for m in found]) if found else none for found in (exact, near) for k in (0, 1)]
     return tuple(joined)
 
@@ -169,8 +210,8 @@ def _search(segment: tuple[bytes, bytes, bytes], words_of: np.ndarray, before: l
     earlier blocks found.  ``words_of``: the documents' numbers of words."""
     sizes = words_of + 1
     ends = np.cumsum(sizes)
-    w, start, near, near_start = occurrences(postings(segment, int(ends[-1]), index), index)
-    doc, near_doc = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, near_start, side="right")
+    w, start, near, near_at = occurrences(postings(segment, ends, index), index)
+    doc, near_doc = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, near_at, side="right")
     order, near_order = np.argsort(doc, kind="stable"), np.argsort(near_doc, kind="stable")
     w, start, doc, near, near_doc = w[order], start[order], doc[order], near[near_order], near_doc[near_order]
     docs = np.arange(len(sizes) + 1)

@@ -144,9 +144,11 @@ def test_stored_index_answers_later_benchmarks(spark, tmp_path):
         assert [r["items"] for r in found.orderBy("doc_id").collect()] == wanted
 
 
-def test_proximity_matches_and_dropping(spark):
+@pytest.mark.parametrize("together", [False, True])
+def test_proximity_matches_and_dropping(spark, together):
     passage = "one two three four five six seven eight nine ten"
     docs = table(spark, ["so " + passage + " so", passage.replace("three", "other"), "nothing here", None])
+    docs = docs.coalesce(1) if together else docs
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     found = decontamination.find_benchmark_text(docs, benchmark, ["doc_id"]).orderBy("doc_id").collect()
     assert [r["items"] for r in found] == [["1"], [], [], []]
@@ -156,6 +158,39 @@ def test_proximity_matches_and_dropping(spark):
     assert decontamination.drop_benchmark_text(docs, benchmark.limit(0)).count() == 4
 
 
+def model_near(text, item, width=10, slack=2):
+    """Whether at least eight of ten words of a window stand close to their places."""
+    w, t = WORD.findall(lower(text)), WORD.findall(lower(item))
+    for k in range(max(1, len(t) - width + 1) if t else 0):
+        own = t[k:k + width]
+        for start in range(-len(own) - slack, len(w) + slack):
+            met = sum(x in w[max(0, start + i - slack):max(0, start + i + slack + 1)] for i, x in enumerate(own))
+            if met >= len(own) - len(own) * 2 // 10:
+                return True
+    return False
+
+
+def test_proximity_matches_do_not_depend_on_neighbours(spark):
+    """Near copies beside untouched ones, in one segment and apart."""
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(30)]
+    items = [[rng.choice(vocabulary) for _ in range(n)] for n in (10, 12, 25, 9, 5, 1)]
+    rows = [" ".join(t) for t in items] + [" ".join(items[0][:5]), " ".join(items[0][5:]), None, ""]
+    for t in items[:4] * 12:
+        t = list(t)
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(len(t))
+            t[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["new", "w3"]])
+        rows.append(" ".join(t[rng.randint(0, 2):]))
+    texts = [" ".join(t) for t in items]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    wanted = [[str(i) for i, t in enumerate(texts) if model_near(r, t)] for r in rows]
+    for parts in (1, 7):
+        docs = table(spark, rows).repartition(parts) if parts > 1 else table(spark, rows).coalesce(1)
+        found = decontamination.find_benchmark_text(docs, benchmark, ["doc_id"]).orderBy("doc_id").collect()
+        assert [r["near_items"] for r in found] == wanted
+
+
 # --------------------------------------------------------------- personal data
 
 PATTERNS = [
