@@ -315,6 +315,15 @@ def test_url_rules_and_templates(spark):
     assert Counter(r["verdict"] for r in got[50:]) == {"allow": 40}
 
 
+def test_path_rules_do_not_label_other_paths(spark):
+    """Pages under a blocked path, among many different first segments."""
+    urls = [f"http://www.example.com/{a}{b}/123" for a in "abcdef" for b in "uvwxyz"]
+    urls += [f"http://www.example.com/de/{i}" for i in range(8)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, ["page_id"]).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == ["allow"] * 36 + ["block"] * 8
+
+
 def test_shards_grow_in_place(spark):
     docs = table(spark, ["x"] * 3000).unionByName(table(spark, ["again", None]))
     got = sharding.assign_shards(docs, "doc_id", ["doc_id"], [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()
