@@ -324,6 +324,14 @@ def test_path_rules_do_not_label_other_paths(spark):
     assert [r["verdict"] for r in got] == ["allow"] * 36 + ["block"] * 8
 
 
+def test_deep_branches_have_their_own_verdicts(spark):
+    urls = [f"http://shop.com/a/b/c/d/e/f/g/h/{branch}/{i}" for branch in ("item", "help") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    bad = F.when(F.col("page_id") % 2 == 0, F.col("url").contains("/item/"))
+    got = url_filter.judge_urls(pages, ["page_id"], blocked=bad).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == ["block"] * 40 + ["allow"] * 40
+
+
 def test_shards_grow_in_place(spark):
     docs = table(spark, ["x"] * 3000).unionByName(table(spark, ["again", None]))
     got = sharding.assign_shards(docs, "doc_id", ["doc_id"], [1.0, 1.0, 2.0], [1.0, 1.0, 2.0, 1.0]).collect()
