@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.components import component_roots
 from slotwise.llm.texts import column, map_texts
-from slotwise.session import checkpoint_dir
+from slotwise.session import checkpoint_dir, scratch_path
 
 HASH_SEED = 42
 FAN = 16                 # fingerprints or nodes below an index node
@@ -232,9 +232,17 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3,
                          max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one
-    with the smallest id.  Rows with one id are one document and stay or go
-    together; rows without an id stay.  All columns are kept as they are."""
-    groups = near_duplicates(docs, id, text, shingle, max_bits)
-    later = groups.where("id > component").select(F.col("id").alias("_later_id")).distinct()
-    return docs.join(later, column(id) == F.col("_later_id"), "left_anti")
+    """``docs`` with one row of each group of near duplicates, the one with the
+    smallest id.  Repeated ids, and rows without an id, are told apart by a number that each
+    row gets; a row without an id stays only if its group has no other.  All columns are kept as they are.
+
+    The numbered rows go to the shared checkpoint folder, so that a row keeps its number."""
+    plain = [f"_doc{i}" for i in range(len(docs.columns))]
+    own_id, own_text = (plain[docs.columns.index(c)] for c in (id, text))
+    path = scratch_path(docs.sparkSession, "rows")
+    docs.toDF(*plain).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    key = F.struct(F.col(own_id).isNull().alias("unnamed"), F.col(own_id).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(key.alias("key"), own_text), "key", own_text, shingle, max_bits)
+    later = groups.where("id != component").select(F.col("id.row").alias("_later"))
+    return rows.join(later, F.col("_row") == F.col("_later"), "left_anti").select(*plain).toDF(*docs.columns)

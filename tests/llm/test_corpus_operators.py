@@ -100,6 +100,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (1, "some words stand here"), (1, "some words stand here"),
+            (2, "first text of all"), (0, "first text of all"), (2, "quite another text here")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[i] for i in (0, 2, 5, 6)}, key=str)
+
+
 # -------------------------------------------------------------- benchmark text
 
 def model_overlap(rows, items, width):
