@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import (decontamination, license_scan, packing, personal_data, quality, sharding, simhash,
-                          url_filter, vector_search)
+from slotwise.llm import (decontamination, divergence, license_scan, packing, periodic_runs, personal_data,
+                          piece_encoding, quality, sharding, simhash, url_filter, vector_search)
 
 SHARDS = 24
 
@@ -124,3 +124,36 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(docs, quality_weights(docs, _table(spark, folder, "labels")), ["doc_id"])
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words each document holds, the longest of them (the first
+    of equals), and checksums of all runs and of the text without what they repeat."""
+    found = periodic_runs.periodic_runs(docs, ["doc_id"])
+    # Longest first; then the smallest start and period.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    longest = F.array_max(ranked)
+    length, start, period = longest["length"], -longest["col2"], -longest["col3"]
+    exponent = (1000 * length - (1000 * length) % period) / period
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), exponent.cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """How many SentencePiece tokens each document has, and checksums of their ids and
+    of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    ids = piece_encoding.encode_pieces(_table(spark, folder, "documents"), model, ["doc_id"])
+    listed = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
+    texts = piece_encoding.decode_pieces(listed, model, ["doc_id", "n_tokens", "ids_sha256"])
+    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's choice of words is from the other sources of its language, and
+    which terms it uses most above the language's average."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
