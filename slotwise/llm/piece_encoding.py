@@ -13,7 +13,7 @@ So the text is cut from left to right:
    the text, even if it has no spaces.
 
 Models have no pieces that span, say, the place before a space.  There a text is parted into
-stretches, and a task remembers the tokens of frequent ones.
+stretches, and a worker remembers the tokens of those it met, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from sentencepiece import SentencePieceProcessor
 from slotwise.llm.texts import column
 
 SPACE = "▁"         # how a model writes a space
-KNOWN = 600_000          # stretches whose tokens a task remembers
+KNOWN = 600_000          # stretches whose tokens a worker remembers
 PAIRS = 200_000          # pairs of pieces of which it knows whether they are compatible
 # Ways to part a text, the finest first: before spaces and between letters and other characters,
 # before spaces, nowhere.  A model takes the first that parts none of its pieces.
@@ -67,6 +67,7 @@ class PieceEncoder:
         self.stretches = next(s for s in STRETCHES if all(map(s.fullmatch, self.ids)))
         self.history = lru_cache(None)(self._history)      # of pieces and single characters only
         self.compatible = lru_cache(PAIRS)(self._compatible)
+        self.tokens = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
@@ -129,23 +130,28 @@ class PieceEncoder:
 
     def _ids(self, stretch: str) -> bytes:
         """The ids of a stretch's tokens, which are remembered unless it is long."""
-        ids = []
-        for piece in self.cut(stretch):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        found = array("i", ids).tobytes()
+        found = b"".join([self.tokens.get(piece) or self._spelled(piece) for piece in self.cut(stretch)])
         if len(self.known) >= KNOWN:
             self.known.clear()
         if len(stretch) <= 64:
             self.known[stretch] = found
         return found
 
+    def _spelled(self, character: str) -> bytes:
+        return array("i", [self.bytes[b] for b in character.encode()]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text's tokens, as 32-bit numbers in the machine's order."""
         known, stretches = self.known, self.stretches.findall(self.model.normalize(text))
         return b"".join([known.get(s) or self._ids(s) for s in stretches])
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of a model.  A worker keeps one, with the stretches it knows, for its next task."""
+    return PieceEncoder(path)
+
+
 def encode_pieces(docs: DataFrame, model: str, keep: list[str], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and ``ids``, the token ids of its text under the SentencePiece
     model in the file ``model``, which every executor can read: no begin or end ids, nothing sampled.
@@ -157,7 +163,7 @@ def encode_pieces(docs: DataFrame, model: str, keep: list[str], text: str = "tex
     schema = StructType([*read.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for batch in batches:
             for part in (batch.slice(k, ROWS) for k in range(0, len(batch), ROWS)):
                 *kept, texts = part.columns
