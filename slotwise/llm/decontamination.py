@@ -34,9 +34,9 @@ from slotwise.session import scratch_path
 
 WINDOW = 10              # consecutive words that count as benchmark text
 BLOCK_WORDS = 1_000_000  # benchmark words sent to the tasks at once
-SEGMENT_WORDS = 500_000  # document words after which a segment ends
+SEGMENT_WORDS = 200_000  # document words after which a segment ends
 ROW_GROUP = 16 << 20     # bytes of the stored index that a reader holds at once
-STARTS_AT_ONCE = 2_000_000
+STARTS_AT_ONCE = 200_000
 NEAR_WORDS = 8           # of WINDOW words, so many make a proximity match ...
 NEAR_SLACK = 2           # ... if each stands within so many words of its place
 
@@ -90,6 +90,7 @@ def _segment(texts: list[list[bytes]]) -> tuple[bytes, bytes, bytes]:
     sizes = np.array([len(t) for t in texts])
     found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
     places = np.arange(len(found)) + np.repeat(np.arange(len(texts)), sizes)
+    numbers.default_factory = None      # it refers back to the words and would keep them in memory
     order = np.argsort(found.astype(np.min_scalar_type(len(numbers))), kind="stable")
     return (b" ".join(numbers), np.bincount(found).astype("<u4").tobytes(), places[order].astype("<u4").tobytes())
 
