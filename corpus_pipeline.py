@@ -5,7 +5,10 @@ then documents that hold benchmark passages.  Personal data is cut out of what i
 and the texts are packed into sequences of tokens.
 
 Each stage takes ``(spark, docs, folder)`` and works on all documents that the stage before
-has kept; ``folder`` holds the tables ``documents``, ``labels`` and ``benchmark``."""
+has kept; ``folder`` holds the tables ``documents``, ``labels`` and ``benchmark``.  All but the last keep the
+columns of ``documents``, whatever their names.  A null or empty text is scored, compared and packed as a text
+without words; texts are read whole; repeated rows are near duplicates, of which one stays; an empty table
+gives no sequences."""
 
 from __future__ import annotations
 
@@ -16,10 +19,19 @@ from slotwise.llm import decontamination, jobs, packing, personal_data, quality,
 from slotwise.session import scratch_path
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not have, whatever the case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     weights = jobs.quality_weights(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, weights, docs.columns, into="_quality").where("_quality >= 0.5").drop("_quality")
+    score = _unused(docs, "quality")
+    return quality.score(docs, weights, docs.columns, into=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +47,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of each piece of personal data."""
     model = personal_data.learn_spans(docs)
-    found = docs.withColumn("_spans", personal_data.personal_spans(F.col("text"), model))
-    clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col("_spans"))).drop("_spans")
+    spans = _unused(docs, "spans")
+    found = docs.withColumn(spans, personal_data.personal_spans(F.col("text"), model))
+    clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col(spans))).drop(spans)
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
