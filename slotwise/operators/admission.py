@@ -7,18 +7,19 @@ all earlier requests would be wrong (if A blocks B and B would block C, C is
 still accepted).
 
 The sequential rule is the lexicographically first maximal independent set
-of the clash graph in request order, and it is computed in rounds of
-DataFrame joins rather than by gathering requests into one task:
+of the clash graph in request order.  It is computed in steps:
 
 1. requests failing validation, or clashing with a stored booking, are out;
 2. of requests for the identical slot only the earliest stays a candidate;
-3. a date with very many candidates is decided in turns, the first some hundred
-   requests of every date, then ever more: what clashes with a request accepted in
+3. a room's day, or a day of all resources, with up to some thousand candidates is one
+   row, over which they are folded in order: each is taken unless it clashes with one taken
+   before, so long chains of clashes cost nothing extra.  The steps below are for days with more;
+4. such a day is decided in turns, first some hundred requests, then ever more: what clashes with a request accepted in
    an earlier turn is out, by a semi-join that builds no pairs.  By then a busy
    room or resource is taken for most of the day, so few of its requests are left;
-4. the candidates of a turn are joined with each other on the clash rules
+5. the candidates of a turn are joined with each other on the clash rules
    (interval join), giving edges from the earlier to the later request;
-5. each round accepts every undecided request with no undecided earlier
+6. each round accepts every undecided request with no undecided earlier
    neighbour, and rejects every later neighbour of those; both leave the
    graph, and the graph's lineage is cut with a checkpoint.
 
@@ -40,16 +41,17 @@ from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
 from slotwise.operators.conflicts import clashing_request_ids
-from slotwise.operators.intervals import build_keys, interval_join, overlapping, probe_keys, token_set_join
+from slotwise.operators.intervals import build_keys, interval_join, overlapping, overlaps, probe_keys, token_set_join
 from slotwise.operators.messages import append_outbox, outbox
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
 from slotwise.policy import Policy, VENUE_ZONE
 from slotwise.session import checkpoint_dir
-from slotwise.sources.appends import fixed_batch, stored_rows
+from slotwise.sources.appends import fixed_batch, highest_id, on_days, stored_rows
 from slotwise.sources.layout import append_partitioned
 
 CONFLICT = "conflict"
+FOLDED = 2_000           # candidates of a room's day, or a day of resources, that one row may hold
 FIRST_TURN = 500         # requests of a date that are decided first
 GROWTH = 4               # a later turn decides so many times as many as all before it
 
@@ -110,11 +112,40 @@ def _without_clashes(cands: DataFrame, accepted: DataFrame, policy: Policy) -> D
     return cands.join(met.select("id").distinct(), "id", "left_anti")
 
 
-def first_come_first_served(cands: DataFrame, policy: Policy, first_turn: int = FIRST_TURN) -> DataFrame:
+def _fold(cands: DataFrame, group: list[str]) -> DataFrame:
+    """Ids of candidates accepted in ``_ord`` order, one row for each group.  Groups don't
+    clash with each other."""
+    def clash(a: Column, b: Column) -> Column:
+        met = overlaps(a["start_sec"], a["end_sec"], b["start_sec"], b["end_sec"])
+        if "_key" in group:
+            return met
+        return met & ((F.size(a["_key"]) == 0) | (F.size(b["_key"]) == 0) | F.arrays_overlap(a["_key"], b["_key"]))
+
+    def decided(taken: Column, asked: Column) -> Column:
+        return F.when(F.exists(taken, lambda t: clash(t, asked)), taken).otherwise(F.concat(taken, F.array(asked)))
+
+    asked = F.array_sort(F.collect_list(F.struct("_ord", "id", "start_sec", "end_sec", "_key")))
+    days = cands.groupBy(*group).agg(asked.alias("asked"))
+    taken = F.aggregate("asked", F.filter("asked", lambda _: F.lit(False)), decided)
+    return days.select(F.explode(F.transform(taken, lambda t: t["id"])).alias("id"))
+
+
+def first_come_first_served(cands: DataFrame, policy: Policy, first_turn: int = FIRST_TURN,
+                            folded: int = FOLDED) -> DataFrame:
     """Ids of candidates accepted in ``_ord`` order.  ``cands`` holds id,
     _ord, booking_date (never null), start_sec, end_sec and _key (lower-cased room, or
-    token set)."""
+    token set).  Groups of up to ``folded`` candidates are folded, the rest is decided in turns."""
     checkpoint_dir(cands.sparkSession)
+    group = ["booking_date", "_key"] if policy.scope == "rooms" else ["booking_date"]
+    crowded = cands.groupBy(*group).count().where(F.col("count") > folded).drop("count").checkpoint()
+    if crowded.isEmpty():
+        return _fold(cands, group)
+    few = _fold(cands.join(crowded, group, "left_anti"), group)
+    return few.unionByName(_in_turns(cands.join(crowded, group, "left_semi"), policy, first_turn))
+
+
+def _in_turns(cands: DataFrame, policy: Policy, first_turn: int) -> DataFrame:
+    """Ids of accepted candidates of dates with more than one row can hold."""
     most = cands.groupBy("booking_date").count().agg(F.max("count")).first()[0] or 0
     if most <= first_turn:
         return _settle(cands, policy)
@@ -183,11 +214,11 @@ def max_id(df: DataFrame) -> int:
 
 
 def admit(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
-          order=arrival_order) -> DataFrame:
-    """Full decisions with booking ids; see ``decisions_view`` for the
-    published columns and ``accepted_bookings`` for rows to store."""
+          order=arrival_order, top: int | None = None) -> DataFrame:
+    """Full decisions with booking ids above ``top`` (without it, above all of ``bookings``);
+    see ``decisions_view`` for the published columns and ``accepted_bookings`` for rows to store."""
     d = decide(requests, bookings, catalog, policy, order)
-    return assign_booking_ids(d, max_id(bookings))
+    return assign_booking_ids(d, max_id(bookings) if top is None else top)
 
 
 def decisions_view(admitted: DataFrame) -> DataFrame:
@@ -238,8 +269,10 @@ def admit_batch(requests: DataFrame, catalog: DataFrame, notify: DataFrame, poli
     a batch again returns the same decisions and stores what is missing."""
     spark = requests.sparkSession
     name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
-    stored = stored_rows(spark, bookings_path, schemas.TABLES[name])
-    admitted = fixed_batch(spark, f"{bookings_path}.batches/{batch}",
-                           lambda: admit(requests, stored, catalog, policy, order))
+    schema = schemas.TABLES[name]
+    admitted = fixed_batch(
+        spark, f"{bookings_path}.batches/{batch}",
+        lambda: admit(requests, on_days(stored_rows(spark, bookings_path, schema), requests), catalog, policy, order,
+                      highest_id(spark, bookings_path, schema)), table=bookings_path, new_id="booking_id")
     store_admitted(admitted, policy, bookings_path, outbox_path, notify)
     return admitted

@@ -3,38 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.plans.common import table
-from slotwise.policy import RESOURCES, ROOMS, Policy
+from slotwise.plans.common import table, with_scope
+from slotwise.policy import Policy
 from slotwise.session import scratch_path
 from slotwise.streaming.admission import StreamAdmission, run
 
 
-def stream_admission(spark: SparkSession, folder: str, policy: Policy, state: str | None = None,
+def stream_admission(spark: SparkSession, folder: str, policy: Policy, bookings_path: str, state: str | None = None,
                      requests_dir: str | None = None, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> StreamAdmission:
-    """Run the stream to the end; returns the admission whose folders hold
-    decisions, accepted bookings and outbox rows."""
+    """Run the stream to the end.  Accepted bookings are added to the booking table at ``bookings_path``;
+    returns the admission, which reads decisions, bookings and outbox rows back."""
     pre = "room" if policy.scope == "rooms" else "resource"
     state = state or scratch_path(spark, f"{pre}-stream")
-    adm = StreamAdmission(policy, table(spark, folder, f"{pre}_bookings"),
-                          table(spark, folder, f"{pre}_catalog"),
+    adm = StreamAdmission(policy, bookings_path, table(spark, folder, f"{pre}_catalog"),
                           table(spark, folder, "notify_settings"), state)
     run(spark, requests_dir or folder, file_glob or f"{pre}_requests.parquet",
         schemas.TABLES[f"{pre}_requests"], adm, state + "/_checkpoint", max_files_per_trigger)
     return adm
 
 
-def stream_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The confirmations that both request streams queue, one for each accepted booking."""
-    rooms, resources = (stream_admission(spark, folder, p).outbox(spark) for p in (ROOMS, RESOURCES))
-    return rooms.unionByName(resources)
-
-
-def stream_room_admission(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_admission(spark, folder, ROOMS).decisions(spark)
-
-
-def stream_resource_admission(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_admission(spark, folder, RESOURCES).decisions(spark)
+def stream_bookings(admission: StreamAdmission, spark: SparkSession) -> DataFrame:
+    """The bookings that a drained stream has stored, in one shape for rooms and resources."""
+    rooms = admission.policy.scope == "rooms"
+    held = F.col("conference_type" if rooms else "resource_type").alias("held")
+    description = F.col("booking_description") if rooms else F.lit(None).cast("string").alias("booking_description")
+    rows = admission.stored_bookings(spark).select(
+        "request_id", "id", "booking_date", "start_time", "end_time", held, "person_name", "company_name", "affiliation",
+        "email", description.alias("description"), "created_at")
+    return with_scope(admission.policy.scope, rows)

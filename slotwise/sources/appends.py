@@ -4,6 +4,10 @@ An append has two steps.  First its rows are fixed: computed once and kept in a
 named for the batch, so that a rerun works on the same rows with the same new ids.
 Then the table gets those rows whose keys it lacks: all of them at first, the rest after a
 write that broke off, none after one that had finished.
+
+New ids come from a mark beside the table, the highest id given out so far.  A batch moves the mark
+before it counts as fixed, so ids of a run that broke off are skipped, never given twice.  One
+batch is fixed at a time, and all new rows of a table come by way of these appends.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_MARK = T.StructType([T.StructField("top", T.LongType())])
+
+
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, empty if nothing has been written there yet.
     Any other error is raised."""
@@ -28,28 +35,55 @@ def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def fixed_batch(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+def on_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``table`` that have no booking_date or one that ``rows`` have, so that only those folders
+    are read.  Bookings reach some months ahead, so the list of dates is short however many rows there are."""
+    days = [r[0] for r in rows.select("booking_date").where("booking_date IS NOT NULL").distinct().collect()]
+    return table.where(F.col("booking_date").isNull() | F.col("booking_date").isin(days))
+
+
+def highest_id(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """The highest id that the table at ``path`` has given out.  The table itself is
+    asked only if it has no mark yet."""
+    top = stored_rows(spark, f"{path}.ids", _MARK).agg(F.max("top")).first()[0]
+    if top is None:
+        top = stored_rows(spark, path, schema).agg(F.max("id")).first()[0] or 0
+        mark_ids(spark, path, top)
+    return top
+
+
+def mark_ids(spark: SparkSession, path: str, top: int | None) -> None:
+    """Note that the table at ``path`` has given out ids up to ``top``."""
+    if top is not None:
+        spark.createDataFrame([(top,)], _MARK).coalesce(1).write.mode("append").parquet(f"{path}.ids")
+
+
+def fixed_batch(spark: SparkSession, folder: str, make: Callable[[], DataFrame], table: str | None = None,
+                new_id: str = "id") -> DataFrame:
     """The rows of a batch: those of the first run that finished writing
-    them to ``folder``, or ``make()`` if none has."""
+    them to ``folder``, or ``make()`` if none has.  Their ids in the column ``new_id`` are
+    marked as given out by the table at the path ``table``."""
     marks = f"{folder}/finished"
     schema = T.StructType([T.StructField("attempt", T.StringType())])
     done = stored_rows(spark, marks, schema).agg(F.min("attempt")).first()[0]
     if done is None:
         done = uuid.uuid4().hex
         make().write.parquet(f"{folder}/{done}")
+        if table:
+            mark_ids(spark, table, spark.read.parquet(f"{folder}/{done}").agg(F.max(new_id)).first()[0])
         spark.createDataFrame([(done,)], schema).coalesce(1).write.mode("append").parquet(marks)
     return spark.read.parquet(f"{folder}/{done}")
 
 
 def append_missing(rows: DataFrame, path: str, key: list[str], by_date: bool = False) -> None:
-    """Append those of ``rows`` whose ``key`` the table at ``path`` lacks; with
-    ``by_date`` the table has a folder for each booking_date: only the folders from the first to the last
-    date of ``rows`` are read, and rows are arranged by date so that a date gets few files."""
-    have = stored_rows(rows.sparkSession, path, rows.schema)
+    """Append those of ``rows`` whose ``key`` the table at ``path`` lacks.  The last key is an id: stored rows
+    below the lowest new one are skipped by the files' statistics.  With ``by_date`` the table has a
+    folder for each booking_date: only those of ``rows`` are read, and rows are arranged by date so
+    that a date gets few files."""
+    lowest = rows.agg(F.min(key[-1])).first()[0]
+    have = stored_rows(rows.sparkSession, path, rows.schema).where(F.col(key[-1]) >= F.lit(lowest))
     if by_date:
-        first, last = rows.agg(F.min("booking_date"), F.max("booking_date")).first()
-        date = F.col("booking_date")
-        have = have.where(date.isNull() | date.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        have = on_days(have, rows)
     have = have.select(*key)
     fresh = rows.join(have, key, "left_anti").select(*rows.columns)
     if by_date:

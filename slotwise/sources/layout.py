@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.operators.ordering import with_positions
-from slotwise.sources.appends import append_missing, fixed_batch, stored_rows
+from slotwise.sources.appends import append_missing, fixed_batch, highest_id
 
 
 def create_booking_tables(spark: SparkSession, location: str, database: str = "default") -> DataFrame:
@@ -52,18 +52,15 @@ def read_conformed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
-def new_room_bookings(new: DataFrame, stored: DataFrame, created_at) -> DataFrame:
+def new_room_bookings(new: DataFrame, top: int, created_at) -> DataFrame:
     """Stored-shape rows for new room bookings with fresh ids.
 
     ``new`` holds request_id, submitted_at and the request fields.  Ids are
-    greater than every stored id and, within a date, follow (submitted_at,
-    request_id)."""
-    top = stored.agg(F.max("id").alias("m")).first()
-    base = 0 if top is None or top["m"] is None else int(top["m"])
+    greater than ``top`` and, within a date, follow (submitted_at, request_id)."""
     ranked = with_positions(new, [F.col("booking_date").asc_nulls_first(), F.col("submitted_at"),
                                   F.col("request_id")], "_pos")
     return ranked.select(
-        "request_id", (F.lit(base) + F.col("_pos") + 1).alias("id"), "booking_date", "start_time",
+        "request_id", (F.lit(top) + F.col("_pos") + 1).alias("id"), "booking_date", "start_time",
         "end_time", "conference_type", "person_name", "company_name", "affiliation", "email",
         F.coalesce(collapse_ws(F.col("booking_description")), F.lit("")).alias("booking_description"),
         created_at.alias("created_at"))
@@ -79,8 +76,8 @@ def append_room_bookings(new: DataFrame, path: str, created_at, batch: str) -> D
     """Store new room bookings in the table at ``path``; returns request_id
     and id.  A batch that is run again keeps its ids and adds only what is missing."""
     spark = new.sparkSession
-    stored = stored_rows(spark, path, schemas.ROOM_BOOKINGS)
-    rows = fixed_batch(spark, f"{path}.batches/{batch}", lambda: new_room_bookings(new, stored, created_at))
+    rows = fixed_batch(spark, f"{path}.batches/{batch}", lambda: new_room_bookings(
+        new, highest_id(spark, path, schemas.ROOM_BOOKINGS), created_at), table=path)
     append_partitioned(rows, path, schemas.ROOM_BOOKINGS)
     return rows.select("request_id", "id")
 

@@ -1,13 +1,14 @@
 """Deciding booking requests as they arrive on a stream.
 
-The request table is read as a file stream with its declared schema and
-each micro-batch is decided by ``foreachBatch`` in id order against the
-stored bookings plus every booking accepted by earlier batches.  A batch
-writes three outputs under ``state`` into folders named for its batch id,
-with overwrite: its decisions, the bookings it accepted and the outbox rows
-for them.  It reads only the outputs of earlier batches, so replaying a
-batch after a failure rewrites the same rows and changes nothing; an id
-decided in an earlier batch is ignored when delivered again.
+The request table is read as a file stream with its declared schema.  ``foreachBatch`` decides
+each micro-batch in id order against the booking table, which holds what earlier batches have
+accepted, and adds the bookings it accepts to that same table.
+
+A batch's decisions are fixed in a folder named for the batch before anything is stored.  Then
+the booking table, the decisions and the outbox get the rows that they lack.  So a batch that
+broke off is completed when the stream resumes, and replaying a finished one changes nothing.
+Bookings and decisions lie in a folder for each date, and a batch reads only the dates it
+asks for, however long the stream has run; an id decided before is ignored when it is delivered again.
 """
 
 from __future__ import annotations
@@ -23,79 +24,70 @@ from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.operators import messages as ms
 from slotwise.policy import Policy
-from slotwise.sources.appends import stored_rows
+from slotwise.sources.appends import append_missing, fixed_batch, highest_id, on_days, stored_rows
+from slotwise.sources.layout import append_partitioned
 
 DECISIONS = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("accepted", T.BooleanType()),
     T.StructField("reason", T.StringType()), T.StructField("booking_id", T.LongType()),
+    T.StructField("booking_date", T.DateType()),
 ])
 OUTBOX = T.StructType([
     T.StructField("scope", T.StringType()), T.StructField("request_id", T.LongType()),
-    T.StructField("booking_id", T.LongType()), T.StructField("to_email", T.StringType()), T.StructField("recipients", T.ArrayType(T.StringType())),
+    T.StructField("booking_id", T.LongType()), T.StructField("to_email", T.StringType()),
+    T.StructField("recipients", T.ArrayType(T.StringType())),
     T.StructField("cc", T.StringType()), T.StructField("subject", T.StringType()),
     T.StructField("body", T.StringType()),
 ])
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (none before the first)."""
-    rows = stored_rows(spark, path, _with_batch(schema))
-    return rows.where(F.col("batch_id") < batch_id).select(*[f.name for f in schema.fields])
-
-
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 class StreamAdmission:
-    """Decides one stream of requests; see the module docstring."""
+    """Decides one stream of requests; see the module docstring.  ``bookings_path`` is the booking
+    table (a folder for each booking_date), ``state`` a folder of the stream's own."""
 
-    def __init__(self, policy: Policy, stored: DataFrame, catalog: DataFrame,
-                 notify: DataFrame, state: str):
+    def __init__(self, policy: Policy, bookings_path: str, catalog: DataFrame, notify: DataFrame, state: str):
         self.policy = policy
-        self.stored = stored
+        self.bookings_path = bookings_path
         self.catalog = catalog
         self.notify = notify
         self.state = state
-        name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
-        self.booking_schema = schemas.TABLES[name]
+        self.booking_schema = schemas.TABLES["room_bookings" if policy.scope == "rooms" else "resource_bookings"]
         self.decisions_path = os.path.join(state, "decisions")
-        self.bookings_path = os.path.join(state, name)
         self.outbox_path = os.path.join(state, "outbox")
 
+    def _decide(self, batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        seen = on_days(stored_rows(spark, self.decisions_path, DECISIONS), batch).select("id")
+        stored = on_days(stored_rows(spark, self.bookings_path, self.booking_schema), batch)
+        return ad.admit(batch.join(seen, "id", "left_anti"), stored, self.catalog, self.policy, order=ad.id_order,
+                        top=highest_id(spark, self.bookings_path, self.booking_schema))
+
     def decide_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = _earlier(spark, self.decisions_path, DECISIONS, batch_id).select("id")
-        fresh = batch.join(seen, "id", "left_anti")
-        cols = [f.name for f in self.booking_schema.fields]
-        stored = self.stored.select(*cols).unionByName(
-            _earlier(spark, self.bookings_path, self.booking_schema, batch_id))
-        admitted = ad.admit(fresh, stored, self.catalog, self.policy, order=ad.id_order).checkpoint()
-        _write(ad.decisions_view(admitted), self.decisions_path, batch_id)
+        admitted = fixed_batch(spark, f"{self.state}/batches/{batch_id}", lambda: self._decide(batch),
+                               table=self.bookings_path, new_id="booking_id")
         accepted = ad.accepted_bookings(admitted, self.policy)
-        _write(accepted, self.bookings_path, batch_id)
+        append_partitioned(accepted, self.bookings_path, self.booking_schema)
         # Every accepted booking has a creation time, so all are queued.
         out = ms.outbox(accepted, self.notify, self.policy.scope, dt.datetime(1970, 1, 1), body=True)
         requests = admitted.where("accepted").select(F.col("id").alias("request_id"), "booking_id")
         out = (out.join(requests, "booking_id").withColumn("recipients", F.array_compact("recipients"))
-               .withColumn("cc", F.coalesce("cc", F.lit(""))).select(*[f.name for f in OUTBOX.fields]))
-        _write(out, self.outbox_path, batch_id)
+               .withColumn("cc", F.coalesce("cc", F.lit(""))).select(*OUTBOX.names))
+        append_missing(out, self.outbox_path, ["scope", "booking_id"])
+        # Last, as they tell later batches that a request is done with.
+        append_missing(admitted.select(*DECISIONS.names), self.decisions_path, ["id"], by_date=True)
 
     def decisions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_with_batch(DECISIONS)).parquet(self.decisions_path).select(
-            *[f.name for f in DECISIONS.fields])
+        return spark.read.schema(DECISIONS).parquet(self.decisions_path).select("id", "accepted", "reason", "booking_id")
 
     def outbox(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_with_batch(OUTBOX)).parquet(self.outbox_path).select(
-            *[f.name for f in OUTBOX.fields])
+        return spark.read.schema(OUTBOX).parquet(self.outbox_path)
 
-    def accepted_bookings(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_with_batch(self.booking_schema)).parquet(self.bookings_path).select(
-            *[f.name for f in self.booking_schema.fields])
+    def stored_bookings(self, spark: SparkSession) -> DataFrame:
+        """What the stream has added to the booking table, read from there, with each row's ``request_id``."""
+        made = self.decisions(spark).where("accepted").select(F.col("id").alias("request_id"), F.col("booking_id").alias("id"))
+        table = spark.read.schema(self.booking_schema).parquet(self.bookings_path)
+        return table.join(made, "id").select("request_id", *self.booking_schema.names)
 
 
 def run(spark: SparkSession, requests_dir: str, file_glob: str, request_schema: T.StructType,

@@ -86,8 +86,16 @@ def test_busy_resource_is_decided_in_turns(spark):
             accepted.append((start, end, own))
             rows[i] = None
     wanted = [i for i, r in enumerate(rows) if r is None]
-    got = ad.first_come_first_served(cands, RESOURCES, first_turn=100)
-    assert sorted(r["id"] for r in got.collect()) == wanted
+    for folded in (100, 3000):
+        got = ad.first_come_first_served(cands, RESOURCES, first_turn=100, folded=folded)
+        assert sorted(r["id"] for r in got.collect()) == wanted
+
+
+def test_a_long_chain_of_clashes(spark):
+    """Each request clashes only with the one before it: every second one is accepted."""
+    rows = [(i, (i,), DAY, 60 * i, 60 * i + 90, "hall") for i in range(1000)]
+    cands = spark.createDataFrame(rows, "id long, _ord struct<id: long>, booking_date date, start_sec int, end_sec int, _key string")
+    assert sorted(r["id"] for r in ad.first_come_first_served(cands, ROOMS).collect()) == list(range(0, 1000, 2))
 
 
 def _seconds(text):

@@ -3,6 +3,7 @@ final decisions, which equal batch admission in id order."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from slotwise import schemas
@@ -10,6 +11,7 @@ from slotwise.operators import admission as ad
 from slotwise.plans.common import table
 from slotwise.plans.streams import stream_admission
 from slotwise.policy import ROOMS
+from slotwise.streaming import admission as stream
 
 
 def _split_requests(spark, folder, out, parts, name="room_requests"):
@@ -34,6 +36,12 @@ def _files(out):
     return found
 
 
+def _booking_table(spark, folder, name, scratch):
+    path = os.path.join(scratch, name)
+    table(spark, folder, name).repartition("booking_date").write.partitionBy("booking_date").parquet(path)
+    return path
+
+
 def test_stream_equals_batch_in_id_order(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     arrivals = os.path.join(scratch, "arrivals")
@@ -41,15 +49,16 @@ def test_stream_equals_batch_in_id_order(spark, data_root, scratch):
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     state = os.path.join(scratch, "state")
+    path = _booking_table(spark, folder, "room_bookings", scratch)
     # Deliver the files in two goes; the second run resumes from the checkpoint.
     files = _files(arrivals)
     for i, f in enumerate(files[:2]):
         os.symlink(f, os.path.join(inbox, f"arrival{i:03d}.parquet"))
-    stream_admission(spark, folder, ROOMS, state=state, requests_dir=inbox, file_glob="*.parquet",
+    stream_admission(spark, folder, ROOMS, path, state=state, requests_dir=inbox, file_glob="*.parquet",
                      max_files_per_trigger=1)
     for i, f in enumerate(files[2:], start=2):
         os.symlink(f, os.path.join(inbox, f"arrival{i:03d}.parquet"))
-    adm = stream_admission(spark, folder, ROOMS, state=state, requests_dir=inbox, file_glob="*.parquet",
+    adm = stream_admission(spark, folder, ROOMS, path, state=state, requests_dir=inbox, file_glob="*.parquet",
                            max_files_per_trigger=1)
     streamed = {r["id"]: (r["accepted"], r["reason"]) for r in adm.decisions(spark).collect()}
     batch = ad.decisions_view(ad.admit(table(spark, folder, "room_requests"), table(spark, folder, "room_bookings"),
@@ -57,22 +66,39 @@ def test_stream_equals_batch_in_id_order(spark, data_root, scratch):
     assert streamed == {r["id"]: (r["accepted"], r["reason"]) for r in batch}
     decided = adm.decisions(spark)
     assert decided.count() == decided.select("id").distinct().count()
-    booked = adm.accepted_bookings(spark)
+    booked = adm.stored_bookings(spark)
     outbox = adm.outbox(spark)
+    before, after = table(spark, folder, "room_bookings"), spark.read.schema(schemas.ROOM_BOOKINGS).parquet(path)
+    assert after.count() == before.count() + booked.count()
+    assert before.exceptAll(after.select(*before.columns)).isEmpty()
     assert booked.count() == decided.where("accepted").count() == outbox.count()
     assert booked.select("id").distinct().count() == booked.count()
     stored_top = table(spark, folder, "room_bookings").agg(F.max("id")).first()[0]
     assert booked.agg(F.min("id")).first()[0] > stored_top
 
 
-def test_replaying_a_batch_changes_nothing(spark, data_root, scratch):
+def test_a_batch_that_broke_off_is_completed(spark, data_root, scratch, monkeypatch):
+    """Once the write of the outbox fails after the bookings were stored; then the finished
+    batch is replayed."""
     folder = f"{data_root}/sf0.001"
-    adm = stream_admission(spark, folder, ROOMS, state=os.path.join(scratch, "state"))
-    before = sorted(adm.decisions(spark).collect())
-    batch = spark.read.schema(schemas.ROOM_REQUESTS).parquet(f"{folder}/room_requests.parquet")
-    adm.decide_batch(batch, 0)
-    assert sorted(adm.decisions(spark).collect()) == before
-    assert adm.accepted_bookings(spark).count() == sum(1 for r in before if r["accepted"])
+    path, state = _booking_table(spark, folder, "room_bookings", scratch), os.path.join(scratch, "state")
+    real = stream.append_missing
+
+    def failing(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(stream, "append_missing", failing)
+    with pytest.raises(Exception):
+        stream_admission(spark, folder, ROOMS, path, state=state)
+    monkeypatch.setattr(stream, "append_missing", real)
+    stored = spark.read.schema(schemas.ROOM_BOOKINGS).parquet(path).count()
+    assert stored > table(spark, folder, "room_bookings").count()
+    adm = stream_admission(spark, folder, ROOMS, path, state=state)
+    found = [sorted(df.collect(), key=str) for df in (adm.decisions(spark), adm.stored_bookings(spark), adm.outbox(spark))]
+    assert sum(r["accepted"] for r in found[0]) == len(found[1]) == len(found[2]) > 0
+    adm.decide_batch(table(spark, folder, "room_requests"), 0)
+    assert [sorted(df.collect(), key=str) for df in (adm.decisions(spark), adm.stored_bookings(spark), adm.outbox(spark))] == found
+    assert spark.read.schema(schemas.ROOM_BOOKINGS).parquet(path).count() == stored
 
 
 def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
@@ -84,7 +110,8 @@ def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
     os.makedirs(inbox)
     for i, f in enumerate(_files(arrivals)):
         os.symlink(f, os.path.join(inbox, f"arrival{i:03d}.parquet"))
-    adm = stream_admission(spark, folder, RESOURCES, state=os.path.join(scratch, "state"), requests_dir=inbox,
+    path = _booking_table(spark, folder, "resource_bookings", scratch)
+    adm = stream_admission(spark, folder, RESOURCES, path, state=os.path.join(scratch, "state"), requests_dir=inbox,
                            file_glob="*.parquet", max_files_per_trigger=1)
     streamed = {r["id"]: (r["accepted"], r["reason"]) for r in adm.decisions(spark).collect()}
     batch = ad.decisions_view(ad.admit(table(spark, folder, "resource_requests"),
@@ -92,6 +119,6 @@ def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
                                        table(spark, folder, "resource_catalog"), RESOURCES,
                                        order=ad.id_order)).collect()
     assert streamed == {r["id"]: (r["accepted"], r["reason"]) for r in batch}
-    booked = adm.accepted_bookings(spark)
+    booked = adm.stored_bookings(spark)
     assert booked.where(F.col("payment_status").isNotNull()).count() == 0
     assert booked.count() == sum(1 for v in streamed.values() if v[0])
