@@ -16,7 +16,7 @@ from slotwise.functions.text import text_or_empty
 from slotwise.functions.times import strict_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.operators.intervals import build_keys, interval_join, overlapping, probe_keys, token_set_join
+from slotwise.operators.intervals import build_keys, interval_join, lowest_overlapping, overlapping, probe_keys, token_set_join
 
 END_BEFORE_START = "End time must be after start time."
 
@@ -75,6 +75,26 @@ def room_message(room: Column, person: Column, company: Column, start: Column, e
                     text_or_empty(start), F.lit(" to "), text_or_empty(end), F.lit("."))
 
 
+def _keyed_sides(requests: DataFrame, bookings: DataFrame, scope: str) -> tuple[DataFrame, DataFrame]:
+    """Requests (request_id, r_date, r_key, r_s, r_e) and stored bookings (booking_id, b_date, b_key, b_s, b_e),
+    a row for each key by which they can meet: the room, or the resources."""
+    if scope == "rooms":
+        room = F.lower("conference_type")
+        r = (_timed_requests(requests).where(F.col("conference_type").isNotNull())
+             .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"), room.alias("r_key"),
+                     F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
+        b = (stored_intervals(bookings).where(F.col("conference_type").isNotNull())
+             .select(F.col("id").alias("booking_id"), F.col("booking_date").alias("b_date"), room.alias("b_key"),
+                     F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e")))
+        return r, b
+    r, b = _resource_sides(requests, bookings)
+    return (r.select("request_id", "r_date", F.explode(probe_keys("r_tokens")).alias("r_key"), "r_s", "r_e"),
+            b.select("booking_id", "b_date", F.explode(build_keys("b_tokens")).alias("b_key"), "b_s", "b_e"))
+
+
+_MEET = [("r_date", "b_date"), ("r_key", "b_key")], ("r_s", "r_e"), ("b_s", "b_e")
+
+
 def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
     """Distinct ids of requests that clash with a stored booking.
 
@@ -83,20 +103,8 @@ def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -
     between the first and the last requested one are looked at."""
     days = requests.agg(F.min("booking_date"), F.max("booking_date")).first()
     near = bookings.where(F.col("booking_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
-    span = [("r_s", "r_e"), ("b_s", "b_e")]
-    if scope == "rooms":
-        r = (_timed_requests(requests).where(F.col("conference_type").isNotNull())
-             .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"),
-                     F.lower("conference_type").alias("r_key"), F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
-        b = (stored_intervals(near).where(F.col("conference_type").isNotNull())
-             .select(F.col("booking_date").alias("b_date"), F.lower("conference_type").alias("b_key"),
-                     F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e")))
-    else:
-        r, b = _resource_sides(requests, near)
-        r = r.select("request_id", "r_date", F.explode(probe_keys("r_tokens")).alias("r_key"), "r_s", "r_e")
-        b = b.select("b_date", F.explode(build_keys("b_tokens")).alias("b_key"), "b_s", "b_e")
-    met = overlapping(r, b.distinct(), [("r_date", "b_date"), ("r_key", "b_key")], *span)
-    return met.select(F.col("request_id").alias("id")).distinct()
+    r, b = _keyed_sides(requests, near, scope)
+    return overlapping(r, b.drop("booking_id").distinct(), *_MEET).select(F.col("request_id").alias("id")).distinct()
 
 
 def room_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -175,9 +183,9 @@ def resource_conflict_messages(requests: DataFrame, bookings: DataFrame) -> Data
 
 # -------------------------------------------------------------- verdicts
 
-def _first_clashes(pairs: DataFrame) -> DataFrame:
-    """The lowest clashing booking id of each request."""
-    return pairs.groupBy("request_id").agg(F.min("booking_id").alias("booking_id"))
+def _first_clashes(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
+    """The lowest clashing booking id of each request that clashes, found without building pairs."""
+    return lowest_overlapping(*_keyed_sides(requests, bookings, scope), *_MEET, "request_id", "booking_id")
 
 
 def _verdicts(requests: DataFrame, first: DataFrame) -> DataFrame:
@@ -199,9 +207,8 @@ def _verdicts(requests: DataFrame, first: DataFrame) -> DataFrame:
 
 def room_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """Whether each distinct request clashes with a stored booking, the first
-    one by id and its message.  Only ids leave the clash join; the message is built
-    for the one booking that is kept."""
-    first = _first_clashes(room_conflicts(requests, bookings))
+    one by id and its message, which is built for the one booking that is kept."""
+    first = _first_clashes(requests, bookings, "rooms")
     b = stored_intervals(bookings).withColumnRenamed("id", "booking_id")
     text = room_message(*[F.col(c) for c in ("conference_type", "person_name", "company_name", "start_text", "end_text")])
     return _verdicts(requests, first.join(b, "booking_id").select("request_id", "booking_id", text.alias("message")))
@@ -210,9 +217,7 @@ def room_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 def resource_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """As ``room_verdicts``, for requests that share a resource with a booking."""
     r, b = _resource_sides(requests, bookings)
-    keys = b.select("booking_id", "b_date", "b_tokens", "b_s", "b_e")
-    first = _first_clashes(token_set_join(r, keys, [("r_date", "b_date")], "r_tokens", "b_tokens",
-                                          ("r_s", "r_e"), ("b_s", "b_e")))
+    first = _first_clashes(requests, bookings, "resources")
     text = resource_message(shared_text(F.col("r_tokens"), F.col("b_tokens"), F.col("b_raw")),
                             *[F.col(c) for c in ("b_person", "b_company", "b_from", "b_to")])
     whole = first.join(b, "booking_id").join(r.select("request_id", "r_tokens"), "request_id")

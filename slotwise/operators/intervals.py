@@ -68,6 +68,67 @@ def overlapping(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
     return lb.join(rb, cond, "left_semi").drop("_lbin")
 
 
+# Widths of the spans of time that form a tree: seconds, minutes, quarters of an hour, hours and
+# quarters of a day.  Each divides the next.
+WIDTHS = [1, 60, 900, 3600, 21600]
+
+
+def spans_around(at: Column) -> Column:
+    """The spans, one of each width, that hold a second of the day."""
+    return F.array(*[F.lit(level * 100_000) + _bin(at, width).cast("int") for level, width in enumerate(WIDTHS)])
+
+
+def spans_within(start: Column, end: Column) -> Column:
+    """The fewest spans that make up the time from ``start`` to just before ``end``: for
+    times on the quarter hour a handful, at most some 150."""
+    def run(level: int, first: Column, stop: Column) -> Column:
+        numbers = F.transform(F.sequence(first, stop - 1), lambda k: k + level * 100_000)
+        return F.when(first < stop, numbers).otherwise(F.array().cast("array<int>"))
+
+    parts = []
+    for level, width in enumerate(WIDTHS):
+        first, stop = F.ceil(start / width).cast("int"), _bin(end, width).cast("int")
+        if level + 1 == len(WIDTHS):
+            parts.append(run(level, first, stop))
+            continue
+        # Wider spans take the middle, if there is one.
+        wider, ratio = WIDTHS[level + 1], WIDTHS[level + 1] // width
+        inner, outer = F.ceil(start / wider).cast("int"), _bin(end, wider).cast("int")
+        middle = inner < outer
+        parts += [run(level, first, F.when(middle, inner * ratio).otherwise(stop)),
+                  run(level, F.when(middle, outer * ratio).otherwise(stop), stop)]
+    return F.concat(*parts)
+
+
+def lowest_overlapping(left: DataFrame, right: DataFrame, on: list[tuple[str, str]], left_span: tuple[str, str],
+                       right_span: tuple[str, str], left_id: str, right_id: str) -> DataFrame:
+    """For each ``left_id`` that overlaps some row of ``right`` equal on ``on``: the lowest ``right_id``.
+    Rows of ``left`` end after they start.
+
+    An interval overlaps one that is under way when it starts, or one that starts within it.  For both
+    cases the lowest id is kept at each node of a tree of time spans, and a row looks up a few nodes.
+    No pair is built, however many intervals meet.  Rows of ``right`` that end as or before they start
+    are in no such tree; of equal ones the lowest id is compared with each row that it meets."""
+    (ls, le), (rs, re_) = left_span, right_span
+    right_keys, left_keys = [b for _, b in on], [a for a, _ in on]
+
+    def begins(spans: Column) -> Column:
+        """The same nodes in the tree of starts."""
+        return F.transform(spans, lambda n: -1 - n)
+
+    forward = F.col(rs) < F.col(re_)
+    nodes = F.concat(spans_within(F.col(rs), F.col(re_)), begins(spans_around(F.col(rs))))
+    tree = (right.where(forward).select(*right_keys, right_id, F.explode(nodes).alias("_node"))
+            .groupBy(*right_keys, "_node").agg(F.min(right_id).alias(right_id)))
+    asked = F.concat(spans_around(F.col(ls)), begins(spans_within(F.col(ls), F.col(le))))
+    lookups = left.select(left_id, *left_keys, F.explode(asked).alias("_asked"))
+    met = lookups.join(tree, [lookups[a] == tree[b] for a, b in on] + [lookups["_asked"] == tree["_node"]])
+    backward = right.where(~forward).groupBy(*right_keys, rs, re_).agg(F.min(right_id).alias(right_id))
+    other = interval_join(left.select(left_id, *left_keys, ls, le), backward, on, left_span, right_span)
+    return (met.select(left_id, right_id).unionByName(other.select(left_id, right_id))
+            .groupBy(left_id).agg(F.min(right_id).alias(right_id)))
+
+
 # Keys of a resource clash join.  A set's own tokens meet the other side's
 # tokens; an empty request meets every booking through ALL; a non-empty
 # request meets empty bookings through EMPTY.  Real tokens are never empty
