@@ -51,6 +51,13 @@ def _window_bounds(as_of: dt.date | None, back: int, ahead: int) -> tuple[Column
     return (F.date_sub(a, back).cast("timestamp_ntz"), F.date_add(a, ahead).cast("timestamp_ntz"))
 
 
+def known_bars(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row for each resource of the parsed bookings that the catalog knows, with its catalog name."""
+    pieces = parsed.select("id", "booking_date", "start_h", "end_h",
+                           F.posexplode(text_pieces(F.col("resource_type"))).alias("pos", "token"))
+    return canonical_resources(pieces, catalog, keep=["booking_date", "start_h", "end_h"])
+
+
 def resource_bars(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None,
                   selection: list[str] | None) -> DataFrame:
     """Unpositioned bars: id, pos, booking_date, resource, ordinal, start_h,
@@ -59,10 +66,7 @@ def resource_bars(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None
     s = filter_any_resource(bookings, selection)
     w = parsable(with_parsed_times(s)).where(
         in_window(F.col("booking_date"), as_of, pol.window_back_days, pol.window_ahead_days))
-    pieces = w.select("id", "booking_date", "start_h", "end_h",
-                      F.posexplode(text_pieces(F.col("resource_type"))).alias("pos", "token"))
-    known = canonical_resources(pieces, catalog, keep=["booking_date", "start_h", "end_h"])
-    return known.select("id", "pos", "booking_date", "resource", "ordinal", "start_h", "end_h",
+    return known_bars(w, catalog).select("id", "pos", "booking_date", "resource", "ordinal", "start_h", "end_h",
                         duration_hours(F.col("start_h"), F.col("end_h")).alias("dur_h"),
                         F.coalesce(F.col("color"), F.lit(DEFAULT_COLOR)).alias("color"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 _MARK = T.StructType([T.StructField("top", T.LongType())])
 
 
-def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, empty if nothing has been written there yet.
     Any other error is raised."""
     try:
