@@ -1,4 +1,4 @@
-"""Personal data in texts: strict patterns first, then boosted trees.
+"""Personal data and secrets in texts: strict patterns first, then boosted trees.
 
 Generators propose spans with high recall, overlapping ones included.  Spans that
 also pass a check (digits of a card, parts of an address) are certain.  They teach
@@ -36,6 +36,10 @@ def _digits(found: Column) -> Column:
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
+# A name for something secret with its value, or a key that tells by its beginning.
+_SECRET = (r"""(?i:token|secret|passwo?r?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key)["']?\x20{0,3}[:=]\x20{0,3}"""
+           r"""["']?[^\s"']{8,}+["']?|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36}""")
+
 # A run that may begin a match is tried at its start, or where the last match ended, and
 # never given back: long runs take time in proportion to their length.
 GENERATORS = (
@@ -48,9 +52,14 @@ GENERATORS = (
     Generator("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15)),
     Generator("number", "[0-9]", r"[(+]?+[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+", None),
     Generator("address", r"@|[(\[]at[)\]]", r"(?:\G|(?<![\w.%+-]))[\w.%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[\w.-]++", None),
+    # Its value mixes letters and digits, as words after a colon don't.
+    Generator("secret", r"(?i:token|secret|passwo?r?d|pwd|key)[\"']?\x20{0,3}[:=]|AKIA|ASIA|gh[pousr]_", _SECRET,
+              lambda m: m.rlike(r"[0-9][^\s:=]*[A-Za-z]|[A-Za-z][^\s:=]*[0-9]")),
 )
 BASE = ("email", "ip", "card", "phone")
 
+SECRET = next(k for k, g in enumerate(GENERATORS) if g.kind == "secret")
+
 PRECISION = 0.95         # share of certain spans above a generator's threshold
 FEATURES = ("generator", "digits", "marks", "letters", "opening", "before", "after")
 _CANDIDATES = ("array<struct<kind: string, start: long, stop: long, certain: boolean, "
@@ -110,6 +119,12 @@ def _meets_certain(candidate: Column, all_of_text: Column) -> Column:
     return F.exists(all_of_text, lambda o: o["certain"] & (o["start"] < candidate["stop"]) & (o["stop"] > candidate["start"]))
 
 
+def _teaches(candidate: Column, all_of_text: Column) -> Column:
+    """Whether a candidate counts as certain for the trees.  Digits within a secret are no numbers."""
+    alike = F.filter(all_of_text, lambda o: (o["generator"] == SECRET) == (candidate["generator"] == SECRET))
+    return _meets_certain(candidate, alike)
+
+
 class Split(NamedTuple):
     feature: int
     limit: int
@@ -192,7 +207,7 @@ def learn_spans(docs: DataFrame, text: str = "text") -> Model:
     found = (own.where(F.col("text").rlike(r"[0-9@]|[(\[]at[)\]]"))
              .select(candidates(F.col("text")).alias("all"), (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held"))
              .select("held", F.explode(F.transform("all", lambda c: F.struct(
-                 *[c[f].alias(f) for f in FEATURES], _meets_certain(c, F.col("all")).alias("yes")))).alias("c"))
+                 *[c[f].alias(f) for f in FEATURES], _teaches(c, F.col("all")).alias("yes")))).alias("c"))
              .select("held", "c.*"))
     counts = found.groupBy(*FEATURES).agg(
         F.count_if(F.col("yes") & ~F.col("held")), F.count_if(~F.col("yes") & ~F.col("held")),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from slotwise.llm import divergence, jobs, periodic_runs, piece_encoding
+from slotwise.llm import divergence, jobs, periodic_runs, personal_data, piece_encoding
 
 
 # ------------------------------------------------------------ periodic runs
@@ -109,6 +109,19 @@ def test_encode_and_decode_odd_rows(spark, piece_model):
     assert [r.decoded for r in piece_encoding.decode_pieces(nothing, piece_model, ["id"]).collect()] == ["", ""]
 
 
+# ------------------------------------------------------------------ secrets
+
+def test_secrets_are_found_and_cut_out(spark):
+    """All keys and passwords here are made up for the test."""
+    value = "0123456789abcdef" * 2
+    secret = [f'token = "{value}"', "password: hunter2hunter2", f"API_KEY={value}", "AKIA" + "A1B2" * 4, "ghp_" + "a1" * 18]
+    plain = ["the token: something longer", "a key of 12345 words", "secret gardens = beautiful places", f"hash {value}"]
+    docs = spark.createDataFrame([(k, f"See {t} there.") for k, t in enumerate(secret + plain)], "doc_id long, text string")
+    spans = personal_data.personal_spans(F.col("text"), personal_data.Model([], {}))
+    got = docs.select("doc_id", personal_data.redact(F.col("text"), spans).alias("text")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["See [SECRET] there."] * len(secret) + [f"See {t} there." for t in plain]
+
+
 # ------------------------------------------------------------- source audit
 
 def model_audit(rows, min_docs, top):
