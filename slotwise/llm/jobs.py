@@ -145,12 +145,10 @@ def word_runs(docs: DataFrame) -> DataFrame:
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """How many SentencePiece tokens each document has, and checksums of their ids and
     of the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = piece_encoding.encode_pieces(_table(spark, folder, "documents"), model, ["doc_id"])
-    listed = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
-    texts = piece_encoding.decode_pieces(listed, model, ["doc_id", "n_tokens", "ids_sha256"])
-    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = piece_encoding.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                         ["doc_id"], decode=True)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:

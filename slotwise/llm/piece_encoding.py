@@ -152,15 +152,17 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, keep: list[str], text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, keep: list[str], text: str = "text", decode: bool = False) -> DataFrame:
     """The columns ``keep`` of every row and ``ids``, the token ids of its text under the SentencePiece
     model in the file ``model``, which every executor can read: no begin or end ids, nothing sampled.
 
     A null or empty text has no tokens.  Texts are encoded whole, however long, repeated rows each for
-    itself; an empty table gives an empty result.  A kept column named ``ids`` gives way to the result."""
-    keep = [c for c in keep if c != "ids"]
+    itself; an empty table gives an empty result.  With ``decode`` there is also ``decoded``, the text that the
+    ids decode to, made in the same pass.  A kept column with the name of an added one gives way to it."""
+    made = [StructField("ids", ArrayType(IntegerType())), *[StructField("decoded", StringType())] * decode]
+    keep = [c for c in keep if c not in [f.name for f in made]]
     read = docs.select(*[column(c) for c in keep], column(text).cast("string").alias("_source_text"))
-    schema = StructType([*read.schema.fields[:-1], StructField("ids", ArrayType(IntegerType()))])
+    schema = StructType([*read.schema.fields[:-1], *made])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
@@ -170,7 +172,9 @@ def encode_pieces(docs: DataFrame, model: str, keep: list[str], text: str = "tex
                 found = [encoder.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([*kept, ids], names=schema.names)
+                back = [pa.array([encoder.model.decode(array("i", i).tolist()) if i else "" for i in found], pa.string())
+                        for _ in range(decode)]
+                yield pa.RecordBatch.from_arrays([*kept, ids, *back], names=schema.names)
 
     return read.mapInArrow(run, schema)
 

@@ -102,6 +102,8 @@ def test_encode_and_decode_odd_rows(spark, piece_model):
     encoded = piece_encoding.encode_pieces(docs, piece_model, ["doc_id", "ids"])
     ids = {r.doc_id: r.ids for r in encoded.collect()}
     assert ids == {k: library.encode(t or "") for k, t in enumerate(texts)}
+    both = piece_encoding.encode_pieces(docs, piece_model, ["doc_id"], decode=True)
+    assert {r.doc_id: (r.ids, r.decoded) for r in both.collect()} == {k: (ids[k], t or "") for k, t in enumerate(texts)}
     decoded = piece_encoding.decode_pieces(encoded, piece_model, ["doc_id"]).collect()
     assert {r.doc_id: r.decoded for r in decoded} == {k: t or "" for k, t in enumerate(texts)}
     assert piece_encoding.encode_pieces(docs.limit(0), piece_model, ["doc_id"]).count() == 0
