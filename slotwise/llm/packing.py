@@ -22,7 +22,7 @@ from slotwise.llm.texts import column
 
 LONGEST = 2048
 END_ID = 1
-KNOWN_WORDS = 700_000    # encoded words that a Python worker remembers
+KNOWN_WORDS = 300_000    # encoded words that a Python worker remembers
 
 # Words whose tokens follow from the tokenizer's model alone: printable ASCII
 # and the precomposed Latin-1 letters, which normalisation only puts in lower
