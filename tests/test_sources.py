@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotwise import schemas
 from slotwise.plans.common import table
 from slotwise.sources import jdbc, layout, snapshots
+from slotwise.sources.appends import highest_id
 
 
 def test_json_round_trip_keeps_values_and_corrupt_lines(spark, data_root, scratch):
@@ -53,7 +54,8 @@ def test_append_assigns_new_ids_in_arrival_order(spark, data_root, scratch):
     stored.write.partitionBy("booking_date").parquet(target)
     new = (table(spark, folder, "room_requests").dropDuplicates(["id"]).where("booking_date IS NOT NULL")
            .withColumnRenamed("id", "request_id"))
-    rows = layout.new_room_bookings(new, stored, F.col("submitted_at")).checkpoint()
+    known = highest_id(spark, target, schemas.ROOM_BOOKINGS)
+    rows = layout.new_room_bookings(new, known, F.col("submitted_at")).checkpoint()
     layout.append_partitioned(rows.drop("request_id"), target, schemas.ROOM_BOOKINGS)
     after = layout.read_partitioned(spark, target, schemas.ROOM_BOOKINGS)
     assert after.count() == stored.count() + rows.count()
@@ -62,6 +64,19 @@ def test_append_assigns_new_ids_in_arrival_order(spark, data_root, scratch):
     assert rows.agg(F.min("id")).first()[0] == top + 1
 
 
+def test_new_ids_follow_the_mark(spark, data_root, scratch):
+    """Two batches, the first of them run twice: its ids stay, and the next batch goes on from there."""
+    folder, target = f"{data_root}/sf0.001", os.path.join(scratch, "rooms")
+    table(spark, folder, "room_bookings").where("id <= 50").write.partitionBy("booking_date").parquet(target)
+    new = (table(spark, folder, "room_requests").dropDuplicates(["id"]).where("booking_date IS NOT NULL AND id <= 9")
+           .withColumnRenamed("id", "request_id"))
+    top = spark.read.parquet(target).agg(F.max("id")).first()[0]
+    ids = [sorted(r["id"] for r in layout.append_room_bookings(new, target, F.col("submitted_at"), batch).collect())
+           for batch in ("monday", "monday", "tuesday")]
+    n = len(ids[0])
+    assert ids == [list(range(top + 1, top + 1 + n))] * 2 + [list(range(top + 1 + n, top + 1 + 2 * n))]
+
+
 def _derby(name):
     # An embedded in-memory database; user and password are made up for the test.
     return {"host": "localhost", "user": "app", "password": "app", "database": name,
