@@ -47,7 +47,7 @@ from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
 from slotwise.policy import Policy, VENUE_ZONE
 from slotwise.session import checkpoint_dir
-from slotwise.sources.appends import fixed_batch, highest_id, on_days, stored_rows
+from slotwise.sources.appends import fixed_batch, highest_id, live_rows, on_days
 from slotwise.sources.layout import append_partitioned
 
 CONFLICT = "conflict"
@@ -99,7 +99,7 @@ def _settle(cands: DataFrame, policy: Policy) -> DataFrame:
     return undecided if accepted is None else accepted.unionByName(undecided)
 
 
-def _without_clashes(cands: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
+def not_blocked(cands: DataFrame, accepted: DataFrame, policy: Policy) -> DataFrame:
     """Candidates that clash with no accepted request."""
     asked, taken = F.col("_key"), F.col("_key")
     if policy.scope == "resources":
@@ -156,7 +156,7 @@ def _in_turns(cands: DataFrame, policy: Policy, first_turn: int) -> DataFrame:
     while done < most:
         turn = placed.where((F.col("_place") >= done) & (F.col("_place") < until))
         if accepted is not None:
-            turn = _without_clashes(turn, accepted, policy).checkpoint()
+            turn = not_blocked(turn, accepted, policy).checkpoint()
         won = turn.join(_settle(turn, policy), "id", "left_semi")
         accepted = (won if accepted is None else accepted.unionByName(won)).checkpoint()
         done, until = until, until * (1 + GROWTH)
@@ -170,6 +170,26 @@ def _key(policy: Policy) -> Column:
     return F.array_sort(list_tokens(F.col("resources")))
 
 
+def accepted_in_order(valid: DataFrame, bookings: DataFrame, policy: Policy) -> DataFrame:
+    """Ids of valid requests accepted in ``_ord`` order: those that clash neither with
+    a stored booking nor with a request accepted before."""
+    stored_clash = clashing_request_ids(valid, bookings, policy.scope)
+    cands = (valid.join(stored_clash, "id", "left_anti")
+             .withColumn("_key", _key(policy))
+             .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()
+    return first_come_first_served(slot_leaders(cands).checkpoint(), policy)
+
+
+def slot_leaders(cands: DataFrame) -> DataFrame:
+    """Of several candidates asking for the very same slot (date, room or
+    resource set, start, end) only the earliest can ever be accepted: a
+    later one clashes with it, or with whatever blocked it.  Keeping only
+    the earliest (a partial aggregate) stops a popular slot from producing
+    a clash edge for every pair of its requests.  ``_ord`` holds the id."""
+    slot = ["booking_date", "_key", "start_sec", "end_sec"]
+    return cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")).withColumn("id", F.col("_ord.id"))
+
+
 def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
            order=arrival_order) -> DataFrame:
     """Decisions for distinct requests: id, accepted, reason, plus the
@@ -178,19 +198,7 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     v = validated(requests, catalog, policy)
     # Reused by every later step: computed once.
     v = v.withColumn("_ord", order(v)).checkpoint()
-    valid = v.where(F.col("reason").isNull())
-    stored_clash = clashing_request_ids(valid, bookings, policy.scope)
-    cands = (valid.join(stored_clash, "id", "left_anti")
-             .withColumn("_key", _key(policy))
-             .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()
-    # Of several candidates asking for the very same slot (date, room or
-    # resource set, start, end) only the earliest can ever be accepted: a
-    # later one clashes with it, or with whatever blocked it.  Keeping only
-    # the earliest (a partial aggregate) stops a popular slot from producing
-    # a clash edge for every pair of its requests.
-    slot = ["booking_date", "_key", "start_sec", "end_sec"]
-    leaders = cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")).withColumn("id", F.col("_ord.id")).checkpoint()
-    accepted = first_come_first_served(leaders, policy).withColumn("_acc", F.lit(True))
+    accepted = accepted_in_order(v.where(F.col("reason").isNull()), bookings, policy).withColumn("_acc", F.lit(True))
     out = v.join(accepted, "id", "left")
     reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
         F.col("_acc").isNull(), F.lit(CONFLICT))
@@ -272,7 +280,7 @@ def admit_batch(requests: DataFrame, catalog: DataFrame, notify: DataFrame, poli
     schema = schemas.TABLES[name]
     admitted = fixed_batch(
         spark, f"{bookings_path}.batches/{batch}",
-        lambda: admit(requests, on_days(stored_rows(spark, bookings_path, schema), requests), catalog, policy, order,
+        lambda: admit(requests, on_days(live_rows(spark, bookings_path, schema), requests), catalog, policy, order,
                       highest_id(spark, bookings_path, schema)), table=bookings_path, new_id="booking_id")
     store_admitted(admitted, policy, bookings_path, outbox_path, notify)
     return admitted

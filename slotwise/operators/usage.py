@@ -1,4 +1,4 @@
-"""How rooms and resources are used: charges, occupancy and free time."""
+"""How rooms and resources are used: charges, payment reminders, occupancy, capacity and free time."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.text import collapse_ws, strip_ws
+from slotwise.functions.text import collapse_ws, email_ok, strip_ws
+from slotwise.functions.times import at_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.catalog import canonical_catalog
 from slotwise.operators.cleaning import with_parsed_times
@@ -24,27 +25,74 @@ def held_time(bookings: DataFrame) -> DataFrame:
     return with_parsed_times(bookings).where(F.col("booking_date").isNotNull() & (F.col("end_sec") > F.col("start_sec")))
 
 
+def stored_once(bookings: DataFrame) -> DataFrame:
+    """Of bookings that are equal but for their id, the one with the smallest id."""
+    others = [c for c in bookings.columns if c != "id"]
+    return bookings.groupBy(*others).agg(F.min("id").alias("id"))
+
+
 def _month() -> Column:
     return F.trunc("booking_date", "month").alias("month")
 
 
-def company_charges(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Cost of resource bookings by company, month and payment status.
+def charged_bookings(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Resource bookings that are paid for, with their ``cost`` and cleaned payment ``status``.
 
     A booking stored again under another id counts once.  It costs its length
     times the hourly prices of its different known resources, rounded to cents."""
-    others = [c for c in bookings.columns if c != "id"]
-    held = held_time(bookings.groupBy(*others).agg(F.min("id").alias("id")))
+    held = held_time(stored_once(bookings))
     prices = canonical_catalog(catalog).select("key", "hourly_price")
     hourly = (held.select("id", F.explode(text_tokens(F.col("resource_type"))).alias("key"))
               .join(prices, "key").groupBy("id").agg(F.sum("hourly_price").alias("hourly")))
     length = (F.col("end_sec") - F.col("start_sec")).cast("decimal(10,0)")
     price = F.coalesce("hourly", F.lit(0)).cast("decimal(20,2)")
     cost = F.round(price * length / F.lit(3600).cast("decimal(4,0)"), 2)
-    return (held.join(hourly, "id", "left")
-            .groupBy(F.coalesce(F.lower(collapse_ws(F.col("company_name"))), F.lit("")).alias("company"), _month(),
-                     F.coalesce(F.lower(strip_ws(F.col("payment_status"))), F.lit("")).alias("status"))
-            .agg(F.count(F.lit(1)).alias("bookings"), F.sum(cost).cast("decimal(28,2)").alias("amount")))
+    return held.join(hourly, "id", "left").withColumns({
+        "cost": cost, "status": F.coalesce(F.lower(strip_ws(F.col("payment_status"))), F.lit(""))})
+
+
+def company_charges(bookings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Cost of resource bookings by company, month and payment status."""
+    return (charged_bookings(bookings, catalog)
+            .groupBy(F.coalesce(F.lower(collapse_ws(F.col("company_name"))), F.lit("")).alias("company"), _month(), "status")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("cost").cast("decimal(28,2)").alias("amount")))
+
+
+def payment_reminders(bookings: DataFrame, catalog: DataFrame, notify: DataFrame, as_of: dt.date) -> DataFrame:
+    """One reminder for each requester with unpaid bookings from ``as_of`` on: which they
+    are, what is due and where to pay.
+
+    A requester is an email address, whatever its case and outer white space.  Bookings
+    without a usable address or without a price are left out."""
+    due = (charged_bookings(bookings.where(F.col("booking_date") >= F.lit(as_of).cast("date")), catalog)
+           .where((F.col("cost") > 0) & ~F.col("status").isin("paid", "refunded"))
+           .withColumn("email", F.lower(strip_ws(F.col("email")))).where(email_ok(F.col("email"))))
+    link = notify.where("scope = 'resources'").agg(F.max("payment_link").alias("payment_link"))
+    ordered = F.array_sort(F.collect_list(F.struct("booking_date", "id")))
+    return (due.groupBy("email")
+            .agg(F.transform(ordered, lambda b: b["id"]).alias("booking_ids"),
+                 F.sum("cost").cast("decimal(28,2)").alias("amount"), F.min("booking_date").alias("first_date"))
+            .crossJoin(F.broadcast(link)))  # a single row
+
+
+def units_needed(bookings: DataFrame, requests: DataFrame, scope: str) -> DataFrame:
+    """How many of each room or resource it would take per month to refuse nobody for a clash, and when
+    that many are first in use.  ``requests`` are valid ones, as ``validation.validated`` returns them.
+
+    Starts and ends are added up by second before they are followed through a day, so a
+    window holds no more rows than a day has seconds."""
+    span = ["booking_date", "start_sec", "end_sec"]
+    name = F.lower("conference_type") if scope == "rooms" else F.explode(list_tokens(F.col("resources")))
+    spans = (_by_name(stored_once(bookings), scope).select("name", *span)
+             .unionByName(requests.select(name.alias("name"), *span).where("name IS NOT NULL")))
+    change = F.explode(F.array(F.struct(F.col("start_sec").alias("sec"), F.lit(1).alias("n")),
+                               F.struct(F.col("end_sec").alias("sec"), F.lit(-1).alias("n")))).alias("change")
+    changes = (spans.select("name", "booking_date", change)
+               .groupBy("name", "booking_date", F.col("change.sec").alias("sec")).agg(F.sum("change.n").alias("n")))
+    in_use = F.sum("n").over(Window.partitionBy("name", "booking_date").orderBy("sec"))
+    most = F.min(F.struct((-F.col("in_use")).alias("units"), at_seconds(F.col("booking_date"), F.col("sec")).alias("at")))
+    return (changes.withColumn("in_use", in_use).groupBy("name", _month()).agg(most.alias("most"))
+            .select("name", "month", (-F.col("most.units")).alias("units"), F.col("most.at").alias("peak_at")))
 
 
 def _by_name(bookings: DataFrame, scope: str) -> DataFrame:

@@ -15,6 +15,8 @@ from slotwise.operators import catalog as cat
 from slotwise.operators import cleaning as cl
 from slotwise.operators import listing as ls
 from slotwise.operators import messages as ms
+from slotwise.operators import reassignment
+from slotwise.operators import requesters as people
 from slotwise.operators import timeline as tl
 from slotwise.operators import usage as us
 from slotwise.operators.ordering import with_positions
@@ -179,6 +181,19 @@ def monthly_occupancy(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(with_scope("resources", us.monthly_occupancy(_res(spark, folder), "resources"))))
 
 
+def payment_reminders(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return us.payment_reminders(_res(spark, folder), table(spark, folder, "resource_catalog"),
+                                table(spark, folder, "notify_settings"), as_of)
+
+
+def requesters(spark: SparkSession, folder: str) -> DataFrame:
+    return people.requesters(_rooms(spark, folder), _res(spark, folder))
+
+
+def room_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    return reassignment.room_reassignments(_rooms(spark, folder), table(spark, folder, "room_catalog"))
+
+
 def free_slots(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     rooms = (table(spark, folder, "room_catalog").where(~is_blank(F.col("room")))
              .groupBy(F.lower("room").alias("key")).agg(F.max("room").alias("name")))

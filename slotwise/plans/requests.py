@@ -104,6 +104,16 @@ def admit_resource_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ad.decisions_view(ad.admit(req, book, cat, RESOURCES))
 
 
+def units_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each room and resource the stored bookings and all valid requests would take."""
+    parts = []
+    for policy in (ROOMS, RESOURCES):
+        req, book, cat = _inputs(spark, folder, policy)
+        valid = va.validated(req, cat, policy).where("reason IS NULL")
+        parts.append(with_scope(policy.scope, usage.units_needed(book, valid, policy.scope)))
+    return parts[0].unionByName(parts[1])
+
+
 def alternative_times(spark: SparkSession, folder: str) -> DataFrame:
     """The next free time for every request that admission refuses for a clash."""
     parts = []

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 
 _MARK = T.StructType([T.StructField("top", T.LongType())])
+_REMOVED = T.StructType([T.StructField("id", T.LongType())])
 
 
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -35,6 +36,19 @@ def stored_rows(spark: SparkSession, path: str, schema: T.StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+def live_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the table at ``path`` that have not been taken out of it."""
+    return stored_rows(spark, path, schema).join(stored_rows(spark, f"{path}.removed", _REMOVED), "id", "left_anti").select(
+        *schema.names)
+
+
+def take_out(rows: DataFrame, path: str) -> None:
+    """Take the rows with these ids out of the table at ``path``.  Their ids are listed beside it, and
+    ``live_rows`` leaves them out; no stored file changes, so readers and appends go on undisturbed.
+    Doing it again changes nothing."""
+    append_missing(rows.select(F.col("id").cast("long")).distinct(), f"{path}.removed", ["id"])
+
+
 def on_days(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``table`` that have no booking_date or one that ``rows`` have, so that only those folders
     are read.  Bookings reach some months ahead, so the list of dates is short however many rows there are."""

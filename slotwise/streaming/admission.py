@@ -24,7 +24,7 @@ from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.operators import messages as ms
 from slotwise.policy import Policy
-from slotwise.sources.appends import append_missing, fixed_batch, highest_id, on_days, stored_rows
+from slotwise.sources.appends import append_missing, fixed_batch, highest_id, live_rows, on_days, stored_rows
 from slotwise.sources.layout import append_partitioned
 
 DECISIONS = T.StructType([
@@ -58,7 +58,7 @@ class StreamAdmission:
     def _decide(self, batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
         seen = on_days(stored_rows(spark, self.decisions_path, DECISIONS), batch).select("id")
-        stored = on_days(stored_rows(spark, self.bookings_path, self.booking_schema), batch)
+        stored = on_days(live_rows(spark, self.bookings_path, self.booking_schema), batch)
         return ad.admit(batch.join(seen, "id", "left_anti"), stored, self.catalog, self.policy, order=ad.id_order,
                         top=highest_id(spark, self.bookings_path, self.booking_schema))
 
