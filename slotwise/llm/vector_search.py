@@ -1,11 +1,12 @@
 """Exact nearest neighbours by inner product, as a Voronoi join.
 
-Vectors are dealt to the nearest of some pivots.  From each cell's radius, longest
-vector and closest members follow a highest score that a query can reach there and a
-score that it reaches in any case, so a query is sent only to cells that may
-hold one of its results.  Cells and queries are cut into blocks of a fixed
-size, and each pair of blocks is solved in a task of its own; a crowded cell
-is many blocks.  The best of each block meet in a last, small step.
+Vectors are dealt to the nearest of some pivots, whose number grows with the table.  From each
+cell's radius, longest vector and closest members follow a highest score that a query can reach there
+and a score that it reaches in any case, so a query is sent only to cells that may
+hold one of its results.  Cells are cut into blocks of a fixed size; a crowded cell is many blocks.
+
+A vector is sent to its block once, however many queries there are.  A task holds one block
+and lets the queries sent to it stream past.  The best of each block meet in a last, small step.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 from slotwise.llm.texts import column
 from slotwise.session import checkpoint_dir
 
-PIVOTS = 64
-DATA_BLOCK = 8_192       # vectors in a block
-QUERY_BLOCK = 4_096      # queries in a block
+PIVOTS = 64, 2_048       # fewest and most; between them the square root of the number of vectors
+DATA_BLOCK = 16_384      # vectors in a block
 ROWS_AT_ONCE = 256       # queries scored at once
 EXACT = float(1 << 53)   # doubles are exact below
 
@@ -38,25 +38,23 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 def _deal(pivots: np.ndarray):
     """Task code: each vector's cell and its distance from the cell's pivot."""
+    own = (pivots ** 2).sum(axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(1)
-            flat, offsets = lists.flatten().to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy())
-            cuts = np.concatenate([[0], np.cumsum(offsets)])
-            cells, far, long, packed = [], [], [], []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                v = np.zeros(pivots.shape[1])
-                v[:b - a] = flat[a:b]
-                d = np.sqrt(((pivots - v) ** 2).sum(axis=1))
-                cells.append(int(d.argmin()))
-                far.append(float(d.min()))
-                long.append(float(np.sqrt((v ** 2).sum())))
-                packed.append(flat[a:b].astype(np.float64).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(cells, pa.int32()), pa.array(far, pa.float64()),
-                 pa.array(long, pa.float64()), pa.array(packed, pa.binary())],
-                names=["id", "cell", "far", "long", "vector"])
+        for whole in batches:
+            for at in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                lists = batch.column(1)
+                flat = lists.flatten().to_numpy(zero_copy_only=False)
+                cuts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                packed = pa.array([flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+                v = _matrix(packed, pivots.shape[1])
+                # Any cell is right for a vector, as long as its distance is exact.
+                cell = (own - 2 * (v @ pivots.T)).argmin(axis=1)
+                far, long = (np.sqrt((x ** 2).sum(axis=1)) for x in (v - pivots[cell], v))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(cell, pa.int32()), pa.array(far), pa.array(long), packed],
+                    names=["id", "cell", "far", "long", "vector"])
 
     return run
 
@@ -70,7 +68,7 @@ def _route(pivots: np.ndarray, cells: dict[int, tuple[float, float, list[float]]
     near_cell, near_far = np.array([i for i, _ in near]), np.array([d for _, d in near])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
             q = _matrix(batch.column(1), pivots.shape[1])
             size = np.sqrt((q ** 2).sum(axis=1))[:, None]
             middle = q @ pivots[numbers].T
@@ -78,7 +76,7 @@ def _route(pivots: np.ndarray, cells: dict[int, tuple[float, float, list[float]]
             most = np.minimum(middle + size * radius, size * longest) + slack
             sure = middle[:, near_cell] - size * near_far - slack
             # The vectors that are sure have different ids; one may be the query's own.
-            floor = np.sort(sure, axis=1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(q), -np.inf)
+            floor = np.partition(sure, -(k + 1), axis=1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(q), -np.inf)
             row, cell = np.nonzero(~(most < floor[:, None]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
@@ -87,37 +85,60 @@ def _route(pivots: np.ndarray, cells: dict[int, tuple[float, float, list[float]]
     return run
 
 
-def _best(k: int, width: int):
-    """Task code: the k best of a block of vectors for each of a block of queries."""
-
-    def solve(queries: pa.Table, data: pa.Table) -> pa.Table:
-        asked, scores, found = [], [], []
-        if queries.num_rows and data.num_rows:
-            data = data.sort_by("id")
-            ids, own = data["id"].to_numpy(), queries["query"].to_numpy()
-            x, q = _matrix(data["vector"], width), _matrix(queries["vector"], width)
-            exact = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * max(1, width) < EXACT
-            for at in range(0, len(q), ROWS_AT_ONCE):
-                part, names = q[at:at + ROWS_AT_ONCE], own[at:at + ROWS_AT_ONCE]
-                if exact:
-                    s = part @ x.T
-                else:  # whole numbers of any size; scores beyond a long end at its limits
-                    big = part.astype(np.int64).astype(object) @ x.T.astype(np.int64).astype(object)
-                    s = np.clip(big, -(1 << 63) + 1, (1 << 63) - 1).astype(np.int64)
-                other = names[:, None] != ids[None, :]
-                # Ids rise along the row, so a stable sort keeps ties in their order.
-                order = np.lexsort((-s if exact else ~s, ~other), axis=1)[:, :k]
-                row = np.repeat(np.arange(len(part)), order.shape[1])
-                order = order.ravel()
-                fits = other[row, order]
-                row, order = row[fits], order[fits]
-                asked.append(names[row])
-                scores.append(s[row, order].astype(np.int64))
-                found.append(ids[order])
-        joined = [np.concatenate(c) if c else np.empty(0, np.int64) for c in (asked, found, scores)]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query", "id", "score"), joined)})
-
-    return solve
+def _best(q: np.ndarray, names: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
+    """The k best vectors ``x`` for each of the queries ``q``; ``ids`` rise."""
+    exact = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * max(1, x.shape[1]) < EXACT
+    if exact:
+        s = q @ x.T
+    else:  # whole numbers of any size; scores beyond a long end at its limits
+        big = q.astype(np.int64).astype(object) @ x.T.astype(np.int64).astype(object)
+        s = np.clip(big, -(1 << 63) + 1, (1 << 63) - 1).astype(np.int64)
+    other = names[:, None] != ids[None, :]
+    # Ids rise along the row, so a stable sort keeps ties in their order.
+    order = np.lexsort((-s if exact else ~s, ~other), axis=1)[:, :k]
+    row, order = np.repeat(np.arange(len(q)), order.shape[1]), order.ravel()
+    fits = other[row, order]
+    row, order = row[fits], order[fits]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (names[row], ids[order], s[row, order])],
+                                      names=["query", "id", "score"])
+
+
+def _search(k: int, width: int):
+    """Task code: rows come by block, first its vectors by id, then the queries sent to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held, block = None, [], None
+        for batch in batches:
+            place = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in range(3)])
+            cuts = np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1
+            for first, end in zip([0, *cuts], [*cuts, len(batch)]):
+                *here, asked = place[:, first].tolist() if len(batch) else (None, 0)
+                if here != at:
+                    at, held, block = here, [], None
+                rows = batch.slice(first, end - first)
+                ids, vectors = rows.column(3).to_numpy(), _matrix(rows.column(4), width)
+                if not asked:
+                    held.append((ids, vectors))
+                    continue
+                if block is None:
+                    block = [np.concatenate(part) for part in zip(*held)]
+                    held = []
+                for n in range(0, len(ids), ROWS_AT_ONCE):
+                    yield _best(vectors[n:n + ROWS_AT_ONCE], ids[n:n + ROWS_AT_ONCE], block[1], block[0], k)
+
+    return run
+
+
+def routed_rows(dealt: DataFrame, queries: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What is sent to each block of a cell: ``cell``, ``block``, ``asked``, ``id`` and ``vector``.  Each vector
+    of ``dealt`` goes to one block, each of ``queries`` (query, vector, cell) to all of its cell's."""
+    # One row for each pivot.
+    blocks = F.broadcast(sizes.select("cell", F.ceil(F.col("n") / DATA_BLOCK).cast("int").alias("blocks")))
+    data = dealt.join(blocks, "cell").select(
+        "cell", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), F.lit(False).alias("asked"), "id", "vector")
+    return data.unionByName(queries.join(blocks, "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asked"),
+        F.col("query").alias("id"), "vector"))
 
 
 def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id: str = "vec_id", vector: str = "embedding",
@@ -138,16 +159,18 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id: str = "vec
              .select(column(id).cast("long").alias("id"),
                      F.transform(column(vector), lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"),
                      F.coalesce(is_query, F.lit(False)).alias("asked")))
-    width = whole.agg(F.max(F.size("v"))).first()[0]
+    width, count = whole.agg(F.max(F.size("v")), F.count(F.lit(1))).first()
     result = "query long, rank int, id long, score long"
     if width is None:
         return vectors.sparkSession.createDataFrame([], result)
-    chosen = whole.select("v", F.xxhash64("id").alias("_at"), "id").orderBy("_at", "id").limit(PIVOTS).collect()
+    chosen = whole.select("v", F.xxhash64("id").alias("_at"), "id").orderBy("_at", "id").limit(
+        min(max(PIVOTS[0], int(count ** 0.5)), PIVOTS[1])).collect()
     pivots = np.unique(np.array([r["v"] + [0.0] * (width - len(r["v"])) for r in chosen]).reshape(len(chosen), width), axis=0)
 
     dealt = (whole.select("id", "v").mapInArrow(_deal(pivots), "id long, cell int, far double, long double, vector binary")
              .checkpoint())
-    sizes = dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("far"), F.max("long").alias("long"))
+    sizes = dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("far"),
+                                      F.max("long").alias("long")).checkpoint()
     # All rows with a query's own id are left out of its results, so each id counts once, in one cell.
     ids = dealt.groupBy("id").agg(F.min(F.struct("far", "cell")).alias("row")).select("row.cell", "row.far")
     closest = (ids.select("cell", "far", F.row_number().over(Window.partitionBy("cell").orderBy("far")).alias("nth"))
@@ -155,18 +178,11 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id: str = "vec
     # One row for each pivot.
     cells = {r["cell"]: r for r in sizes.join(closest, "cell", "left").collect()}
     bounds = {c: (r["far"], r["long"], r["near"] or []) for c, r in cells.items()}
-    blocks = F.create_map(*[F.lit(x) for c, r in cells.items() for x in (c, -(-r["n"] // DATA_BLOCK))])
 
     queries = (whole.where("asked").select(F.col("id").alias("_q")).distinct()
                .join(dealt, F.col("_q") == F.col("id")).groupBy("id").agg(F.min("vector").alias("vector")))
-    parts = max(1, -(-queries.count() // QUERY_BLOCK))
-    routed = (queries.mapInArrow(_route(pivots, bounds, k), "query long, vector binary, cell int")
-              .select("*", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part"),
-                      F.explode(F.sequence(F.lit(0), blocks[F.col("cell")] - 1)).alias("block")))
-    data = (dealt.select("id", "vector", "cell", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-                         F.pmod(F.xxhash64("id"), blocks[F.col("cell")]).cast("int").alias("block")))
-    keys = ["cell", "part", "block"]
-    best = (routed.groupBy(*keys).cogroup(data.groupBy(*keys))
-            .applyInArrow(_best(k, width), "query long, id long, score long"))
+    routed = queries.mapInArrow(_route(pivots, bounds, k), "query long, vector binary, cell int")
+    best = (routed_rows(dealt, routed, sizes).repartition("cell", "block").sortWithinPartitions("cell", "block", "asked", "id")
+            .mapInArrow(_search(k, width), "query long, id long, score long"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "id", "score")

@@ -12,8 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from slotwise.llm import (components, decontamination, license_scan, packing, personal_data, quality, sharding,
+from slotwise.llm import (decontamination, license_scan, packing, personal_data, quality, sharding,
                           simhash, token_counts, url_filter, vector_search)
+from slotwise.operators import components
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -276,7 +277,7 @@ def test_license_short_forms_and_variants(spark):
 
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "DATA_BLOCK", 40)
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(vector_search, "ROWS_AT_ONCE", 7)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(4, 6))
     rows = [(i, [float(x) for x in centres[i % 4] + 0.1 * rng.normal(size=6)]) for i in range(200)]
@@ -296,6 +297,23 @@ def test_top_inner_products(spark, monkeypatch):
     assert vector_search.top_inner_products(empty, F.lit(True)).count() == 0
 
 
+def test_vectors_are_sent_once(spark, monkeypatch):
+    """More queries send no more copies of the vectors; queries go where a result may be."""
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(8, 6)) * 10
+    rows = [(i, [float(x) for x in centres[i % 8] + 0.01 * rng.normal(size=6)]) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "DATA_BLOCK", 40)
+    sent, kept = [], vector_search.routed_rows
+    monkeypatch.setattr(vector_search, "routed_rows", lambda *given: sent.append(kept(*given)) or sent[-1])
+    for every in (100, 2):
+        vector_search.top_inner_products(vectors, F.col("vec_id") % every == 0, k=5)
+        rows_sent = sent[-1].groupBy("asked").agg(F.count("*").alias("n"), F.countDistinct("cell", "block").alias("blocks")).collect()
+        n = {r["asked"]: r["n"] for r in rows_sent}
+        blocks = max(r["blocks"] for r in rows_sent)
+        assert n[False] == 1200 and n[True] < 1200 / every * blocks / 2
+
+
 @pytest.mark.parametrize("own", [[[10.0, 0.0]] * 2, [[10.0, 0.0]] * 11, [[10.0, float(i)] for i in range(11)]])
 def test_repeated_queries_leave_their_results(spark, own):
     """Copies of a query, also with other vectors, take no other row's place."""
