@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions.text import collapse_ws, display_description, strip_ws
 from slotwise.functions.tokens import text_pieces, text_tokens
 from slotwise.operators.catalog import canonical_resources
 from slotwise.operators.cleaning import duration_hours, in_window, parsable, with_parsed_times
+from slotwise.operators.ordering import with_positions
 from slotwise.policy import DEFAULT_COLOR, RESOURCES, ROOMS
+from slotwise.session import checkpoint_dir
 
 DAY_MS = 86_400_000
 MIN_WIDTH_MS = 216_000
@@ -26,9 +28,6 @@ MAX_WIDTH_MS = 30_239_999   # DAY * 0.35, truncated in double precision
 BAR_SHARE = 0.60            # share of a day the busiest day's bars fill
 GAP = 1.08                  # spacing between neighbouring bars, in widths
 
-# Booking ids whose bars are numbered together.
-ID_STRETCH = 10_000
-
 
 def selection_tokens(selection: list[str] | None) -> Column:
     """Selected names as stripped, lower-cased tokens."""
@@ -79,24 +78,18 @@ def width_ms(peak: Column) -> Column:
 def position_bars(bars: DataFrame) -> DataFrame:
     """Add slot_idx, n_day, width_ms, offset_days and x_pos.
 
-    slot_idx numbers a day's bars from 0 by (start_h, id, pos).  Bars are
-    counted by start time and by stretches of ``ID_STRETCH`` booking ids; a bar's number is the
-    count of all earlier stretches plus its place in its own.  No task sorts more
-    than one stretch, however many bars start at the same time.
+    slot_idx numbers a day's bars from 0 by (start_h, id, pos).  All bars are put in
+    order once, by ranges, and a day's first place is taken off, so no task holds a whole
+    day, however many bars it has or start at the same time.
     """
-    bars = bars.withColumn("_ids", F.floor(F.col("id") / ID_STRETCH))
-    keys = ["booking_date", "start_h", "_ids"]
-    by_day = Window.partitionBy("booking_date")
-    earlier = by_day.orderBy("start_h", "_ids").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-              .withColumn("n_day", F.sum("_n").over(by_day)))
-    peak = counts.agg(F.greatest(F.max("n_day"), F.lit(1)).alias("_peak"))
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy("id", "pos")) - 1
-    ranked = (bars.withColumn("_within", within).join(counts.drop("_n"), keys)
-              .crossJoin(F.broadcast(peak)))  # a single row
+    checkpoint_dir(bars.sparkSession)
+    # Ordering looks at its input twice; the bars are few beside the bookings that are scanned for them.
+    placed = with_positions(bars.checkpoint(), [F.col(c) for c in ("booking_date", "start_h", "id", "pos")], "_place")
+    days = placed.groupBy("booking_date").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("n_day"))
+    peak = days.agg(F.greatest(F.max("n_day"), F.lit(1)).alias("_peak"))
+    ranked = placed.join(days, "booking_date").crossJoin(F.broadcast(peak))  # a single row
     wid = width_ms(F.col("_peak"))
-    slot = (F.col("_before") + F.col("_within")).cast("int")
+    slot = (F.col("_place") - F.col("_first")).cast("int")
     offset = ((slot - (F.col("n_day") - F.lit(1)) / F.lit(2.0))
               * ((wid / F.lit(float(DAY_MS))) * F.lit(GAP)))
     micros = F.round(offset * F.lit(86_400_000_000.0)).cast("long")
@@ -105,7 +98,7 @@ def position_bars(bars: DataFrame) -> DataFrame:
             .withColumn("offset_days", offset)
             .withColumn("x_pos", F.timestamp_add("MICROSECOND", micros,
                                                  F.col("booking_date").cast("timestamp_ntz")))
-            .drop("_ids", "_before", "_within", "_peak"))
+            .drop("_place", "_first", "_peak"))
 
 
 def resource_timeline(bookings: DataFrame, catalog: DataFrame, as_of: dt.date | None,
