@@ -39,3 +39,9 @@ def test_resource_conflicts_are_merged(spark, capsys):
     rows, plan = _run(cf.resource_conflicts(_asked(spark), _stored(spark)), capsys)
     assert rows == [(7, 1, False), (7, 2, False)]
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_double_bookings_are_merged(spark, capsys):
+    rows, plan = _run(cf.resource_double_bookings(_stored(spark)), capsys)
+    assert rows == [(1, 2, "laser cutter, oven")]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
