@@ -45,3 +45,9 @@ def test_double_bookings_are_merged(spark, capsys):
     rows, plan = _run(cf.resource_double_bookings(_stored(spark)), capsys)
     assert rows == [(1, 2, "laser cutter, oven")]
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_first_clashes_are_merged(spark, capsys):
+    rows, plan = _run(cf._first_clashes(_asked(spark), _stored(spark), "resources"), capsys)
+    assert rows == [(7, 1)]
+    assert plan.count("SortMergeJoin") >= 1 and "BroadcastHashJoin" not in plan
