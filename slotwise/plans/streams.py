@@ -21,7 +21,8 @@ def stream_admission(spark: SparkSession, folder: str, policy: Policy, bookings_
     state = state or scratch_path(spark, f"{pre}-stream")
     adm = StreamAdmission(policy, bookings_path, table(spark, folder, f"{pre}_catalog"),
                           table(spark, folder, "notify_settings"), state)
-    run(spark, requests_dir or folder, file_glob or f"{pre}_requests.parquet",
+    # A stream reads a table of one file only by a pattern; braces match the very name, be it a file or a folder.
+    run(spark, requests_dir or f"{folder}/{{{pre}_requests.parquet}}", file_glob or "*.parquet",
         schemas.TABLES[f"{pre}_requests"], adm, state + "/_checkpoint", max_files_per_trigger)
     return adm
 

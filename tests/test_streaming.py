@@ -122,3 +122,18 @@ def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
     booked = adm.stored_bookings(spark)
     assert booked.where(F.col("payment_status").isNotNull()).count() == 0
     assert booked.count() == sum(1 for v in streamed.values() if v[0])
+
+
+@pytest.mark.parametrize("policy", [ROOMS], ids=lambda p: p.scope)
+def test_requests_in_several_files_are_streamed(spark, data_root, scratch, policy):
+    """The request table is a folder of files, not one file; requests of two dates."""
+    several, kind = os.path.join(scratch, "tables"), policy.scope[:-1]
+    for name in (f"{kind}_requests", f"{kind}_bookings", f"{kind}_catalog", "notify_settings"):
+        rows = table(spark, f"{data_root}/sf0.001", name)
+        if "booking_date" in rows.columns:
+            rows = rows.where("booking_date BETWEEN '2026-03-16' AND '2026-03-17'")
+        rows.repartition(3).write.parquet(os.path.join(several, f"{name}.parquet"))
+    adm = stream_admission(spark, several, policy, _booking_table(spark, several, f"{kind}_bookings", scratch),
+                           state=os.path.join(scratch, "state"))
+    asked = table(spark, several, f"{kind}_requests").select("id").distinct()
+    assert adm.decisions(spark).count() == asked.count() > 0
