@@ -10,7 +10,7 @@ from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.plans.common import table
 from slotwise.plans.streams import stream_admission
-from slotwise.policy import ROOMS
+from slotwise.policy import RESOURCES, ROOMS
 from slotwise.streaming import admission as stream
 
 
@@ -124,7 +124,7 @@ def test_resource_stream_equals_batch_in_id_order(spark, data_root, scratch):
     assert booked.count() == sum(1 for v in streamed.values() if v[0])
 
 
-@pytest.mark.parametrize("policy", [ROOMS], ids=lambda p: p.scope)
+@pytest.mark.parametrize("policy", [ROOMS, RESOURCES], ids=lambda p: p.scope)
 def test_requests_in_several_files_are_streamed(spark, data_root, scratch, policy):
     """The request table is a folder of files, not one file; requests of two dates."""
     several, kind = os.path.join(scratch, "tables"), policy.scope[:-1]
