@@ -138,3 +138,4 @@ def test_requests_in_several_files_are_streamed(spark, data_root, scratch, polic
     asked = table(spark, several, f"{kind}_requests").select("id").distinct()
     assert adm.decisions(spark).count() == asked.count() > 0
     assert adm.outbox(spark).count() == adm.decisions(spark).where("accepted").count() > 0
+    assert adm.stored_bookings(spark).count() == adm.decisions(spark).where("accepted").count() > 0
