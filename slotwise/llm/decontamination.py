@@ -265,7 +265,9 @@ def write_index(docs: DataFrame, path: str, keep: list[str], text: str = "text")
                     yield segment(texts, [c.slice(first, len(texts)) for c in kept])
                     texts, first, held = [], row + 1, 0
 
-    read.mapInArrow(run, schema).write.option("parquet.block.size", ROW_GROUP).parquet(path)
+    # A segment is large, so the size of a row group is looked at after each one, not first after a hundred.
+    (read.mapInArrow(run, schema).write.option("parquet.block.size", ROW_GROUP)
+     .option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1).parquet(path))
 
 
 def _ask(block, names: list[str], last: bool):
