@@ -4,43 +4,65 @@ The booking made first keeps its room; each other one moves to the first room of
 is free at its time.  Both steps go by creation time, so moving a booking never pushes out
 another.
 
-Dates don't touch each other.  On a date with up to some thousand movers they are folded
-in order.  On a larger one the rooms are filled one after the other: a room takes, in order, all
+Dates don't touch each other.  On a date with up to some hundred thousand movers they are placed
+in order by one task.  On a larger one the rooms are filled one after the other: a room takes, in order, all
 movers that fit, and only the others go on to the next room, which gives the same places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.operators.admission import FOLDED, first_come_first_served, not_blocked, slot_leaders
-from slotwise.operators.intervals import overlaps
+from slotwise.operators.admission import first_come_first_served, not_blocked, slot_leaders
+from slotwise.operators.ordering import with_positions
 from slotwise.operators.usage import held_time, stored_once
 from slotwise.policy import ROOMS
 
+PLACED = 500_000         # movers of a date that one task may place
 _SLOT = ["booking_date", "start_sec", "end_sec"]
 
 
+def _place(day: pa.Table, rooms: int) -> pa.Table:
+    """id and room number of each mover of a date that finds a place.  Rows with a room number are keepers.
+
+    Between two times at which some booking starts or ends nothing changes, so each such stretch has one
+    number, whose bits are the rooms taken then."""
+    day = day.sort_by([(c, "ascending") for c in ("undated", "created_at", "id")])
+    ids, starts, ends, numbers = (day[c].to_pylist() for c in ("id", "start_sec", "end_sec", "number"))
+    stretch = {at: k for k, at in enumerate(sorted({*starts, *ends}))}
+    taken, every, placed = [0] * len(stretch), (1 << rooms) - 1, []
+
+    def take(start: int, end: int, room: int) -> None:
+        for k in range(stretch[start], stretch[end]):
+            taken[k] |= room
+
+    for start, end, number in zip(starts, ends, numbers):
+        if number is not None:
+            take(start, end, 1 << number)
+    for id, start, end, number in zip(ids, starts, ends, numbers):
+        if number is None:
+            free = every & ~reduce(or_, taken[stretch[start]:stretch[end]])
+            if free:
+                take(start, end, free & -free)      # the lowest bit is the first room
+                placed.append((id, (free & -free).bit_length() - 1))
+    return pa.table({"id": pa.array([p[0] for p in placed], pa.int64()), "number": pa.array([p[1] for p in placed], pa.int64())})
+
+
 def _fold(movers: DataFrame, keepers: DataFrame, rooms: DataFrame) -> DataFrame:
-    """id and room key of each mover that finds a place; one row for each date."""
-    def place(taken: Column, m: Column) -> Column:
-        met = F.filter(taken, lambda t: overlaps(t["start_sec"], t["end_sec"], m["start_sec"], m["end_sec"]))
-        free = F.array_except(F.col("rooms"), F.transform(met, lambda t: t["key"]))
-        found = F.struct(m["id"].alias("id"), F.get(free, F.lit(0)).alias("key"), m["start_sec"].alias("start_sec"),
-                         m["end_sec"].alias("end_sec"))
-        return F.when(F.size(free) > 0, F.concat(taken, F.array(found))).otherwise(taken)
-
-    days = movers.groupBy("booking_date").agg(
-        F.array_sort(F.collect_list(F.struct("_ord", "id", "start_sec", "end_sec"))).alias("movers"))
-    # Keepers of a room don't overlap, so a date has few of them for each room.
-    held = keepers.join(rooms.select(F.col("key").alias("_key")), "_key").groupBy("booking_date").agg(F.collect_list(
-        F.struct(F.lit(None).cast("long").alias("id"), F.col("_key").alias("key"), "start_sec", "end_sec")).alias("held"))
-    names = rooms.agg(F.transform(F.array_sort(F.collect_list(F.struct("room", "key"))), lambda r: r["key"]).alias("rooms"))
-    none = F.array().cast("array<struct<id:bigint,key:string,start_sec:int,end_sec:int>>")
-    placed = F.aggregate("movers", F.coalesce("held", none), place)
-    return (days.join(held, "booking_date", "left").crossJoin(F.broadcast(names))  # a single row
-            .select(F.explode(F.filter(placed, lambda t: t["id"].isNotNull())).alias("p")).select("p.id", "p.key"))
+    """id and room key of each mover that finds a place; dates are spread over the tasks."""
+    numbered = with_positions(rooms, [F.col("room")], "number").select("key", "number").checkpoint()
+    count = numbered.count()
+    when = [*_SLOT, "id", "_ord.undated", "_ord.created_at"]
+    held = (keepers.join(movers.select("booking_date").distinct(), "booking_date", "left_semi")
+            .join(numbered, F.col("_key") == F.col("key")).select(*when, "number"))
+    days = movers.select(*when, F.lit(None).cast("long").alias("number")).unionByName(held)
+    placed = days.groupBy("booking_date").applyInArrow(lambda day: _place(day, count), "id long, number long")
+    return placed.join(numbered, "number").select("id", "key")
 
 
 def _room_by_room(movers: DataFrame, keepers: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -59,7 +81,7 @@ def _room_by_room(movers: DataFrame, keepers: DataFrame, rooms: DataFrame) -> Da
     return placed if placed is not None else movers.select("id", F.lit("").alias("key")).limit(0)
 
 
-def room_reassignments(bookings: DataFrame, catalog: DataFrame, folded: int = FOLDED) -> DataFrame:
+def room_reassignments(bookings: DataFrame, catalog: DataFrame, folded: int = PLACED) -> DataFrame:
     """The bookings that lose their room: ``id``, ``booking_date``, ``old_room`` as stored and
     ``new_room`` as the catalog spells it, null if none is free.
 
