@@ -56,7 +56,8 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
     """id, allowed: room or every resource is in the catalog (exact text),
     affiliation is in the policy's list, a room description fits.  With ``whole``
     the request's other columns stay."""
-    r = requests if distinct else distinct_requests(requests)
+    # Copies of a request have equal results, which are much smaller to compare than requests.
+    r = requests if distinct or not whole else distinct_requests(requests)
     aff_ok = F.coalesce(F.col("affiliation").isin(list(policy.affiliations)), F.lit(False))
     if policy.scope == "rooms":
         rooms = catalog.select(F.col("room").alias("_room")).distinct()
@@ -64,7 +65,7 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
         desc_ok = (F.col("booking_description").isNull()
                    | (F.length("booking_description") <= policy.description_limit))
         allowed = (F.col("_room").isNotNull() & aff_ok & desc_ok).alias("allowed")
-        return j.select(*(r.columns if whole else ["id"]), allowed)
+        return j.select(*r.columns, allowed) if whole else j.select("id", allowed).distinct()
     names = (catalog.where(F.col("resource").isNotNull())
              .select(F.col("resource").alias("_name")).distinct())
     items = r.select("id", aff_ok.alias("_aff_ok"), F.explode_outer("resources").alias("_item"))

@@ -36,6 +36,12 @@ def _shuffled(df, capsys):
     return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out))
 
 
+def test_allowed_values_compare_results_of_copies(spark, capsys):
+    found = va.allowed_values(_requests(spark), _catalog(spark), RESOURCES)
+    assert "person_name" not in _shuffled(found, capsys)
+    assert sorted(tuple(r) for r in found.collect()) == [(7, True), (8, False)]
+
+
 def test_busy_dates_are_not_filled_room_by_room(spark, monkeypatch):
     monkeypatch.setattr(reassignment, "_room_by_room", None)
     made = dt.datetime(2026, 3, 1)
