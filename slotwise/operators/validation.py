@@ -90,14 +90,15 @@ def _reason(policy: Policy) -> Column:
             .when(~F.col("allowed"), F.lit("not_allowed")))
 
 
-def validated(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
-    """Distinct requests with every rule column, ``allowed`` and ``reason``."""
+def validated(requests: DataFrame, catalog: DataFrame, policy: Policy, copies: bool = False) -> DataFrame:
+    """Distinct requests with every rule column, ``allowed`` and ``reason``.  With ``copies`` repeated
+    deliveries stay: whoever needs few columns compares only those."""
     # The catalog join stands between the checks and the reason, so that each
     # check is computed once and not for every rule that mentions it.
-    checks = with_checks(requests, policy)
+    checks = with_checks(requests, policy, distinct=copies)
     return (allowed_values(checks, catalog, policy, distinct=True, whole=True)
             .withColumn("reason", _reason(policy)))
 
 
 def validate(requests: DataFrame, catalog: DataFrame, policy: Policy) -> DataFrame:
-    return validated(requests, catalog, policy).select("id", "reason", "missing")
+    return validated(requests, catalog, policy, copies=True).select("id", "reason", "missing").distinct()

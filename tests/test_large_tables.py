@@ -42,6 +42,13 @@ def test_allowed_values_compare_results_of_copies(spark, capsys):
     assert sorted(tuple(r) for r in found.collect()) == [(7, True), (8, False)]
 
 
+def test_reasons_compare_results_of_copies(spark, capsys):
+    found = va.validate(_requests(spark), _catalog(spark), RESOURCES)
+    sent = _shuffled(found, capsys)
+    assert "missing" in sent and "person_name" not in sent
+    assert sorted((r["id"], r["reason"]) for r in found.collect()) == [(7, None), (8, "not_allowed")]
+
+
 def test_busy_dates_are_not_filled_room_by_room(spark, monkeypatch):
     monkeypatch.setattr(reassignment, "_room_by_room", None)
     made = dt.datetime(2026, 3, 1)
