@@ -109,7 +109,9 @@ def units_needed(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for policy in (ROOMS, RESOURCES):
         req, book, cat = _inputs(spark, folder, policy)
-        valid = va.validated(req, cat, policy).where("reason IS NULL")
+        held = "conference_type" if policy.scope == "rooms" else "resources"
+        valid = (va.validated(req, cat, policy, copies=True).where("reason IS NULL")
+                 .select("id", "booking_date", "start_sec", "end_sec", held).distinct())
         parts.append(with_scope(policy.scope, usage.units_needed(book, valid, policy.scope)))
     return parts[0].unionByName(parts[1])
 
