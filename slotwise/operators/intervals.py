@@ -50,7 +50,9 @@ def interval_join(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
     lb = with_bins(left, ls, le, "_lbin", width)
     rb = with_bins(right, rs, re_, "_rbin", width)
     cond = [lb[a] == rb[b] for a, b in on] + [lb["_lbin"] == rb["_rbin"]]
-    joined = lb.join(rb.hint("merge"), cond)
+    # The join passes the rows of ``right`` one after another, so pairs of one such row come out
+    # together, and what they repeat of it takes hardly any room in a file.
+    joined = rb.join(lb.hint("merge"), cond)
     meet = F.greatest(F.least(F.col(ls), F.col(le)), F.least(F.col(rs), F.col(re_)))
     return (joined
             .where(overlaps(F.col(ls), F.col(le), F.col(rs), F.col(re_)))

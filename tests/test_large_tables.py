@@ -49,6 +49,14 @@ def test_reasons_compare_results_of_copies(spark, capsys):
     assert sorted((r["id"], r["reason"]) for r in found.collect()) == [(7, None), (8, "not_allowed")]
 
 
+def test_pairs_of_a_booking_come_out_together(spark):
+    asked = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "r int, r_date date, r_s int, r_e int")
+    stored = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "b int, b_date date, b_s int, b_e int")
+    found = interval_join(asked, stored, [("r_date", "b_date")], ("r_s", "r_e"), ("b_s", "b_e")).collect()
+    assert len(found) == 400
+    assert sum(a["b"] != b["b"] for a, b in zip(found, found[1:])) == 19
+
+
 def test_busy_dates_are_not_filled_room_by_room(spark, monkeypatch):
     monkeypatch.setattr(reassignment, "_room_by_room", None)
     made = dt.datetime(2026, 3, 1)
