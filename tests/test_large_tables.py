@@ -66,3 +66,13 @@ def test_busy_dates_are_not_filled_room_by_room(spark, monkeypatch):
     rooms = _rows(spark, "room_catalog", [{"room": r} for r in ("Oak", "Yew", "Elm")])
     found = {r["id"]: r["new_room"] for r in reassignment.room_reassignments(stored, rooms).collect()}
     assert len(found) == 2101 and {k: v for k, v in found.items() if v} == {1: "Elm", 2: "Yew"}
+
+
+def test_room_messages_are_put_together_before_the_join(spark, capsys):
+    when = {"booking_date": DAY, "start_time": "09:00:00", "end_time": "10:00:00", "conference_type": "Oak"}
+    asked = _rows(spark, "room_requests", [{"id": 7, "submitted_at": dt.datetime(2026, 3, 1), **when}])
+    stored = _rows(spark, "room_bookings", [{"id": 1, "person_name": "Ada", **when}])
+    found = cf.room_conflict_messages(asked, stored)
+    sent = _shuffled(found, capsys)
+    assert "message#" in sent and "b_person#" not in sent
+    assert [r["message"] for r in found.collect()] == ["Existing booking in [Oak] by [Ada ()] from 09:00:00 to 10:00:00."]
