@@ -76,3 +76,14 @@ def test_room_messages_are_put_together_before_the_join(spark, capsys):
     sent = _shuffled(found, capsys)
     assert "message#" in sent and "b_person#" not in sent
     assert [r["message"] for r in found.collect()] == ["Existing booking in [Oak] by [Ada ()] from 09:00:00 to 10:00:00."]
+
+
+def test_what_empty_sets_share_is_found_before_the_join(spark, capsys):
+    stored = _rows(spark, "resource_bookings", [
+        {"id": k, "booking_date": DAY, "start_time": "12:00:00", "end_time": "14:00:00", "resource_type": text}
+        for k, text in enumerate([" , ", None, "Kiln, OVEN"])])
+    found = cf.shared_resources(_requests(spark), stored)
+    sent = _shuffled(found, capsys)
+    assert "b_shared#" in sent and "b_raw#" not in sent
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (7, 0, " , "), (7, 1, ""), (7, 2, "oven"), (8, 0, " , "), (8, 1, ""), (8, 2, "kiln")]
