@@ -16,7 +16,8 @@ from slotwise.functions.text import text_or_empty
 from slotwise.functions.times import strict_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.operators.intervals import build_keys, interval_join, lowest_overlapping, overlapping, probe_keys, token_set_join
+from slotwise.operators.intervals import (build_keys, busy_blocks, interval_join, lowest_overlapping, overlaps, probe_keys,
+                                          token_set_join)
 
 END_BEFORE_START = "End time must be after start time."
 
@@ -36,9 +37,9 @@ def request_times(requests: DataFrame) -> DataFrame:
 
 
 def _timed_requests(requests: DataFrame) -> DataFrame:
-    """Distinct requests that take part in clash tests: date set, valid
+    """Requests that take part in clash tests, copies included: date set, valid
     times and end after start."""
-    r = request_times(distinct_requests(requests))
+    r = request_times(requests)
     return r.where(F.col("booking_date").isNotNull() & F.col("start_sec").isNotNull()
                    & F.col("end_sec").isNotNull() & (F.col("end_sec") > F.col("start_sec")))
 
@@ -75,7 +76,7 @@ def room_message(room: Column, person: Column, company: Column, start: Column, e
 
 def _keyed_sides(requests: DataFrame, bookings: DataFrame, scope: str) -> tuple[DataFrame, DataFrame]:
     """Requests (request_id, r_date, r_key, r_s, r_e) and stored bookings (booking_id, b_date, b_key, b_s, b_e),
-    a row for each key by which they can meet: the room, or the resources."""
+    a row for each key by which they can meet: the room, or the resources.  Copies of a request stay."""
     if scope == "rooms":
         room = F.lower("conference_type")
         r = (_timed_requests(requests).where(F.col("conference_type").isNotNull())
@@ -96,13 +97,20 @@ _MEET = [("r_date", "b_date"), ("r_key", "b_key")], ("r_s", "r_e"), ("b_s", "b_e
 def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
     """Distinct ids of requests that clash with a stored booking.
 
-    Stored bookings are reduced to different (date, room or token, start, end) and tested by
-    a semi-join, so no pair is built however busy a room is.  Only stored dates
-    between the first and the last requested one are looked at."""
+    What stored bookings take of a room or resource on a date is reduced to blocks that don't touch, in
+    one row, so no pair is built however busy a room is, and a request is sent once for each
+    key.  Only stored dates between the first and the last requested one are looked at."""
     days = requests.agg(F.min("booking_date"), F.max("booking_date")).first()
     near = bookings.where(F.col("booking_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
     r, b = _keyed_sides(requests, near, scope)
-    return overlapping(r, b.drop("booking_id").distinct(), *_MEET).select(F.col("request_id").alias("id")).distinct()
+    # A booking that ends as or before it starts covers no time, but can clash: it stays apart.
+    apart = F.when(F.col("b_e") <= F.col("b_s"), F.struct("b_s", "b_e")).alias("apart")
+    taken = b.select("b_date", "b_key", apart, F.col("b_s").alias("start_sec"), F.col("b_e").alias("end_sec"))
+    busy = (busy_blocks(taken, ("b_date", "b_key", "apart")).groupBy("b_date", "b_key")
+            .agg(F.collect_list(F.struct("_from", "_to")).alias("busy")))
+    met = r.join(busy.hint("merge"), [F.col(a) == F.col(b) for a, b in _MEET[0]])
+    clash = F.exists("busy", lambda t: overlaps(F.col("r_s"), F.col("r_e"), t["_from"], t["_to"]))
+    return met.where(clash).select(F.col("request_id").alias("id")).distinct()
 
 
 def room_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -224,17 +232,17 @@ def resource_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     first = _first_clashes(requests, bookings, "resources")
     text = resource_message(shared_text(F.col("r_tokens"), F.col("b_tokens"), F.col("b_raw")),
                             *[F.col(c) for c in ("b_person", "b_company", "b_from", "b_to")])
-    whole = first.join(b, "booking_id").join(r.select("request_id", "r_tokens"), "request_id")
+    whole = first.join(b, "booking_id").join(r.select("request_id", "r_tokens").distinct(), "request_id")
     return _verdicts(requests, whole.select("request_id", "booking_id", text.alias("message")))
 
 
 def conflict_free(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
     """Distinct requests that clash with no stored booking and don't end before
     they start, all request columns unchanged."""
-    r = distinct_requests(requests)
     inverted = F.col("booking_date").isNotNull() & (strict_seconds(F.col("end_time")) <= strict_seconds(F.col("start_time")))
-    clear = r.where(~F.coalesce(inverted, F.lit(False)))
-    return clear.join(clashing_request_ids(r, bookings, scope), "id", "left_anti").select(*r.columns)
+    clear = requests.where(~F.coalesce(inverted, F.lit(False)))
+    free = clear.join(clashing_request_ids(requests, bookings, scope), "id", "left_anti")
+    return distinct_requests(free.select(*requests.columns))  # few are left to compare
 
 
 # ------------------------------------------------------- double bookings

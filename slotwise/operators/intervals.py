@@ -17,7 +17,7 @@ they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BIN_SECONDS = 3600
@@ -72,6 +72,23 @@ def overlapping(left: DataFrame, right: DataFrame, on: list[tuple[str, str]],
     return lb.join(rb.hint("merge"), cond, "left_semi").drop("_lbin")
 
 
+def covered_before(keys: list[str]) -> Column:
+    """Latest end among the key's spans that start earlier.  A key is a name
+    on a date, which has no more start times than a day has seconds."""
+    return F.max("end_sec").over(Window.partitionBy(*keys).orderBy("start_sec")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+
+
+def busy_blocks(taken: DataFrame, keys: tuple[str, ...] = ("booking_date", "key")) -> DataFrame:
+    """Spans of each key and date (``keys``, start_sec, end_sec), those that overlap or touch as
+    one, from ``_from`` to ``_to``."""
+    spans = (taken.groupBy(*keys, "start_sec").agg(F.max("end_sec").alias("end_sec"))
+             .withColumn("_before", covered_before(list(keys))))
+    apart = F.coalesce((F.col("start_sec") > F.col("_before")).cast("int"), F.lit(1))
+    return (spans.withColumn("_block", F.sum(apart).over(Window.partitionBy(*keys).orderBy("start_sec")))
+            .groupBy(*keys, "_block").agg(F.min("start_sec").alias("_from"), F.max("end_sec").alias("_to")).drop("_block"))
+
+
 # Widths of the spans of time that form a tree: seconds, minutes, quarters of an hour, hours and
 # quarters of a day.  Each divides the next.
 WIDTHS = [1, 60, 900, 3600, 21600]

@@ -13,7 +13,7 @@ from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.catalog import canonical_catalog
 from slotwise.operators.cleaning import with_parsed_times
 from slotwise.operators.conflicts import stored_intervals
-from slotwise.operators.intervals import build_keys, probe_keys
+from slotwise.operators.intervals import build_keys, busy_blocks, covered_before, probe_keys
 
 ROOM_DAY = (0, 24 * 3600 - 1)
 RESOURCE_DAY = (9 * 3600, 18 * 3600)
@@ -102,19 +102,12 @@ def _by_name(bookings: DataFrame, scope: str) -> DataFrame:
     return held.select("booking_date", "start_sec", "end_sec", name.alias("name")).where("name IS NOT NULL")
 
 
-def _covered_before(keys: list[str]) -> Column:
-    """Latest end among the key's spans that start earlier.  A key is a name
-    on a date, which has no more start times than a day has seconds."""
-    return F.max("end_sec").over(Window.partitionBy(*keys).orderBy("start_sec")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-
-
 def monthly_occupancy(bookings: DataFrame, scope: str) -> DataFrame:
     """Bookings and covered seconds of each name and month; time that several
     bookings hold counts once."""
     spans = (_by_name(bookings, scope).groupBy("name", "booking_date", "start_sec")
              .agg(F.max("end_sec").alias("end_sec"), F.count(F.lit(1)).alias("n")))
-    before = F.coalesce(_covered_before(["name", "booking_date"]), F.lit(0))
+    before = F.coalesce(covered_before(["name", "booking_date"]), F.lit(0))
     new = F.greatest(F.col("end_sec") - F.greatest("start_sec", "_before"), F.lit(0))
     return (spans.withColumn("_before", before).groupBy("name", _month())
             .agg(F.sum("n").alias("bookings"), F.sum(new).cast("long").alias("busy_seconds")))
@@ -133,7 +126,7 @@ def free_slots(bookings: DataFrame, names: DataFrame, scope: str, as_of: dt.date
     days = names.select("key", F.explode(F.sequence(first, F.date_add(first, FREE_DAYS - 1))).alias("booking_date"))
     taken = _by_name(soon, scope).select(F.col("name").alias("key"), "booking_date", "start_sec", "end_sec")
     if scope == "resources":
-        every = _blocks(held_time(soon).where(F.size(text_tokens(F.col("resource_type"))) == 0)
+        every = busy_blocks(held_time(soon).where(F.size(text_tokens(F.col("resource_type"))) == 0)
                         .select("booking_date", F.lit("").alias("key"), "start_sec", "end_sec"))
         every = every.select("booking_date", F.col("_from").alias("start_sec"), F.col("_to").alias("end_sec"))
         taken = taken.unionByName(days.join(every, "booking_date").select(*taken.columns))
@@ -141,22 +134,11 @@ def free_slots(bookings: DataFrame, names: DataFrame, scope: str, as_of: dt.date
     ends = days.select("key", "booking_date", F.lit(closes).alias("start_sec"), F.lit(closes).alias("end_sec"))
     spans = (taken.unionByName(ends).withColumn("start_sec", F.least("start_sec", F.lit(closes)))
              .groupBy("key", "booking_date", "start_sec").agg(F.max("end_sec").alias("end_sec"))
-             .withColumn("_from", F.greatest(F.coalesce(_covered_before(["key", "booking_date"]), F.lit(opens)), F.lit(opens))))
+             .withColumn("_from", F.greatest(F.coalesce(covered_before(["key", "booking_date"]), F.lit(opens)), F.lit(opens))))
     return (spans.where("start_sec > _from").join(names, "key")
             .select("name", "booking_date", _clock(F.col("_from")).alias("free_from"), _clock(F.col("start_sec")).alias("free_to")))
 
 
-def _blocks(taken: DataFrame) -> DataFrame:
-    """Spans of each key and date (booking_date, key, start_sec, end_sec), those that
-    overlap or touch as one."""
-    day = Window.partitionBy("booking_date", "key").orderBy("start_sec")
-    spans = (taken.groupBy("booking_date", "key", "start_sec").agg(F.max("end_sec").alias("end_sec"))
-             .withColumn("_before", _covered_before(["booking_date", "key"])))
-    apart = F.coalesce((F.col("start_sec") > F.col("_before")).cast("int"), F.lit(1))
-    return (spans.withColumn("_block", F.sum(apart).over(day)).groupBy("booking_date", "key", "_block")
-            .agg(F.min("start_sec").alias("_from"), F.max("end_sec").alias("_to")).drop("_block"))
-
-
 def alternative_times(decisions: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
     """The next free time on the same date for each request refused for a clash:
     ``id``, ``new_start`` and ``new_end``, both null if there is none before closing time.
@@ -177,7 +159,7 @@ def alternative_times(decisions: DataFrame, bookings: DataFrame, scope: str) ->
                  .select(*span, F.explode(build_keys("tokens")).alias("key")))
         asked = refused.select("id", *span, wanted).select("id", *span, F.explode(probe_keys("tokens")).alias("key"))
     # What a request meets on its date: disjoint blocks of each of its resources.
-    met = (asked.join(_blocks(taken), ["booking_date", "key"]).where("_to > start_sec").groupBy("id", "start_sec", "end_sec")
+    met = (asked.join(busy_blocks(taken), ["booking_date", "key"]).where("_to > start_sec").groupBy("id", "start_sec", "end_sec")
            .agg(F.array_sort(F.collect_set(F.struct("_from", "_to"))).alias("blocks")))
     length = F.col("end_sec") - F.col("start_sec")
     # Blocks come by their start, so one that is passed can't stand in the way again.

@@ -49,6 +49,22 @@ def test_reasons_compare_results_of_copies(spark, capsys):
     assert sorted((r["id"], r["reason"]) for r in found.collect()) == [(7, None), (8, "not_allowed")]
 
 
+def test_requests_are_not_copied_for_each_hour(spark, capsys):
+    """A booking that ends before it starts clashes with what spans it, and only with that."""
+    times = [("09:00:00", "10:00:00"), ("10:00:00", "11:30:00"), ("12:30:00", "12:00:00"), ("15:00:00", "15:00:00")]
+    stored = _rows(spark, "resource_bookings", [
+        {"id": k, "booking_date": DAY, "start_time": s, "end_time": e, "resource_type": "oven"} for k, (s, e) in enumerate(times)])
+    asked = [("11:30:00", "12:15:00"), ("11:30:00", "13:00:00"), ("09:59:59", "10:00:01"), ("14:00:00", "15:00:00"),
+             ("14:59:00", "15:01:00")]
+    requests = _rows(spark, "resource_requests", [
+        {"id": k, "submitted_at": dt.datetime(2026, 3, 1), "booking_date": DAY, "start_time": s, "end_time": e,
+         "resources": ["Oven"]} for k, (s, e) in enumerate(asked)])
+    found = cf.clashing_request_ids(requests, stored, "resources")
+    assert "bin#" not in _shuffled(found, capsys)
+    pairs = {r[0] for r in cf.resource_conflicts(requests, stored).collect()}
+    assert {r[0] for r in found.collect()} == pairs == {1, 2, 4}
+
+
 def test_pairs_of_a_booking_come_out_together(spark):
     asked = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "r int, r_date date, r_s int, r_e int")
     stored = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "b int, b_date date, b_s int, b_e int")
