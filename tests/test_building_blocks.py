@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators.intervals import interval_join, token_set_join
 from slotwise.operators.ordering import with_positions
+from slotwise.operators.requesters import _keyed
 
 # Times cluster on bin edges (multiples of 3600) to probe boundaries.
 times = st.one_of(st.integers(0, 86399), st.sampled_from([0, 3599, 3600, 3601, 7200, 86399]))
@@ -51,3 +52,12 @@ def test_positions_follow_order_with_nulls_and_ties(spark):
     got = with_positions(df, [F.col("k").asc_nulls_first(), F.col("id")], "pos", parts=6).collect()
     order = sorted(data, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[0]))
     assert sorted((r["pos"], r["id"]) for r in got) == [(p, r[0]) for p, r in enumerate(order)]
+
+
+def test_names_are_cleaned_once_for_each_booking(spark):
+    """Telling which bookings have a key takes none of the costly steps that make the keys."""
+    rows = spark.createDataFrame([(1, "a@b.c", " Ann \t Lee", "ACME"), (2, None, "　", "x"), (3, "no", None, None)],
+                                 "id long, email string, person_name string, company_name string")
+    known = _keyed(rows, 0).where("known")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2
+    assert [tuple(r) for r in known.collect()] == [(1, "a@b.c", "ann lee\nacme", True)]
