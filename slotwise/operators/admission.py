@@ -190,30 +190,44 @@ def slot_leaders(cands: DataFrame) -> DataFrame:
     return cands.groupBy(*slot).agg(F.min("_ord").alias("_ord")).withColumn("id", F.col("_ord.id"))
 
 
+def _judged(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
+            order) -> tuple[DataFrame, DataFrame]:
+    """Distinct requests with their order, times and failed rule, and the ids of those accepted."""
+    checkpoint_dir(requests.sparkSession)
+    v = validated(requests, catalog, policy).select(*requests.columns, "start_sec", "end_sec", "reason")
+    # Reused by every later step: computed once.
+    v = v.withColumn("_ord", order(v)).checkpoint()
+    return v, accepted_in_order(v.where(F.col("reason").isNull()), bookings, policy)
+
+
+def _with_outcome(judged: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``judged`` with ``accepted``, the final ``reason`` and what else the rows of ``accepted`` hold.
+    Requests that fail a rule are done with, and are not sent to meet the accepted ones."""
+    won = accepted.withColumn("accepted", F.lit(True))
+    valid = (judged.where(F.col("reason").isNull()).join(won, "id", "left")
+             .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+             .withColumn("reason", F.when(~F.col("accepted"), F.lit(CONFLICT))))
+    failed = judged.where(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
+    return valid.unionByName(failed, allowMissingColumns=True)
+
+
 def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
            order=arrival_order) -> DataFrame:
     """Decisions for distinct requests: id, accepted, reason, plus the
     order and request columns needed to store accepted ones."""
-    checkpoint_dir(requests.sparkSession)
-    v = validated(requests, catalog, policy)
-    # Reused by every later step: computed once.
-    v = v.withColumn("_ord", order(v)).checkpoint()
-    accepted = accepted_in_order(v.where(F.col("reason").isNull()), bookings, policy).withColumn("_acc", F.lit(True))
-    out = v.join(accepted, "id", "left")
-    reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(
-        F.col("_acc").isNull(), F.lit(CONFLICT))
-    return (out.withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull())
-            .drop("_acc"))
+    return _with_outcome(*_judged(requests, bookings, catalog, policy, order))
+
+
+def _booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
+    """booking_id for accepted requests: base_id + 1, + 2, ... following (booking_date, order)."""
+    ranked = with_positions(accepted.select("id", "booking_date", "_ord"),
+                            [F.col("booking_date").asc_nulls_first(), F.col("_ord")], "_pos")
+    return ranked.select("id", (F.lit(base_id) + F.col("_pos") + 1).alias("booking_id"))
 
 
 def assign_booking_ids(decisions: DataFrame, base_id: int) -> DataFrame:
-    """booking_id for accepted rows: base_id + 1, + 2, ... following
-    (booking_date, order); null for rejected rows."""
-    acc = decisions.where("accepted").select("id", "booking_date", "_ord")
-    ranked = with_positions(acc, [F.col("booking_date").asc_nulls_first(), F.col("_ord")], "_pos")
-    ids = ranked.select("id", (F.lit(base_id) + F.col("_pos") + 1).alias("booking_id"))
-    return decisions.join(ids, "id", "left")
+    """``decisions`` with a new booking_id for accepted rows; null for rejected rows."""
+    return decisions.join(_booking_ids(decisions.where("accepted"), base_id), "id", "left")
 
 
 def max_id(df: DataFrame) -> int:
@@ -225,8 +239,9 @@ def admit(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
           order=arrival_order, top: int | None = None) -> DataFrame:
     """Full decisions with booking ids above ``top`` (without it, above all of ``bookings``);
     see ``decisions_view`` for the published columns and ``accepted_bookings`` for rows to store."""
-    d = decide(requests, bookings, catalog, policy, order)
-    return assign_booking_ids(d, max_id(bookings) if top is None else top)
+    judged, accepted = _judged(requests, bookings, catalog, policy, order)
+    ids = _booking_ids(judged.join(accepted, "id", "left_semi"), max_id(bookings) if top is None else top)
+    return _with_outcome(judged, ids)
 
 
 def decisions_view(admitted: DataFrame) -> DataFrame:

@@ -68,10 +68,16 @@ def allowed_values(requests: DataFrame, catalog: DataFrame, policy: Policy,
         return j.select(*r.columns, allowed) if whole else j.select("id", allowed).distinct()
     names = (catalog.where(F.col("resource").isNotNull())
              .select(F.col("resource").alias("_name")).distinct())
+    r = r.where(F.col("id").isNotNull())
     items = r.select("id", aff_ok.alias("_aff_ok"), F.explode_outer("resources").alias("_item"))
-    matched = (items.join(names, items["_item"] == names["_name"], "left")
-               .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull() & F.col("_aff_ok")).alias("allowed")))
-    return r.join(matched, "id") if whole else matched
+    if whole:
+        # Few requests ask for nothing or for something unknown: only their ids have to meet the whole requests.
+        unknown = (items.join(names, items["_item"] == names["_name"], "left_anti")
+                   .select(F.col("id").alias("_unknown")).distinct())
+        return r.join(unknown, r["id"] == unknown["_unknown"], "left").select(
+            *r.columns, (F.col("_unknown").isNull() & aff_ok).alias("allowed"))
+    return (items.join(names, items["_item"] == names["_name"], "left")
+            .groupBy("id").agg(F.bool_and(F.col("_name").isNotNull() & F.col("_aff_ok")).alias("allowed")))
 
 
 def _reason(policy: Policy) -> Column:

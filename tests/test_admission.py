@@ -44,6 +44,17 @@ def test_rejected_request_blocks_nobody(spark):
     assert len(set(ids)) == 3 and min(ids) > 0 and got[2]["booking_id"] is None
 
 
+def test_requests_travel_whole_only_once(spark):
+    """Comparing requests sends their people and times along; telling what they may ask for, and what
+    came of them, does not."""
+    catalog = spark.createDataFrame([(1, "Laser", None, None)], schemas.RESOURCE_CATALOG)
+    reqs = spark.createDataFrame([_res_request(1, ["Laser"], "10:00:00", "11:00:00"), _res_request(2, [], "10:00:00", "11:00:00"),
+                                  _res_request(3, ["Laser", "Boat"], "12:00:00", "13:00:00")], schemas.RESOURCE_REQUESTS)
+    decided = ad.decide(reqs, spark.createDataFrame([], schemas.RESOURCE_BOOKINGS), catalog, RESOURCES)
+    assert set(decided.columns) == {*reqs.columns, "start_sec", "end_sec", "reason", "_ord", "accepted"}
+    assert {r["id"]: r["reason"] for r in decided.collect()} == {1: None, 2: "missing", 3: "not_allowed"}
+
+
 def _sequential(v, pairs_clash, policy):
     """The sequential rule, one request at a time."""
     accepted, out = [], {}
