@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from slotwise import schemas
 from slotwise.functions.text import collapse_ws
 from slotwise.functions.tokens import list_tokens, pack_list
-from slotwise.operators.conflicts import clashing_request_ids
+from slotwise.operators.conflicts import clear_of_bookings
 from slotwise.operators.intervals import build_keys, interval_join, overlapping, overlaps, probe_keys, token_set_join
 from slotwise.operators.messages import append_outbox, outbox
 from slotwise.operators.ordering import with_positions
@@ -173,11 +173,8 @@ def _key(policy: Policy) -> Column:
 def accepted_in_order(valid: DataFrame, bookings: DataFrame, policy: Policy) -> DataFrame:
     """Ids of valid requests accepted in ``_ord`` order: those that clash neither with
     a stored booking nor with a request accepted before."""
-    stored_clash = clashing_request_ids(valid, bookings, policy.scope)
-    cands = (valid.join(stored_clash, "id", "left_anti")
-             .withColumn("_key", _key(policy))
-             .select("id", "_ord", "booking_date", "start_sec", "end_sec", "_key")).checkpoint()
-    return first_come_first_served(slot_leaders(cands).checkpoint(), policy)
+    asked = valid.select("id", "_ord", "booking_date", "start_sec", "end_sec", _key(policy).alias("_key"))
+    return first_come_first_served(slot_leaders(clear_of_bookings(asked, bookings, policy.scope)).checkpoint(), policy)
 
 
 def slot_leaders(cands: DataFrame) -> DataFrame:
@@ -200,6 +197,17 @@ def _judged(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy
     return v, accepted_in_order(v.where(F.col("reason").isNull()), bookings, policy)
 
 
+def decide_valid(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
+                 order=arrival_order) -> DataFrame:
+    """As ``decide``, but only requests that pass validation, with what they ask for and without the people
+    behind them.  Copies of a request are compared by these few columns."""
+    checkpoint_dir(requests.sparkSession)
+    item = "conference_type" if policy.scope == "rooms" else "resources"
+    v = validated(requests, catalog, policy, copies=True).where(F.col("reason").isNull())
+    v = v.select("id", "booking_date", "start_sec", "end_sec", item, "reason", order(v).alias("_ord")).distinct().checkpoint()
+    return _with_outcome(v, accepted_in_order(v, bookings, policy))
+
+
 def _with_outcome(judged: DataFrame, accepted: DataFrame) -> DataFrame:
     """``judged`` with ``accepted``, the final ``reason`` and what else the rows of ``accepted`` hold.
     Requests that fail a rule are done with, and are not sent to meet the accepted ones."""
@@ -218,7 +226,7 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     return _with_outcome(*_judged(requests, bookings, catalog, policy, order))
 
 
-def _booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
+def booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
     """booking_id for accepted requests: base_id + 1, + 2, ... following (booking_date, order)."""
     ranked = with_positions(accepted.select("id", "booking_date", "_ord"),
                             [F.col("booking_date").asc_nulls_first(), F.col("_ord")], "_pos")
@@ -227,7 +235,7 @@ def _booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
 
 def assign_booking_ids(decisions: DataFrame, base_id: int) -> DataFrame:
     """``decisions`` with a new booking_id for accepted rows; null for rejected rows."""
-    return decisions.join(_booking_ids(decisions.where("accepted"), base_id), "id", "left")
+    return decisions.join(booking_ids(decisions.where("accepted"), base_id), "id", "left")
 
 
 def max_id(df: DataFrame) -> int:
@@ -240,7 +248,7 @@ def admit(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     """Full decisions with booking ids above ``top`` (without it, above all of ``bookings``);
     see ``decisions_view`` for the published columns and ``accepted_bookings`` for rows to store."""
     judged, accepted = _judged(requests, bookings, catalog, policy, order)
-    ids = _booking_ids(judged.join(accepted, "id", "left_semi"), max_id(bookings) if top is None else top)
+    ids = booking_ids(judged.join(accepted, "id", "left_semi"), max_id(bookings) if top is None else top)
     return _with_outcome(judged, ids)
 
 

@@ -16,8 +16,8 @@ from slotwise.functions.text import text_or_empty
 from slotwise.functions.times import strict_seconds
 from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
-from slotwise.operators.intervals import (build_keys, busy_blocks, interval_join, lowest_overlapping, overlaps, probe_keys,
-                                          token_set_join)
+from slotwise.operators.intervals import (TOKEN, build_keys, busy_blocks, day_kind, interval_join, lowest_overlapping,
+                                          overlaps, probe_keys, token_set_join)
 
 END_BEFORE_START = "End time must be after start time."
 
@@ -78,17 +78,20 @@ def _keyed_sides(requests: DataFrame, bookings: DataFrame, scope: str) -> tuple[
     """Requests (request_id, r_date, r_key, r_s, r_e) and stored bookings (booking_id, b_date, b_key, b_s, b_e),
     a row for each key by which they can meet: the room, or the resources.  Copies of a request stay."""
     if scope == "rooms":
-        room = F.lower("conference_type")
         r = (_timed_requests(requests).where(F.col("conference_type").isNotNull())
-             .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"), room.alias("r_key"),
-                     F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
-        b = (stored_intervals(bookings).where(F.col("conference_type").isNotNull())
-             .select(F.col("id").alias("booking_id"), F.col("booking_date").alias("b_date"), room.alias("b_key"),
-                     F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e")))
-        return r, b
-    r, b = _resource_sides(requests, bookings)
-    return (r.select("request_id", "r_date", F.explode(probe_keys("r_tokens")).alias("r_key"), "r_s", "r_e"),
-            b.select("booking_id", "b_date", F.explode(build_keys("b_tokens")).alias("b_key"), "b_s", "b_e"))
+             .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"),
+                     F.lower("conference_type").alias("r_key"), F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
+    else:
+        r = _resource_requests(requests).select("request_id", "r_date", F.explode(probe_keys("r_tokens")).alias("r_key"), "r_s", "r_e")
+    return r, _keyed_bookings(bookings, scope)
+
+
+def _keyed_bookings(bookings: DataFrame, scope: str) -> DataFrame:
+    if scope == "rooms":
+        return (stored_intervals(bookings).where(F.col("conference_type").isNotNull())
+                .select(F.col("id").alias("booking_id"), F.col("booking_date").alias("b_date"),
+                        F.lower("conference_type").alias("b_key"), F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e")))
+    return _resource_bookings(bookings).select("booking_id", "b_date", F.explode(build_keys("b_tokens")).alias("b_key"), "b_s", "b_e")
 
 
 _MEET = [("r_date", "b_date"), ("r_key", "b_key")], ("r_s", "r_e"), ("b_s", "b_e")
@@ -100,17 +103,52 @@ def clashing_request_ids(requests: DataFrame, bookings: DataFrame, scope: str) -
     What stored bookings take of a room or resource on a date is reduced to blocks that don't touch, in
     one row, so no pair is built however busy a room is, and a request is sent once for each
     key.  Only stored dates between the first and the last requested one are looked at."""
+    r, b = _keyed_sides(requests, _near(requests, bookings), scope)
+    met = r.join(_busy(b).hint("merge"), [F.col(a) == F.col(b) for a, b in _MEET[0]])
+    return met.where(_in_busy("r_s", "r_e")).select(F.col("request_id").alias("id")).distinct()
+
+
+def _near(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Bookings from the first to the last requested date."""
     days = requests.agg(F.min("booking_date"), F.max("booking_date")).first()
-    near = bookings.where(F.col("booking_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
-    r, b = _keyed_sides(requests, near, scope)
+    return bookings.where(F.col("booking_date").between(F.lit(days[0]).cast("date"), F.lit(days[1]).cast("date")))
+
+
+def _busy(b: DataFrame) -> DataFrame:
+    """What keyed bookings take: one row of blocks, ``busy``, for each b_date and b_key."""
     # A booking that ends as or before it starts covers no time, but can clash: it stays apart.
     apart = F.when(F.col("b_e") <= F.col("b_s"), F.struct("b_s", "b_e")).alias("apart")
     taken = b.select("b_date", "b_key", apart, F.col("b_s").alias("start_sec"), F.col("b_e").alias("end_sec"))
-    busy = (busy_blocks(taken, ("b_date", "b_key", "apart")).groupBy("b_date", "b_key")
+    return (busy_blocks(taken, ("b_date", "b_key", "apart")).groupBy("b_date", "b_key")
             .agg(F.collect_list(F.struct("_from", "_to")).alias("busy")))
-    met = r.join(busy.hint("merge"), [F.col(a) == F.col(b) for a, b in _MEET[0]])
-    clash = F.exists("busy", lambda t: overlaps(F.col("r_s"), F.col("r_e"), t["_from"], t["_to"]))
-    return met.where(clash).select(F.col("request_id").alias("id")).distinct()
+
+
+def _in_busy(start: str, end: str) -> Column:
+    """Whether a request overlaps one of the blocks ``busy``, which may be null."""
+    return F.coalesce(F.exists("busy", lambda t: overlaps(F.col(start), F.col(end), t["_from"], t["_to"])), F.lit(False))
+
+
+def clear_of_bookings(requests: DataFrame, bookings: DataFrame, scope: str) -> DataFrame:
+    """Requests that clash with no stored booking.  They hold id (one row each), booking_date, start_sec, a later
+    end_sec and ``_key``: the lower-cased room, or the token set.
+
+    Bookings without resources block all requests of their date, and a request without resources meets all
+    bookings.  Either is one row of blocks for each date, so it is looked up without sending
+    requests anywhere; only those that pass are sent to meet the bookings of their resources."""
+    near = _near(requests, bookings)
+    if scope == "rooms":
+        met = requests.join(_busy(_keyed_bookings(near, scope)).hint("merge"), (F.col("booking_date") == F.col("b_date"))
+                            & (F.col("_key") == F.col("b_key")), "left")
+        return met.where(~_in_busy("start_sec", "end_sec")).select(*requests.columns)
+    b = _keyed_bookings(near, scope)
+    whole_days = _busy(b.where(F.col("b_key.kind") != TOKEN))
+    passed = (requests.join(F.broadcast(whole_days), (F.col("booking_date") == F.col("b_date"))
+                            & (F.col("b_key.kind") == day_kind("_key")), "left")
+              .where(~_in_busy("start_sec", "end_sec")).select(*requests.columns))
+    asked = passed.select("id", "booking_date", "start_sec", "end_sec", F.explode("_key").alias("_token"))
+    by_token = _busy(b.where(F.col("b_key.kind") == TOKEN))
+    met = asked.join(by_token.hint("merge"), (F.col("booking_date") == F.col("b_date")) & (F.col("_token") == F.col("b_key.token")))
+    return passed.join(met.where(_in_busy("start_sec", "end_sec")).select("id").distinct(), "id", "left_anti")
 
 
 def room_conflicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -145,19 +183,21 @@ def resource_message(shared: Column, person: Column, company: Column, start: Col
     return F.concat(F.lit(_HOLDS), shared, _holder(person, company, start, end))
 
 
-def _resource_sides(requests: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    r = (_timed_requests(requests)
-         .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"),
-                 list_tokens(F.col("resources")).alias("r_tokens"),
-                 F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
-    b = (stored_intervals(bookings)
-         .select(F.col("id").alias("booking_id"), F.col("booking_date").alias("b_date"),
-                 text_tokens(F.col("resource_type")).alias("b_tokens"),
-                 F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e"),
-                 F.col("resource_type").alias("b_raw"), F.col("person_name").alias("b_person"),
-                 F.col("company_name").alias("b_company"), F.col("start_text").alias("b_from"),
-                 F.col("end_text").alias("b_to")))
-    return r, b
+def _resource_requests(requests: DataFrame) -> DataFrame:
+    return (_timed_requests(requests)
+            .select(F.col("id").alias("request_id"), F.col("booking_date").alias("r_date"),
+                    list_tokens(F.col("resources")).alias("r_tokens"),
+                    F.col("start_sec").alias("r_s"), F.col("end_sec").alias("r_e")))
+
+
+def _resource_bookings(bookings: DataFrame) -> DataFrame:
+    return (stored_intervals(bookings)
+            .select(F.col("id").alias("booking_id"), F.col("booking_date").alias("b_date"),
+                    text_tokens(F.col("resource_type")).alias("b_tokens"),
+                    F.col("start_sec").alias("b_s"), F.col("end_sec").alias("b_e"),
+                    F.col("resource_type").alias("b_raw"), F.col("person_name").alias("b_person"),
+                    F.col("company_name").alias("b_company"), F.col("start_text").alias("b_from"),
+                    F.col("end_text").alias("b_to")))
 
 
 def resource_pairs(requests: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -165,7 +205,7 @@ def resource_pairs(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     end of the booking's message.  One equi-join on (date, token key, bin):
     shared tokens, and the marker keys through which an empty set meets
     every resource that day (see ``intervals.token_set_join``)."""
-    r, b = _resource_sides(requests, bookings)
+    r, b = _resource_requests(requests), _resource_bookings(bookings)
     # If a set is empty, what the pair shares depends on the booking alone; so does a message's end.
     none = F.array().cast("array<string>")
     b = b.select("booking_id", "b_date", "b_tokens", "b_s", "b_e",
@@ -228,7 +268,7 @@ def room_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def resource_verdicts(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     """As ``room_verdicts``, for requests that share a resource with a booking."""
-    r, b = _resource_sides(requests, bookings)
+    r, b = _resource_requests(requests), _resource_bookings(bookings)
     first = _first_clashes(requests, bookings, "resources")
     text = resource_message(shared_text(F.col("r_tokens"), F.col("b_tokens"), F.col("b_raw")),
                             *[F.col(c) for c in ("b_person", "b_company", "b_from", "b_to")])

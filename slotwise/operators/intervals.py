@@ -160,8 +160,12 @@ TOKEN, ALL, EMPTY = 0, 1, 2
 def probe_keys(tokens: str) -> Column:
     """Keys of the probing side (requests, or the first of two bookings)."""
     own = F.transform(F.col(tokens), lambda t: F.struct(F.lit(TOKEN).alias("kind"), t.alias("token")))
-    marker = F.when(F.size(tokens) == 0, F.lit(ALL)).otherwise(F.lit(EMPTY))
-    return F.concat(own, F.array(F.struct(marker.alias("kind"), F.lit("").alias("token"))))
+    return F.concat(own, F.array(F.struct(day_kind(tokens).alias("kind"), F.lit("").alias("token"))))
+
+
+def day_kind(tokens: str) -> Column:
+    """The marker by which a request meets bookings whatever their resources: there is one set of them for each date."""
+    return F.when(F.size(tokens) == 0, F.lit(ALL)).otherwise(F.lit(EMPTY))
 
 
 def build_keys(tokens: str) -> Column:

@@ -13,7 +13,7 @@ from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.catalog import canonical_catalog
 from slotwise.operators.cleaning import with_parsed_times
 from slotwise.operators.conflicts import stored_intervals
-from slotwise.operators.intervals import build_keys, busy_blocks, covered_before, probe_keys
+from slotwise.operators.intervals import TOKEN, build_keys, busy_blocks, covered_before, day_kind
 
 ROOM_DAY = (0, 24 * 3600 - 1)
 RESOURCE_DAY = (9 * 3600, 18 * 3600)
@@ -150,22 +150,45 @@ def alternative_times(decisions: DataFrame, bookings: DataFrame, scope: str) ->
     stored = stored_intervals(bookings.where(F.col("booking_date").between(*[F.lit(d).cast("date") for d in days])))
     span = ["booking_date", "start_sec", "end_sec"]
     if scope == "rooms":
-        closes, room = ROOM_DAY[1], F.lower("conference_type").alias("key")
-        taken, asked = accepted.select(*span, room).unionByName(stored.select(*span, room)), refused.select("id", *span, room)
-    else:
-        closes = RESOURCE_DAY[1]
-        wanted, held = list_tokens(F.col("resources")).alias("tokens"), text_tokens(F.col("resource_type")).alias("tokens")
-        taken = (accepted.select(*span, wanted).unionByName(stored.select(*span, held))
-                 .select(*span, F.explode(build_keys("tokens")).alias("key")))
-        asked = refused.select("id", *span, wanted).select("id", *span, F.explode(probe_keys("tokens")).alias("key"))
-    # What a request meets on its date: disjoint blocks of each of its resources.
-    met = (asked.join(busy_blocks(taken), ["booking_date", "key"]).where("_to > start_sec").groupBy("id", "start_sec", "end_sec")
-           .agg(F.array_sort(F.collect_set(F.struct("_from", "_to"))).alias("blocks")))
-    length = F.col("end_sec") - F.col("start_sec")
+        room = F.lower("conference_type").alias("key")
+        taken = _day_blocks(accepted.select(*span, room).unionByName(stored.select(*span, room)))
+        met = refused.select("id", *span, room).join(taken, ["booking_date", "key"])
+        return _moved(met.select("id", "start_sec", "end_sec", _free_from("blocks").alias("_start")), ROOM_DAY[1])
+    wanted, held = list_tokens(F.col("resources")).alias("tokens"), text_tokens(F.col("resource_type")).alias("tokens")
+    taken = (accepted.select(*span, wanted).unionByName(stored.select(*span, held))
+             .select(*span, F.explode(build_keys("tokens")).alias("key")))
+    closes = RESOURCE_DAY[1]
+    # What stands in the way whatever the resources is a row for each date.  Most requests are settled by it alone.
+    whole_days = F.broadcast(_day_blocks(taken.where(F.col("key.kind") != TOKEN)).select(
+        "booking_date", F.col("key.kind").alias("_kind"), F.col("blocks").alias("_day")))
+    asked = (refused.select("id", *span, wanted).withColumn("_kind", day_kind("tokens"))
+             .join(whole_days, ["booking_date", "_kind"], "left").withColumn("_start", _free_from("_day")))
+    settled = (F.size("tokens") == 0) | (F.col("_start") + F.col("end_sec") - F.col("start_sec") > closes)
+    by_token = _day_blocks(taken.where(F.col("key.kind") == TOKEN).withColumn("key", F.col("key.token")))
+    met = (asked.where(~settled).select("id", *span, "_kind", F.explode("tokens").alias("key"))
+           .join(by_token, ["booking_date", "key"], "left").groupBy("id", *span, "_kind")
+           .agg(F.flatten(F.collect_list("blocks")).alias("blocks")).join(whole_days, ["booking_date", "_kind"], "left"))
+    both = F.array_sort(F.concat("blocks", F.coalesce("_day", F.array().cast("array<struct<_from:int,_to:int>>"))))
+    late = met.withColumn("blocks", both).select("id", "start_sec", "end_sec", _free_from("blocks").alias("_start"))
+    return _moved(asked.where(settled).select(*late.columns).unionByName(late), closes)
+
+
+def _day_blocks(taken: DataFrame) -> DataFrame:
+    """``blocks``: what is taken of each key on each date, in order of time."""
+    return busy_blocks(taken).groupBy("booking_date", "key").agg(
+        F.array_sort(F.collect_list(F.struct("_from", "_to"))).alias("blocks"))
+
+
+def _free_from(blocks: str) -> Column:
+    """The first time from ``start_sec`` on at which a request of this length meets none of the sorted ``blocks``."""
+    length, asked = F.col("end_sec") - F.col("start_sec"), F.col("start_sec").cast("long")
     # Blocks come by their start, so one that is passed can't stand in the way again.
-    start = F.aggregate("blocks", F.col("start_sec").cast("long"), lambda at, b: F.when(
-        (b["_from"] < at + length) & (b["_to"] > at), b["_to"].cast("long")).otherwise(at))
-    moved = met.select("id", length.alias("_length"), start.alias("_start")).withColumn("_end", F.col("_start") + F.col("_length"))
-    fits = F.col("_end") <= closes
-    return moved.select("id", F.when(fits, _clock(F.col("_start"))).alias("new_start"),
-                        F.when(fits, _clock(F.col("_end"))).alias("new_end"))
+    return F.coalesce(F.aggregate(blocks, asked, lambda at, b: F.when(
+        (b["_from"] < at + length) & (b["_to"] > at), b["_to"].cast("long")).otherwise(at)), asked)
+
+
+def _moved(requests: DataFrame, closes: int) -> DataFrame:
+    """The requests' new times from ``_start`` on, null if they would end after closing time."""
+    end = F.col("_start") + F.col("end_sec") - F.col("start_sec")
+    return requests.select("id", F.when(end <= closes, _clock(F.col("_start"))).alias("new_start"),
+                           F.when(end <= closes, _clock(end)).alias("new_end"))

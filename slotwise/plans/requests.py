@@ -121,6 +121,6 @@ def alternative_times(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for policy in (ROOMS, RESOURCES):
         req, book, cat = _inputs(spark, folder, policy)
-        decided = ad.decide(req, book, cat, policy).checkpoint()
+        decided = ad.decide_valid(req, book, cat, policy).checkpoint()
         parts.append(with_scope(policy.scope, usage.alternative_times(decided, book, policy.scope)))
     return parts[0].unionByName(parts[1])

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 from slotwise import schemas
+from slotwise.operators import admission as ad
 from slotwise.operators import conflicts as cf
 from slotwise.operators import reassignment
 from slotwise.operators import validation as va
@@ -65,6 +66,25 @@ def test_requests_are_not_copied_for_each_hour(spark, capsys):
     assert {r[0] for r in found.collect()} == pairs == {1, 2, 4}
 
 
+def test_only_requests_that_a_date_lets_pass_meet_its_resources(spark):
+    """A booking without resources blocks all requests, one without a length only those around it."""
+    times = [("09:00:00", "10:00:00", ""), ("12:00:00", "13:00:00", "oven"), ("15:00:00", "15:00:00", "oven, kiln")]
+    stored = _rows(spark, "resource_bookings", [{"id": k, "booking_date": DAY, "start_time": s, "end_time": e, "resource_type": r}
+                                                for k, (s, e, r) in enumerate(times)])
+    asked = [(9, 11, ["kiln"]), (10, 12, []), (12, 13, ["kiln"]), (12, 13, ["kiln", "oven"]), (12, 14, []), (14, 15, ["kiln"]),
+             (14, 16, ["kiln"]), (15, 16, ["oven"])]
+    rows = [(k, DAY, s * 3600, e * 3600, r) for k, (s, e, r) in enumerate(asked)]
+    requests = spark.createDataFrame(rows, "id int, booking_date date, start_sec int, end_sec int, _key array<string>")
+    assert sorted(r["id"] for r in cf.clear_of_bookings(requests, stored, "resources").collect()) == [1, 2, 5, 7]
+
+
+def test_valid_requests_are_decided_without_their_people(spark):
+    requests, stored = _requests(spark), _rows(spark, "resource_bookings", [])
+    found = ad.decide_valid(requests, stored, _catalog(spark), RESOURCES)
+    assert not {"person_name", "company_name", "email"} & set(found.columns)
+    assert [(r["id"], r["accepted"], r["resources"]) for r in found.collect()] == [(7, True, ["Oven"])]
+
+
 def test_pairs_of_a_booking_come_out_together(spark):
     asked = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "r int, r_date date, r_s int, r_e int")
     stored = spark.createDataFrame([(k, DAY, 36000, 37000) for k in range(20)], "b int, b_date date, b_s int, b_e int")
