@@ -233,11 +233,6 @@ def booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
     return ranked.select("id", (F.lit(base_id) + F.col("_pos") + 1).alias("booking_id"))
 
 
-def assign_booking_ids(decisions: DataFrame, base_id: int) -> DataFrame:
-    """``decisions`` with a new booking_id for accepted rows; null for rejected rows."""
-    return decisions.join(booking_ids(decisions.where("accepted"), base_id), "id", "left")
-
-
 def max_id(df: DataFrame) -> int:
     row = df.agg(F.max("id").alias("m")).first()
     return 0 if row is None or row["m"] is None else int(row["m"])

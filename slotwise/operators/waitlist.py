@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise import schemas
-from slotwise.operators.admission import CONFLICT, accepted_in_order, assign_booking_ids, store_admitted
+from slotwise.operators.admission import CONFLICT, accepted_in_order, booking_ids, store_admitted
 from slotwise.policy import Policy
 from slotwise.session import checkpoint_dir
 from slotwise.sources.appends import fixed_batch, highest_id, live_rows, on_days
@@ -27,9 +27,9 @@ def promote_waiting(admitted: DataFrame, notify: DataFrame, policy: Policy, book
     def decided() -> DataFrame:
         waiting = admitted.where(F.col("reason") == CONFLICT).drop("booking_id")
         left = on_days(live_rows(spark, bookings_path, schema), waiting)
-        won = accepted_in_order(waiting, left, policy).withColumn("_won", F.lit(True))
-        again = waiting.join(won, "id", "left").withColumn("accepted", F.col("_won").isNotNull()).drop("_won")
-        return assign_booking_ids(again, highest_id(spark, bookings_path, schema))
+        won = waiting.join(accepted_in_order(waiting, left, policy), "id", "left_semi")
+        ids = booking_ids(won, highest_id(spark, bookings_path, schema))
+        return waiting.join(ids, "id", "left").withColumn("accepted", F.col("booking_id").isNotNull())
 
     promoted = fixed_batch(spark, f"{bookings_path}.batches/{batch}", decided, table=bookings_path, new_id="booking_id")
     store_admitted(promoted, policy, bookings_path, outbox_path, notify)
