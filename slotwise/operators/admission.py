@@ -46,7 +46,7 @@ from slotwise.operators.messages import append_outbox, outbox
 from slotwise.operators.ordering import with_positions
 from slotwise.operators.validation import validated
 from slotwise.policy import Policy, VENUE_ZONE
-from slotwise.session import checkpoint_dir
+from slotwise.session import checkpoint_dir, scratch_path
 from slotwise.sources.appends import fixed_batch, highest_id, live_rows, on_days
 from slotwise.sources.layout import append_partitioned
 
@@ -113,8 +113,8 @@ def not_blocked(cands: DataFrame, accepted: DataFrame, policy: Policy) -> DataFr
 
 
 def _fold(cands: DataFrame, group: list[str]) -> DataFrame:
-    """Ids of candidates accepted in ``_ord`` order, one row for each group.  Groups don't
-    clash with each other."""
+    """Candidates accepted in ``_ord`` order (id, booking_date, _ord), found in one row for each
+    group.  Groups don't clash with each other."""
     def clash(a: Column, b: Column) -> Column:
         met = overlaps(a["start_sec"], a["end_sec"], b["start_sec"], b["end_sec"])
         if "_key" in group:
@@ -127,12 +127,13 @@ def _fold(cands: DataFrame, group: list[str]) -> DataFrame:
     asked = F.array_sort(F.collect_list(F.struct("_ord", "id", "start_sec", "end_sec", "_key")))
     days = cands.groupBy(*group).agg(asked.alias("asked"))
     taken = F.aggregate("asked", F.filter("asked", lambda _: F.lit(False)), decided)
-    return days.select(F.explode(F.transform(taken, lambda t: t["id"])).alias("id"))
+    won = days.select("booking_date", F.explode(F.transform(taken, lambda t: F.struct(t["id"], t["_ord"]))).alias("won"))
+    return won.select("won.id", "booking_date", "won._ord")
 
 
 def first_come_first_served(cands: DataFrame, policy: Policy, first_turn: int = FIRST_TURN,
                             folded: int = FOLDED) -> DataFrame:
-    """Ids of candidates accepted in ``_ord`` order.  ``cands`` holds id,
+    """Candidates accepted in ``_ord`` order: id, booking_date, _ord.  ``cands`` holds id,
     _ord, booking_date (never null), start_sec, end_sec and _key (lower-cased room, or
     token set).  Groups of up to ``folded`` candidates are folded, the rest is decided in turns."""
     checkpoint_dir(cands.sparkSession)
@@ -145,10 +146,11 @@ def first_come_first_served(cands: DataFrame, policy: Policy, first_turn: int =
 
 
 def _in_turns(cands: DataFrame, policy: Policy, first_turn: int) -> DataFrame:
-    """Ids of accepted candidates of dates with more than one row can hold."""
+    """Accepted candidates of dates with more than one row can hold."""
+    columns = ["id", "booking_date", "_ord"]
     most = cands.groupBy("booking_date").count().agg(F.max("count")).first()[0] or 0
     if most <= first_turn:
-        return _settle(cands, policy)
+        return cands.join(_settle(cands, policy), "id", "left_semi").select(*columns)
     placed = with_positions(cands, [F.col("booking_date"), F.col("_ord")], "_place")
     begin = placed.groupBy("booking_date").agg(F.min("_place").alias("_begin"))
     placed = placed.join(begin, "booking_date").withColumn("_place", F.col("_place") - F.col("_begin")).checkpoint()
@@ -160,7 +162,7 @@ def _in_turns(cands: DataFrame, policy: Policy, first_turn: int) -> DataFrame:
         won = turn.join(_settle(turn, policy), "id", "left_semi")
         accepted = (won if accepted is None else accepted.unionByName(won)).checkpoint()
         done, until = until, until * (1 + GROWTH)
-    return accepted.select("id")
+    return accepted.select(*columns)
 
 
 def _key(policy: Policy) -> Column:
@@ -171,8 +173,8 @@ def _key(policy: Policy) -> Column:
 
 
 def accepted_in_order(valid: DataFrame, bookings: DataFrame, policy: Policy) -> DataFrame:
-    """Ids of valid requests accepted in ``_ord`` order: those that clash neither with
-    a stored booking nor with a request accepted before."""
+    """Valid requests accepted in ``_ord`` order (id, booking_date, _ord): those that clash neither
+    with a stored booking nor with a request accepted before."""
     asked = valid.select("id", "_ord", "booking_date", "start_sec", "end_sec", _key(policy).alias("_key"))
     return first_come_first_served(slot_leaders(clear_of_bookings(asked, bookings, policy.scope)).checkpoint(), policy)
 
@@ -189,7 +191,7 @@ def slot_leaders(cands: DataFrame) -> DataFrame:
 
 def _judged(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy: Policy,
             order) -> tuple[DataFrame, DataFrame]:
-    """Distinct requests with their order, times and failed rule, and the ids of those accepted."""
+    """Distinct requests with their order, times and failed rule, and those accepted (id, booking_date, _ord)."""
     checkpoint_dir(requests.sparkSession)
     v = validated(requests, catalog, policy).select(*requests.columns, "start_sec", "end_sec", "reason")
     # Reused by every later step: computed once.
@@ -205,7 +207,7 @@ def decide_valid(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, p
     item = "conference_type" if policy.scope == "rooms" else "resources"
     v = validated(requests, catalog, policy, copies=True).where(F.col("reason").isNull())
     v = v.select("id", "booking_date", "start_sec", "end_sec", item, "reason", order(v).alias("_ord")).distinct().checkpoint()
-    return _with_outcome(v, accepted_in_order(v, bookings, policy))
+    return _with_outcome(v, accepted_in_order(v, bookings, policy).select("id"))
 
 
 def _with_outcome(judged: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -223,12 +225,17 @@ def decide(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
            order=arrival_order) -> DataFrame:
     """Decisions for distinct requests: id, accepted, reason, plus the
     order and request columns needed to store accepted ones."""
-    return _with_outcome(*_judged(requests, bookings, catalog, policy, order))
+    judged, accepted = _judged(requests, bookings, catalog, policy, order)
+    return _with_outcome(judged, accepted.select("id"))
 
 
 def booking_ids(accepted: DataFrame, base_id: int) -> DataFrame:
     """booking_id for accepted requests: base_id + 1, + 2, ... following (booking_date, order)."""
-    ranked = with_positions(accepted.select("id", "booking_date", "_ord"),
+    # Positions take two passes over their rows, so it is settled before who is accepted.  A file tells Spark
+    # how few they are: a checkpoint would pass on an estimate, and whole requests would be sent to meet them.
+    placed, path = accepted.select("id", "booking_date", "_ord"), scratch_path(accepted.sparkSession, "accepted")
+    placed.write.parquet(path)
+    ranked = with_positions(accepted.sparkSession.read.schema(placed.schema).parquet(path),
                             [F.col("booking_date").asc_nulls_first(), F.col("_ord")], "_pos")
     return ranked.select("id", (F.lit(base_id) + F.col("_pos") + 1).alias("booking_id"))
 
@@ -243,7 +250,7 @@ def admit(requests: DataFrame, bookings: DataFrame, catalog: DataFrame, policy:
     """Full decisions with booking ids above ``top`` (without it, above all of ``bookings``);
     see ``decisions_view`` for the published columns and ``accepted_bookings`` for rows to store."""
     judged, accepted = _judged(requests, bookings, catalog, policy, order)
-    ids = booking_ids(judged.join(accepted, "id", "left_semi"), max_id(bookings) if top is None else top)
+    ids = booking_ids(accepted, max_id(bookings) if top is None else top)
     return _with_outcome(judged, ids)
 
 
@@ -282,8 +289,8 @@ def store_admitted(admitted: DataFrame, policy: Policy, bookings_path: str, outb
     already is left out, so a second call completes one that broke off."""
     name = "room_bookings" if policy.scope == "rooms" else "resource_bookings"
     rows = accepted_bookings(admitted, policy)
-    append_partitioned(rows, bookings_path, schemas.TABLES[name])
-    append_outbox(outbox(rows, notify, policy.scope, dt.datetime(1970, 1, 1)), outbox_path)
+    lowest = append_partitioned(rows, bookings_path, schemas.TABLES[name])
+    append_outbox(outbox(rows, notify, policy.scope, dt.datetime(1970, 1, 1)), outbox_path, lowest)
 
 
 def admit_batch(requests: DataFrame, catalog: DataFrame, notify: DataFrame, policy: Policy,

@@ -18,6 +18,7 @@ from slotwise.functions.tokens import list_tokens, text_tokens
 from slotwise.operators.cleaning import with_parsed_times
 from slotwise.operators.intervals import (TOKEN, build_keys, busy_blocks, day_kind, interval_join, lowest_overlapping,
                                           overlaps, probe_keys, token_set_join)
+from slotwise.session import checkpoint_dir
 
 END_BEFORE_START = "End time must be after start time."
 
@@ -140,13 +141,15 @@ def clear_of_bookings(requests: DataFrame, bookings: DataFrame, scope: str) -> D
         met = requests.join(_busy(_keyed_bookings(near, scope)).hint("merge"), (F.col("booking_date") == F.col("b_date"))
                             & (F.col("_key") == F.col("b_key")), "left")
         return met.where(~_in_busy("start_sec", "end_sec")).select(*requests.columns)
-    b = _keyed_bookings(near, scope)
-    whole_days = _busy(b.where(F.col("b_key.kind") != TOKEN))
+    checkpoint_dir(requests.sparkSession)
+    # Both steps need what bookings take and which requests pass the first: each is found once.
+    busy = _busy(_keyed_bookings(near, scope)).checkpoint()
+    whole_days = busy.where(F.col("b_key.kind") != TOKEN)
     passed = (requests.join(F.broadcast(whole_days), (F.col("booking_date") == F.col("b_date"))
                             & (F.col("b_key.kind") == day_kind("_key")), "left")
-              .where(~_in_busy("start_sec", "end_sec")).select(*requests.columns))
+              .where(~_in_busy("start_sec", "end_sec")).select(*requests.columns).checkpoint())
     asked = passed.select("id", "booking_date", "start_sec", "end_sec", F.explode("_key").alias("_token"))
-    by_token = _busy(b.where(F.col("b_key.kind") == TOKEN))
+    by_token = busy.where(F.col("b_key.kind") == TOKEN)
     met = asked.join(by_token.hint("merge"), (F.col("booking_date") == F.col("b_date")) & (F.col("_token") == F.col("b_key.token")))
     return passed.join(met.where(_in_busy("start_sec", "end_sec")).select("id").distinct(), "id", "left_anti")
 

@@ -95,8 +95,9 @@ def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetim
                     F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"), *text)
 
 
-def append_outbox(rows: DataFrame, path: str) -> None:
+def append_outbox(rows: DataFrame, path: str, lowest: int | None = None) -> None:
     """Append outbox rows to the table at ``path``, keyed by (scope,
     booking_id): keys already queued are skipped, so a rerun queues no
-    booking twice.  Queuing never touches the bookings themselves."""
-    append_missing(rows, path, ["scope", "booking_id"])
+    booking twice.  Queuing never touches the bookings themselves.  No booking_id is
+    below ``lowest``, if that is given."""
+    append_missing(rows, path, ["scope", "booking_id"], lowest=lowest)

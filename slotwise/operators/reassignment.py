@@ -74,7 +74,7 @@ def _room_by_room(movers: DataFrame, keepers: DataFrame, rooms: DataFrame) -> Da
             break
         here = left.withColumn("_key", F.lit(room["key"]))
         fits = not_blocked(here, keepers.where(F.col("_key") == room["key"]), ROOMS)
-        won = first_come_first_served(slot_leaders(fits).checkpoint(), ROOMS).checkpoint()
+        won = first_come_first_served(slot_leaders(fits).checkpoint(), ROOMS).select("id").checkpoint()
         left = left.join(won, "id", "left_anti").checkpoint()
         won = won.select("id", F.lit(room["key"]).alias("key"))
         placed = won if placed is None else placed.unionByName(won)
@@ -93,7 +93,7 @@ def room_reassignments(bookings: DataFrame, catalog: DataFrame, folded: int = PL
              .select("id", *_SLOT, "conference_type", F.lower("conference_type").alias("_key"), made.alias("_ord"))
              .checkpoint())
     first = slot_leaders(asked).checkpoint()
-    keep = first_come_first_served(first, ROOMS).checkpoint()
+    keep = first_come_first_served(first, ROOMS).select("id").checkpoint()
     keepers = asked.join(keep, "id", "left_semi")
     movers = asked.join(keep, "id", "left_anti").checkpoint()
     rooms = catalog.groupBy(F.lower("room").alias("key")).agg(F.min("room").alias("room"))

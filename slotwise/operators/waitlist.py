@@ -27,8 +27,7 @@ def promote_waiting(admitted: DataFrame, notify: DataFrame, policy: Policy, book
     def decided() -> DataFrame:
         waiting = admitted.where(F.col("reason") == CONFLICT).drop("booking_id")
         left = on_days(live_rows(spark, bookings_path, schema), waiting)
-        won = waiting.join(accepted_in_order(waiting, left, policy), "id", "left_semi")
-        ids = booking_ids(won, highest_id(spark, bookings_path, schema))
+        ids = booking_ids(accepted_in_order(waiting, left, policy), highest_id(spark, bookings_path, schema))
         return waiting.join(ids, "id", "left").withColumn("accepted", F.col("booking_id").isNotNull())
 
     promoted = fixed_batch(spark, f"{bookings_path}.batches/{batch}", decided, table=bookings_path, new_id="booking_id")

@@ -89,18 +89,27 @@ def fixed_batch(spark: SparkSession, folder: str, make: Callable[[], DataFrame],
     return spark.read.parquet(f"{folder}/{done}")
 
 
-def append_missing(rows: DataFrame, path: str, key: list[str], by_date: bool = False) -> None:
+def append_missing(rows: DataFrame, path: str, key: list[str], by_date: bool = False, lowest: int | None = None) -> int | None:
     """Append those of ``rows`` whose ``key`` the table at ``path`` lacks.  The last key is an id: stored rows
     below the lowest new one are skipped by the files' statistics.  With ``by_date`` the table has a
     folder for each booking_date: only those of ``rows`` are read, and rows are arranged by date so
-    that a date gets few files."""
-    lowest = rows.agg(F.min(key[-1])).first()[0]
-    have = stored_rows(rows.sparkSession, path, rows.schema).where(F.col(key[-1]) >= F.lit(lowest))
+    that a date gets few files.  Returns the lowest id of ``rows``; who knows it from an append of the same
+    rows to another table gives it as ``lowest``, and ``rows`` are not read for it again."""
+    spark = rows.sparkSession
     if by_date:
-        have = on_days(have, rows)
-    have = have.select(*key)
+        # One pass finds the dates and the lowest id.
+        schema = T.StructType([rows.schema["booking_date"], rows.schema[key[-1]]])
+        first = rows.groupBy("booking_date").agg(F.min(key[-1])).collect()
+        lowest = min((r[1] for r in first if r[1] is not None), default=None)
+        have = on_days(stored_rows(spark, path, rows.schema), spark.createDataFrame(first, schema))
+    else:
+        lowest = rows.agg(F.min(key[-1])).first()[0] if lowest is None else lowest
+        have = stored_rows(spark, path, rows.schema)
+    have = have.where(F.col(key[-1]) >= F.lit(lowest)).select(*key)
     fresh = rows.join(have, key, "left_anti").select(*rows.columns)
     if by_date:
-        fresh.repartitionByRange("booking_date", *key).write.mode("append").partitionBy("booking_date").parquet(path)
+        # Unlike ranges this needs no look at the rows beforehand; a date with very many rows is still split.
+        fresh.hint("rebalance", F.col("booking_date")).write.mode("append").partitionBy("booking_date").parquet(path)
     else:
         fresh.write.mode("append").parquet(path)
+    return lowest

@@ -66,10 +66,10 @@ def new_room_bookings(new: DataFrame, top: int, created_at) -> DataFrame:
         created_at.alias("created_at"))
 
 
-def append_partitioned(rows: DataFrame, path: str, schema: T.StructType) -> None:
+def append_partitioned(rows: DataFrame, path: str, schema: T.StructType) -> int | None:
     """Append rows to a table folder partitioned by booking_date; ids that the
-    table holds already are left out, so running it again completes it."""
-    append_missing(rows.select(*[f.name for f in schema.fields]), path, ["id"], by_date=True)
+    table holds already are left out, so running it again completes it.  Returns the lowest id of ``rows``."""
+    return append_missing(rows.select(*[f.name for f in schema.fields]), path, ["id"], by_date=True)
 
 
 def append_room_bookings(new: DataFrame, path: str, created_at, batch: str) -> DataFrame:

@@ -9,7 +9,7 @@ from slotwise.operators import conflicts as cf
 from slotwise.operators import reassignment
 from slotwise.operators import validation as va
 from slotwise.operators.intervals import interval_join
-from slotwise.policy import RESOURCES
+from slotwise.policy import RESOURCES, ROOMS
 
 DAY = dt.date(2026, 3, 16)
 
@@ -78,6 +78,31 @@ def test_only_requests_that_a_date_lets_pass_meet_its_resources(spark):
     assert sorted(r["id"] for r in cf.clear_of_bookings(requests, stored, "resources").collect()) == [1, 2, 5, 7]
 
 
+def test_stored_bookings_are_read_once_to_find_free_requests(spark, scratch, capsys):
+    """What they take is known before requests meet it, whole days first, then single resources."""
+    _rows(spark, "resource_bookings", [{"id": 1, "booking_date": DAY, "start_time": "09:00:00", "end_time": "10:00:00",
+                                        "resource_type": "oven"}]).write.parquet(f"{scratch}/stored")
+    stored = spark.read.schema(schemas.RESOURCE_BOOKINGS).parquet(f"{scratch}/stored")
+    requests = spark.createDataFrame([(1, DAY, 32400, 36000, ["oven"]), (2, DAY, 32400, 36000, ["kiln"])],
+                                     "id int, booking_date date, start_sec int, end_sec int, _key array<string>")
+    free = cf.clear_of_bookings(requests, stored, "resources")
+    capsys.readouterr()
+    free.explain()
+    assert "FileScan" not in capsys.readouterr().out
+    assert [r["id"] for r in free.collect()] == [2]
+
+
+def test_accepted_requests_get_ids_without_meeting_the_others(spark):
+    """Date and order come along with those accepted, in days that one row holds and in busier ones."""
+    rows = [(i, (i,), DAY, 60 * i, 60 * i + 90, "hall") for i in range(20)]
+    cands = spark.createDataFrame(rows, "id long, _ord struct<id: long>, booking_date date, start_sec int, end_sec int, _key string")
+    for folded in (5, 20):
+        for turn in (5, 20):
+            won = ad.first_come_first_served(cands, ROOMS, first_turn=turn, folded=folded)
+            ids = {r["id"]: r["booking_id"] for r in ad.booking_ids(won, 100).collect()}
+            assert ids == {i: 101 + i // 2 for i in range(0, 20, 2)}
+
+
 def test_valid_requests_are_decided_without_their_people(spark):
     requests, stored = _requests(spark), _rows(spark, "resource_bookings", [])
     found = ad.decide_valid(requests, stored, _catalog(spark), RESOURCES)

@@ -1,6 +1,7 @@
 """Sources and sinks: JSON round trip, older layouts, table creation,
 appends and JDBC import and export with an embedded in-memory database."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwise import schemas
 from slotwise.plans.common import table
 from slotwise.sources import jdbc, layout, snapshots
-from slotwise.sources.appends import highest_id
+from slotwise.sources.appends import append_missing, highest_id
 
 
 def test_json_round_trip_keeps_values_and_corrupt_lines(spark, data_root, scratch):
@@ -77,6 +78,24 @@ def test_new_ids_follow_the_mark(spark, data_root, scratch):
     assert ids == [list(range(top + 1, top + 1 + n))] * 2 + [list(range(top + 1 + n, top + 1 + 2 * n))]
 
 
+def test_appended_rows_are_read_twice_at_most(spark, scratch):
+    """Once to learn their dates, once to write them; a second append adds nothing, also without a date."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def day(id):
+        seen.add(1)
+        return dt.date(2026, 3, 1 + id % 2) if id < 5 else None
+
+    rows = spark.range(1, 7, numPartitions=1).select("id", day("id").alias("booking_date"))
+    path = os.path.join(scratch, "days")
+    assert append_missing(rows, path, ["id"], by_date=True) == 1
+    assert seen.value == 12
+    append_missing(rows.where("id > 2").unionByName(spark.createDataFrame([(9, None)], rows.schema)), path, ["id"], by_date=True)
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5, 6, 9]
+    assert append_missing(rows.where("id > 9"), path, ["id"], by_date=True) is None
+
+
 def _derby(name):
     # An embedded in-memory database; user and password are made up for the test.
     return {"host": "localhost", "user": "app", "password": "app", "database": name,
