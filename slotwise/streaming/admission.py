stream_stored_bookings: look up a batch's dates once, skip older bookings

Symptom: Each micro-batch was read in full from its files three times, and reading back the stream's bookings went through the whole booking table.
Evidence: Seen in the code: a streamed batch cannot leave out columns, and two of the three reads were only for its list of dates. The ids a stream gives out are above all earlier ones.
Fix: The dates are looked up once and used for decisions and bookings alike. Bookings are read back from the lowest id that the stream gave out, so files of older ones are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3174 -> 2801 s, shuffle 10.67 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 4.49 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 547 -> 547 MB; at 6 GB of input CPU 14821 -> 11856 s, shuffle 64.31 -> 42.51 GB, spill 0.00 -> 0.00 GB, read 37.32 -> 27.84 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 928 -> 928 MB; with hot keys, at 1 GB of input CPU 3023 -> 2725 s, shuffle 10.19 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 4.25 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 547 -> 547 MB.

@@ -24,6 +24,7 @@ from slotwise import schemas
 from slotwise.operators import admission as ad
 from slotwise.operators import messages as ms
 from slotwise.policy import Policy
+from slotwise.session import checkpoint_dir
 from slotwise.sources.appends import append_missing, fixed_batch, highest_id, live_rows, on_days, stored_rows
 from slotwise.sources.layout import append_partitioned
 
@@ -57,8 +58,11 @@ class StreamAdmission:
 
     def _decide(self, batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
-        seen = on_days(stored_rows(spark, self.decisions_path, DECISIONS), batch).select("id")
-        stored = on_days(live_rows(spark, self.bookings_path, self.booking_schema), batch)
+        checkpoint_dir(spark)
+        # A batch comes from its files with all columns, whatever is asked of it: its dates are looked up once.
+        days = batch.select("booking_date").distinct().checkpoint()
+        seen = on_days(stored_rows(spark, self.decisions_path, DECISIONS), days).select("id")
+        stored = on_days(live_rows(spark, self.bookings_path, self.booking_schema), days)
         return ad.admit(batch.join(seen, "id", "left_anti"), stored, self.catalog, self.policy, order=ad.id_order,
                         top=highest_id(spark, self.bookings_path, self.booking_schema))
 
@@ -86,7 +90,9 @@ class StreamAdmission:
     def stored_bookings(self, spark: SparkSession) -> DataFrame:
         """What the stream has added to the booking table, read from there, with each row's ``request_id``."""
         made = self.decisions(spark).where("accepted").select(F.col("id").alias("request_id"), F.col("booking_id").alias("id"))
-        table = spark.read.schema(self.booking_schema).parquet(self.bookings_path)
+        # Ids only grow: files of bookings from before the stream are skipped by their statistics.
+        lowest = made.agg(F.min("id")).first()[0]
+        table = spark.read.schema(self.booking_schema).parquet(self.bookings_path).where(F.col("id") >= F.lit(lowest))
         return table.join(made, "id").select("request_id", *self.booking_schema.names)
 
 

@@ -139,3 +139,16 @@ def test_requests_in_several_files_are_streamed(spark, data_root, scratch, polic
     assert adm.decisions(spark).count() == asked.count() > 0
     assert adm.outbox(spark).count() == adm.decisions(spark).where("accepted").count() > 0
     assert adm.stored_bookings(spark).count() == adm.decisions(spark).where("accepted").count() > 0
+
+
+def test_a_stream_looks_only_at_what_it_needs(spark, data_root, scratch, monkeypatch, capsys):
+    """A batch is asked for its dates once, and bookings from before the stream are not read back."""
+    asked, real = [], stream.on_days
+    monkeypatch.setattr(stream, "on_days", lambda table, rows: asked.append(rows) or real(table, rows))
+    folder = f"{data_root}/sf0.001"
+    adm = stream_admission(spark, folder, ROOMS, _booking_table(spark, folder, "room_bookings", scratch))
+    assert len(asked) == 2 and asked[0] is asked[1] and asked[0].columns == ["booking_date"]
+    capsys.readouterr()
+    adm.stored_bookings(spark).explain()
+    top = table(spark, folder, "room_bookings").agg(F.max("id")).first()[0]
+    assert f"GreaterThanOrEqual(id,{top + 1})" in capsys.readouterr().out
