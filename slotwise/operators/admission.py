@@ -263,8 +263,8 @@ def created_at_utc(submitted: Column) -> Column:
     return F.convert_timezone(F.lit(VENUE_ZONE), F.lit("UTC"), submitted)
 
 
-def accepted_bookings(admitted: DataFrame, policy: Policy) -> DataFrame:
-    """Rows to append to the stored table, in its column order."""
+def accepted_bookings(admitted: DataFrame, policy: Policy, *more: Column) -> DataFrame:
+    """Rows to append to the stored table, in its column order, then ``more`` columns of the request."""
     a = admitted.where("accepted")
     common = [F.col("booking_id").alias("id"), "booking_date", "start_time", "end_time"]
     people = ["person_name", "company_name", "affiliation", "email"]
@@ -272,12 +272,12 @@ def accepted_bookings(admitted: DataFrame, policy: Policy) -> DataFrame:
         return a.select(*common, "conference_type", *people,
                         F.coalesce(collapse_ws(F.col("booking_description")), F.lit(""))
                         .alias("booking_description"),
-                        created_at_utc(F.col("submitted_at")).alias("created_at"))
+                        created_at_utc(F.col("submitted_at")).alias("created_at"), *more)
     return a.select(*common, pack_list(F.col("resources")).alias("resource_type"), *people,
                     created_at_utc(F.col("submitted_at")).alias("created_at"),
                     F.lit(None).cast("string").alias("payment_status"),
                     F.lit(None).cast("string").alias("payment_id"),
-                    F.lit(None).cast("date").alias("payment_date"))
+                    F.lit(None).cast("date").alias("payment_date"), *more)
 
 
 def store_admitted(admitted: DataFrame, policy: Policy, bookings_path: str, outbox_path: str,

@@ -79,9 +79,9 @@ def resource_confirmations(bookings: DataFrame, notify: DataFrame) -> DataFrame:
 
 
 def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetime,
-           body: bool = False) -> DataFrame:
+           body: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Outbox rows for bookings created at or after ``since``, with the
-    message text if ``body`` is set."""
+    message text if ``body`` is set, and ``more`` columns of the bookings."""
     # Parsed from text: a datetime literal would pass through the session zone.
     since_at = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
     fresh = bookings.where(F.col("created_at") >= since_at)
@@ -92,7 +92,7 @@ def outbox(bookings: DataFrame, notify: DataFrame, scope: str, since: dt.datetim
     text = [(room_body() if scope == "rooms" else resource_body()).alias("body")] if body else []
     return j.select(F.lit(scope).alias("scope"), F.col("id").alias("booking_id"),
                     F.col("email").alias("to_email"), F.concat(to, cc).alias("recipients"),
-                    F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"), *text)
+                    F.array_join(F.col("_cc"), ", ").alias("cc"), subject.alias("subject"), *text, *more)
 
 
 def append_outbox(rows: DataFrame, path: str, lowest: int | None = None) -> None:

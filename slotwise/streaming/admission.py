@@ -70,14 +70,13 @@ class StreamAdmission:
         spark = batch.sparkSession
         admitted = fixed_batch(spark, f"{self.state}/batches/{batch_id}", lambda: self._decide(batch),
                                table=self.bookings_path, new_id="booking_id")
-        accepted = ad.accepted_bookings(admitted, self.policy)
-        append_partitioned(accepted, self.bookings_path, self.booking_schema)
+        accepted = ad.accepted_bookings(admitted, self.policy, F.col("id").alias("request_id"))
+        lowest = append_partitioned(accepted, self.bookings_path, self.booking_schema)
         # Every accepted booking has a creation time, so all are queued.
-        out = ms.outbox(accepted, self.notify, self.policy.scope, dt.datetime(1970, 1, 1), body=True)
-        requests = admitted.where("accepted").select(F.col("id").alias("request_id"), "booking_id")
-        out = (out.join(requests, "booking_id").withColumn("recipients", F.array_compact("recipients"))
+        out = ms.outbox(accepted, self.notify, self.policy.scope, dt.datetime(1970, 1, 1), body=True, more=("request_id",))
+        out = (out.withColumn("recipients", F.array_compact("recipients"))
                .withColumn("cc", F.coalesce("cc", F.lit(""))).select(*OUTBOX.names))
-        append_missing(out, self.outbox_path, ["scope", "booking_id"])
+        append_missing(out, self.outbox_path, ["scope", "booking_id"], lowest=lowest)
         # Last, as they tell later batches that a request is done with.
         append_missing(admitted.select(*DECISIONS.names), self.decisions_path, ["id"], by_date=True)
 

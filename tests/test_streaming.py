@@ -152,3 +152,22 @@ def test_a_stream_looks_only_at_what_it_needs(spark, data_root, scratch, monkeyp
     adm.stored_bookings(spark).explain()
     top = table(spark, folder, "room_bookings").agg(F.max("id")).first()[0]
     assert f"GreaterThanOrEqual(id,{top + 1})" in capsys.readouterr().out
+
+
+def test_confirmations_are_written_without_a_second_look_at_the_batch(spark, data_root, scratch, monkeypatch, capsys):
+    """They only meet the settings: which request a booking is for comes along with it."""
+    plans, real = [], stream.append_missing
+
+    def append(rows, path, *args, **kwargs):
+        if path.endswith("outbox"):
+            capsys.readouterr()
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return real(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(stream, "append_missing", append)
+    folder = f"{data_root}/sf0.001"
+    adm = stream_admission(spark, folder, ROOMS, _booking_table(spark, folder, "room_bookings", scratch))
+    assert [p.count("FileScan") for p in plans] == [2]
+    made = {(r["id"], r["booking_id"]) for r in adm.decisions(spark).where("accepted").collect()}
+    assert {(r["request_id"], r["booking_id"]) for r in adm.outbox(spark).collect()} == made
